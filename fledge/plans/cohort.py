@@ -244,3 +244,9 @@ def multi_hierarchy_items(labels: DataFrame) -> DataFrame:
             .where(F.col("n_hierarchies") >= 2)
             .select(ITEM, "n_hierarchies", (F.col("n_hierarchies") * F.col("n_hierarchies")).alias("n_feature_rows"),
                     "label_conflict", "categories"))
+
+
+def category_item_count_approx(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct items per category over all usable lines (HyperLogLog++)."""
+    return (sales.where(F.col(ITEM).isNotNull() & F.col("CategoryName").isNotNull())
+            .groupBy("CategoryName").agg(F.approx_count_distinct(ITEM, rsd).alias("n_items")))

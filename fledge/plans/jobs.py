@@ -8,14 +8,16 @@ under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import os
 from dataclasses import dataclass
 
 from ..session import new_run_dir
 from ..sources import schemas
-from ..sources.tables import csv_scan, csv_sink, read_table, stage_table
-from . import cohort, features, ingest
+from ..sources.tables import csv_scan, csv_sink, json_document_scan, read_table, stage_table
+from ..streaming import requests as request_streams
+from . import cohort, features, ingest, model, profile, scoring, validation
 
 
 def raw_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -261,3 +263,200 @@ def ingest_sales_job(spark: SparkSession, root: str) -> DataFrame:
 def ingest_waste_job(spark: SparkSession, root: str) -> DataFrame:
     typed, _ = ingest.ingest_waste(raw_waste(spark, root), new_run_dir(spark, "ingest"))
     return typed
+
+
+# Scoring requests --------------------------------------------------------
+
+def requests_table(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "score_requests", schemas.REQUESTS)
+
+
+def request_bounds(spark: SparkSession, root: str) -> validation.Bounds:
+    return validation.Bounds.from_table(read_table(spark, root, "request_bounds", schemas.BOUNDS))
+
+
+def parse_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    return validation.parse_requests(requests_table(spark, root))
+
+
+def validate_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_columns(requests_table(spark, root), request_bounds(spark, root))
+
+
+def validate_ranges_job(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_ranges(requests_table(spark, root), request_bounds(spark, root))
+
+
+def validate_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_requests(requests_table(spark, root), request_bounds(spark, root))
+
+
+def rejection_report_job(spark: SparkSession, root: str) -> DataFrame:
+    bounds = request_bounds(spark, root)
+    return validation.rejection_report(validation.with_status(requests_table(spark, root), bounds), bounds)
+
+
+def request_inputs_wide_job(spark: SparkSession, root: str) -> DataFrame:
+    bounds = request_bounds(spark, root)
+    return validation.request_inputs_wide(validation.with_status(requests_table(spark, root), bounds), bounds)
+
+
+def request_outcome_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    bounds = request_bounds(spark, root)
+    return validation.request_outcome_summary(validation.with_status(requests_table(spark, root), bounds))
+
+
+def repeated_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    return validation.repeated_requests(requests_table(spark, root))
+
+
+# Profiles and bounds -----------------------------------------------------
+
+def _launch_features(spark: SparkSession, root: str) -> DataFrame:
+    return build_launch_features(_parts(spark, root))
+
+
+def profile_features_job(spark: SparkSession, root: str) -> DataFrame:
+    return profile.profile_features(_launch_features(spark, root))
+
+
+def profile_features_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    return profile.profile_features_approx(_launch_features(spark, root))
+
+
+def learn_bounds_job(spark: SparkSession, root: str) -> DataFrame:
+    """Learn the input bounds, save them as one JSON document and load them back."""
+    path = new_run_dir(spark, "bounds")
+    profile.save_bounds(profile.learn_bounds(_launch_features(spark, root)), path)
+    return profile.load_bounds(spark, path)
+
+
+def bounds_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    bounds = read_table(spark, root, "request_bounds", schemas.BOUNDS)
+    return profile.bounds_coverage(_launch_features(spark, root), bounds)
+
+
+def category_item_count_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    return cohort.category_item_count_approx(sales(spark, root))
+
+
+# Training and evaluation -------------------------------------------------
+
+_RUNS: dict[tuple, tuple] = {}
+
+
+def staged_features(spark: SparkSession, root: str) -> DataFrame:
+    """The one-row-per-item feature table, staged once per session and folder."""
+    key = ("features", spark.sparkContext.applicationId, os.path.abspath(root))
+    if key not in _RUNS:
+        _RUNS[key] = (launch_features_per_item_job(spark, root),)
+    return _RUNS[key][0]
+
+
+def training_run(spark: SparkSession, root: str, test_size: float = 0.25, seed: int = 0,
+                 n_iter: int = model.SEARCH_DRAWS) -> model.TrainingRun:
+    """The training run for ``root`` in this session, trained on first use."""
+    key = ("training", spark.sparkContext.applicationId, os.path.abspath(root), test_size, seed, n_iter)
+    if key not in _RUNS:
+        run = model.train_and_evaluate(spark, staged_features(spark, root), new_run_dir(spark, "training"),
+                                       test_size, seed, n_iter)
+        _RUNS[key] = (run,)
+    return _RUNS[key][0]
+
+
+def stratified_split_job(spark: SparkSession, root: str, test_size: float = 0.25, seed: int = 0) -> DataFrame:
+    """Split the per-item features and write train and test as headed CSV."""
+    table = staged_features(spark, root)
+    split = model.split_features(table, test_size, seed)
+    out = new_run_dir(spark, "split")
+    path = os.path.join(out, "split")
+    split.write.parquet(path)
+    split = spark.read.parquet(path)
+    csv_sink(split.where(F.col("split") == "train").select(*table.columns), os.path.join(out, "train"))
+    csv_sink(split.where(F.col("split") == "test").select(*table.columns), os.path.join(out, "test"))
+    return split.select(model.ITEM, model.LABEL, "split")
+
+
+def stratified_folds_job(spark: SparkSession, root: str) -> DataFrame:
+    split = model.split_features(staged_features(spark, root))
+    return model.stratified_folds(split).select(model.ITEM, model.LABEL, "fold")
+
+
+def class_weights_job(spark: SparkSession, root: str) -> DataFrame:
+    split = model.split_features(staged_features(spark, root))
+    train = split.where(F.col("split") == "train").select(model.ITEM, model.LABEL)
+    return model.class_weights(train)
+
+
+def model_frame_job(spark: SparkSession, root: str) -> DataFrame:
+    return model.model_frame(staged_features(spark, root))
+
+
+def train_forest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the default seeded forest on the training split; report its training predictions."""
+    table = staged_features(spark, root)
+    split = model.split_features(table)
+    train = model.model_frame(table).join(split.where(F.col("split") == "train").select(model.ITEM), model.ITEM)
+    _, scored = model.train_forest(train)
+    return scored
+
+
+def random_search_job(spark: SparkSession, root: str) -> DataFrame:
+    return training_run(spark, root).search
+
+
+def model_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions of the refitted model in memory and after loading it from its path."""
+    run = training_run(spark, root)
+    frame = model.model_frame(staged_features(spark, root))
+    before = model.prediction_columns(run.fitted.transform(frame)).select(
+        model.ITEM, F.col("prediction").alias("prediction_before"))
+    after = model.prediction_columns(run.load_model().transform(frame)).select(
+        model.ITEM, F.col("prediction").alias("prediction_after"))
+    return before.join(after, model.ITEM)
+
+
+def predict_features_job(spark: SparkSession, root: str) -> DataFrame:
+    run = training_run(spark, root)
+    test = run.split.where(F.col("split") == "test").select(model.ITEM)
+    frame = model.model_frame(staged_features(spark, root)).join(test, model.ITEM)
+    scored = model.prediction_columns(run.load_model().transform(frame))
+    return scored.select(model.ITEM, F.col("label").alias(model.LABEL), "prediction")
+
+
+def evaluate_splits_job(spark: SparkSession, root: str) -> DataFrame:
+    return model.evaluate_splits(training_run(spark, root), staged_features(spark, root))
+
+
+def train_and_evaluate_job(spark: SparkSession, root: str) -> DataFrame:
+    """The test scores written by the training run, with the test row count."""
+    run = training_run(spark, root)
+    scores = json_document_scan(spark, run.scores_path, "accuracy double, roc_auc double")
+    return scores.select("accuracy", "roc_auc", F.lit(run.n_test).cast("bigint").alias("n_test"))
+
+
+# Scoring -----------------------------------------------------------------
+
+def score_batch_job(spark: SparkSession, root: str) -> DataFrame:
+    run = training_run(spark, root)
+    return scoring.score_batch(requests_table(spark, root), request_bounds(spark, root), run.model_path,
+                               new_run_dir(spark, "scored"))
+
+
+def score_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Score the request table as a stream into a checkpointed sink; return the sink."""
+    run = training_run(spark, root)
+    out = new_run_dir(spark, "score-stream")
+    sink, checkpoint = os.path.join(out, "sink"), os.path.join(out, "checkpoint")
+    request_streams.score_stream(spark, root, "score_requests.parquet", schemas.REQUESTS,
+                                 request_bounds(spark, root), run.model_path, sink, checkpoint)
+    return spark.read.parquet(sink).select(*scoring.RESULT_COLUMNS)
+
+
+def rejection_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine rejected requests from a stream into a checkpointed sink; return the sink."""
+    out = new_run_dir(spark, "rejection-stream")
+    sink, checkpoint = os.path.join(out, "sink"), os.path.join(out, "checkpoint")
+    request_streams.rejection_stream(spark, root, "score_requests.parquet", schemas.REQUESTS,
+                                     request_bounds(spark, root), sink, checkpoint)
+    return spark.read.parquet(sink)
