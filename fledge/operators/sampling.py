@@ -39,7 +39,7 @@ def class_rank(df: DataFrame, key: str, label: str, seed: int = 0) -> DataFrame:
             .drop("_digest", "_bucket", "_offset"))
 
 
-def test_quotas(class_sizes: dict, test_size: float) -> dict:
+def split_quotas(class_sizes: dict, test_size: float) -> dict:
     """Test rows per class: ``ceil(test_size * n)`` shared by largest remainder."""
     for cls, size in class_sizes.items():
         if size < 2:
@@ -58,7 +58,7 @@ def stratified_split(df: DataFrame, key: str, label: str, test_size: float = 0.2
     """Add ``split`` ('train' or 'test') and ``class_rank`` with exact class-preserving sizes."""
     ranked = class_rank(df, key, label, seed)
     sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).limit(1000).collect()}
-    quotas = test_quotas(sizes, test_size)
+    quotas = split_quotas(sizes, test_size)
     quota = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))])
     return (ranked.withColumn("_quota", F.element_at(quota, F.col(label)))
             .withColumn("split", F.when(F.col("class_rank") < F.col("_quota"), "test").otherwise("train"))
