@@ -37,14 +37,21 @@ def _excluded(weeks: Sequence[dt.date] | None) -> list[dt.date]:
 
 
 def item_lifespan(sales: DataFrame) -> DataFrame:
-    """First and last sale date of each item, and the date one month after the first."""
+    """First and last sale date of each item, and the date one month after the first.
+
+    Lines without a usable date are ignored (an item with none has no row).
+    """
     return (sales.where(F.col(ITEM).isNotNull())
             .groupBy(ITEM).agg(F.min("Date").alias("ItemMinDate"), F.max("Date").alias("ItemMaxDate"))
+            .where(F.col("ItemMinDate").isNotNull())
             .withColumn("NewProductDate", maturity_date("ItemMinDate")))
 
 
 def history_start(sales: DataFrame) -> DataFrame:
-    """One row: first and last date of the history, over lines that name an item."""
+    """One row: first and last date of the history, over lines that name an item.
+
+    Lines without a usable date are ignored.
+    """
     return (sales.where(F.col(ITEM).isNotNull())
             .agg(F.min("Date").alias("history_start"), F.max("Date").alias("history_end")))
 
@@ -92,18 +99,26 @@ def new_product_cohort(sales: DataFrame, excluded_weeks=DEFAULT_EXCLUDED_WEEKS)
             .select(*LINE_COLUMNS, *LIFESPAN_COLUMNS))
 
 
-def weekly_lines(sales: DataFrame) -> DataFrame:
-    """Lines summed per (item, hierarchy, week), null hierarchy included, with lifespans.
+def lines_per_week(sales: DataFrame) -> DataFrame:
+    """Lines summed per (item, hierarchy, week), null hierarchy included.
 
     ``QuantitySold`` and ``OnPromotion`` are sums (NULL when all inputs are
-    NULL); the item's first and last sale dates come from a window over its
-    weekly rows, so null-hierarchy rows still count toward the lifespan.
+    NULL).  Lines without a usable date form a NULL week, dropped after the
+    aggregation.
+    """
+    return (sales.where(F.col(ITEM).isNotNull())
+            .groupBy(ITEM, *HIERARCHY, "WeekDate")
+            .agg(F.sum("QuantitySold").alias("QuantitySold"),
+                 F.sum("OnPromotion").alias("OnPromotion"),
+                 F.min("Date").alias("first_date"), F.max("Date").alias("last_date"))
+            .where(F.col("WeekDate").isNotNull()))
+
+
+def weekly_lines(per_week: DataFrame) -> DataFrame:
+    """Weekly line sums with each item's lifespan, from a window over its weekly rows.
+
+    Null-hierarchy rows still count toward the lifespan.
     """
-    per_week = (sales.where(F.col(ITEM).isNotNull())
-                .groupBy(ITEM, *HIERARCHY, "WeekDate")
-                .agg(F.sum("QuantitySold").alias("QuantitySold"),
-                     F.sum("OnPromotion").alias("OnPromotion"),
-                     F.min("Date").alias("first_date"), F.max("Date").alias("last_date")))
     item = Window.partitionBy(ITEM)
     return (per_week
             .withColumn("ItemMinDate", F.min("first_date").over(item))
@@ -111,10 +126,18 @@ def weekly_lines(sales: DataFrame) -> DataFrame:
             .withColumn("NewProductDate", maturity_date("ItemMinDate")))
 
 
-def weekly_sales(sales: DataFrame, excluded_weeks=DEFAULT_EXCLUDED_WEEKS) -> DataFrame:
-    """Units sold and promoted lines per new item, full hierarchy and cohort week."""
-    start = history_start_value(sales)
-    weekly = weekly_lines(sales)
+def weekly_sales(sales: DataFrame | None, excluded_weeks=DEFAULT_EXCLUDED_WEEKS,
+                 per_week: DataFrame | None = None) -> DataFrame:
+    """Units sold and promoted lines per new item, full hierarchy and cohort week.
+
+    ``sales`` may include lines without a usable date; they are ignored.  The
+    history start and the lifespans come from the per-week aggregate; pass it
+    as ``per_week`` (for instance staged with :func:`lines_per_week`) to read
+    the lines only once.
+    """
+    per_week = lines_per_week(sales) if per_week is None else per_week
+    start = per_week.select(F.min("first_date")).scalar()
+    weekly = weekly_lines(per_week)
     return (weekly.where(is_new(start) & in_cohort_week(excluded_weeks)
                          & F.col("FamilyName").isNotNull() & F.col("CategoryName").isNotNull()
                          & F.col("ClassName").isNotNull())
@@ -228,11 +251,15 @@ def launch_calendar(sales: DataFrame) -> DataFrame:
 
 
 def weekly_sales_all_items(sales: DataFrame) -> DataFrame:
-    """Units, promoted lines and line count per item and week, for every item."""
+    """Units, promoted lines and line count per item and week, for every item.
+
+    Lines without a usable date form a NULL week, dropped after aggregating.
+    """
     return (sales.where(F.col(ITEM).isNotNull()).groupBy(ITEM, "WeekDate")
             .agg(F.coalesce(F.sum("QuantitySold"), F.lit(0)).cast("bigint").alias("QuantitySold"),
                  F.coalesce(F.sum("OnPromotion"), F.lit(0)).cast("bigint").alias("OnPromotion"),
-                 F.count(F.lit(1)).alias("n_lines")))
+                 F.count(F.lit(1)).alias("n_lines"))
+            .where(F.col("WeekDate").isNotNull()))
 
 
 def multi_hierarchy_items(labels: DataFrame) -> DataFrame:

@@ -23,10 +23,14 @@ def nonzero_adjustments(waste: DataFrame) -> DataFrame:
 
 
 def weekly_waste(waste: DataFrame) -> DataFrame:
-    """Units wasted per item and week (NULL amounts count as nothing)."""
+    """Units wasted per item and week (NULL amounts count as nothing).
+
+    Lines without a usable date form a NULL week, dropped after aggregating.
+    """
     return (nonzero_adjustments(waste).where(F.col(ITEM).isNotNull())
             .groupBy(ITEM, "WeekDate")
-            .agg(F.coalesce(F.sum("AdjustmentAmount"), F.lit(0)).cast("bigint").alias("AdjustmentAmount")))
+            .agg(F.coalesce(F.sum("AdjustmentAmount"), F.lit(0)).cast("bigint").alias("AdjustmentAmount"))
+            .where(F.col("WeekDate").isNotNull()))
 
 
 def cumulative_waste(weekly: DataFrame) -> DataFrame:

@@ -27,6 +27,20 @@ def with_event_time(df: DataFrame, text_col: str) -> DataFrame:
               .withColumn("WeekDate", week_start("Date")))
 
 
+def sales_with_time(raw_sales: DataFrame) -> DataFrame:
+    """Typed sales lines with parsed times, unusable ones included (``Date`` NULL).
+
+    Aggregating jobs read this and drop the NULL-date group after aggregating,
+    so each time text is parsed once per line.
+    """
+    return with_event_time(raw_sales, "Timestamp").select(*SALES_COLUMNS)
+
+
+def waste_with_time(raw_waste: DataFrame) -> DataFrame:
+    """Typed waste lines with parsed times, unusable ones included (``Date`` NULL)."""
+    return with_event_time(raw_waste, "TimeStamp").select(*WASTE_COLUMNS)
+
+
 def usable_sales(raw_sales: DataFrame) -> DataFrame:
     """Typed sales lines whose time yields a date; raw export-only columns dropped."""
     return with_event_time(raw_sales, "Timestamp").where(F.col("Date").isNotNull()).select(*SALES_COLUMNS)

@@ -38,6 +38,16 @@ def waste(spark: SparkSession, root: str) -> DataFrame:
     return ingest.usable_waste(raw_waste(spark, root))
 
 
+def sales_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed sales lines with parsed times, for aggregating jobs (unusable dates kept as NULL)."""
+    return ingest.sales_with_time(raw_sales(spark, root))
+
+
+def waste_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed waste lines with parsed times, for aggregating jobs (unusable dates kept as NULL)."""
+    return ingest.waste_with_time(raw_waste(spark, root))
+
+
 # Ingest and audits -------------------------------------------------------
 
 def sales_time_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
@@ -63,11 +73,11 @@ def item_code_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
 # Cohort and labels -------------------------------------------------------
 
 def item_lifespan_job(spark: SparkSession, root: str) -> DataFrame:
-    return cohort.item_lifespan(sales(spark, root))
+    return cohort.item_lifespan(sales_lines(spark, root))
 
 
 def history_start_job(spark: SparkSession, root: str) -> DataFrame:
-    return cohort.history_start(sales(spark, root))
+    return cohort.history_start(sales_lines(spark, root))
 
 
 def sales_with_lifespan_job(spark: SparkSession, root: str) -> DataFrame:
@@ -82,8 +92,13 @@ def new_product_cohort_job(spark: SparkSession, root: str) -> DataFrame:
     return cohort.new_product_cohort(sales(spark, root))
 
 
+def staged_lines_per_week(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines summed per item, hierarchy and week, written once to the shared folder."""
+    return stage_table(cohort.lines_per_week(sales_lines(spark, root)), new_run_dir(spark, "lines-per-week"))
+
+
 def weekly_sales_job(spark: SparkSession, root: str) -> DataFrame:
-    return cohort.weekly_sales(sales(spark, root))
+    return cohort.weekly_sales(None, per_week=staged_lines_per_week(spark, root))
 
 
 def cumulative_sales_job(spark: SparkSession, root: str) -> DataFrame:
@@ -98,8 +113,13 @@ def category_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return cohort.category_counts(item_totals_job(spark, root))
 
 
+def staged_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Item totals written once to the shared folder, for jobs that read them several times."""
+    return stage_table(item_totals_job(spark, root), new_run_dir(spark, "item-totals"))
+
+
 def category_threshold_job(spark: SparkSession, root: str) -> DataFrame:
-    return cohort.category_threshold(item_totals_job(spark, root))
+    return cohort.category_threshold(staged_totals(spark, root))
 
 
 def category_threshold_approx_job(spark: SparkSession, root: str) -> DataFrame:
@@ -107,18 +127,18 @@ def category_threshold_approx_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def success_labels_job(spark: SparkSession, root: str) -> DataFrame:
-    totals = item_totals_job(spark, root)
+    totals = staged_totals(spark, root)
     return cohort.success_labels(totals, cohort.category_threshold(totals))
 
 
 def success_labels_approx_job(spark: SparkSession, root: str) -> DataFrame:
-    totals = item_totals_job(spark, root)
+    totals = staged_totals(spark, root)
     labels = cohort.success_labels(totals, cohort.category_threshold_approx(totals))
     return labels.select(*cohort.HIERARCHY, cohort.ITEM, "AverageSales", "SalesSuccess")
 
 
 def item_totals_labelled_job(spark: SparkSession, root: str) -> DataFrame:
-    totals = item_totals_job(spark, root)
+    totals = staged_totals(spark, root)
     return cohort.item_totals_labelled(totals, cohort.success_labels(totals, cohort.category_threshold(totals)))
 
 
@@ -127,7 +147,7 @@ def category_success_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_sensitivity_job(spark: SparkSession, root: str) -> DataFrame:
-    return cohort.label_sensitivity(item_totals_job(spark, root))
+    return cohort.label_sensitivity(staged_totals(spark, root))
 
 
 def launch_calendar_job(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +155,7 @@ def launch_calendar_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_sales_all_items_job(spark: SparkSession, root: str) -> DataFrame:
-    return cohort.weekly_sales_all_items(sales(spark, root))
+    return cohort.weekly_sales_all_items(sales_lines(spark, root))
 
 
 def multi_hierarchy_items_job(spark: SparkSession, root: str) -> DataFrame:
@@ -161,9 +181,16 @@ class FeatureParts:
 
 
 def feature_parts(sales_lines: DataFrame, waste_lines: DataFrame, percentile: float = 90, weeks: int = 4,
-                  excluded_weeks=cohort.DEFAULT_EXCLUDED_WEEKS) -> FeatureParts:
-    """Compose the whole feature plan from typed sales and waste lines."""
-    weekly = cohort.weekly_sales(sales_lines, excluded_weeks)
+                  excluded_weeks=cohort.DEFAULT_EXCLUDED_WEEKS, stage_dir: str | None = None) -> FeatureParts:
+    """Compose the whole feature plan from typed sales and waste lines.
+
+    With ``stage_dir`` the per-week line aggregate, which several branches
+    read, is written there once and read back, so the line scan runs once.
+    """
+    per_week = None
+    if stage_dir:
+        per_week = stage_table(cohort.lines_per_week(sales_lines), os.path.join(stage_dir, "lines_per_week"))
+    weekly = cohort.weekly_sales(sales_lines, excluded_weeks, per_week)
     totals = cohort.item_totals(weekly)
     thresholds = cohort.category_threshold(totals, percentile)
     labels = cohort.success_labels(totals, thresholds)
@@ -178,7 +205,8 @@ def feature_parts(sales_lines: DataFrame, waste_lines: DataFrame, percentile: fl
 
 
 def _parts(spark: SparkSession, root: str, **settings) -> FeatureParts:
-    return feature_parts(sales(spark, root), waste(spark, root), **settings)
+    return feature_parts(sales_lines(spark, root), waste_lines(spark, root),
+                         stage_dir=new_run_dir(spark, "feature-stage"), **settings)
 
 
 def build_launch_features(parts: FeatureParts, weeks: int = 4) -> DataFrame:
@@ -196,7 +224,7 @@ def nonzero_adjustments_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_waste_job(spark: SparkSession, root: str) -> DataFrame:
-    return features.weekly_waste(waste(spark, root))
+    return features.weekly_waste(waste_lines(spark, root))
 
 
 def cumulative_waste_job(spark: SparkSession, root: str) -> DataFrame:
@@ -234,7 +262,7 @@ def launch_features_job(spark: SparkSession, root: str, percentile: float = 90,
     run = new_run_dir(spark, "launch-features")
     sales_lines, _ = ingest.ingest_sales(raw_sales(spark, root), os.path.join(run, "ingest"))
     waste_lines, _ = ingest.ingest_waste(raw_waste(spark, root), os.path.join(run, "ingest"))
-    parts = feature_parts(sales_lines, waste_lines, percentile, weeks, excluded_weeks)
+    parts = feature_parts(sales_lines, waste_lines, percentile, weeks, excluded_weeks, os.path.join(run, "stage"))
     path = os.path.join(run, "features_csv")
     csv_sink(build_launch_features(parts, weeks), path)
     return csv_scan(spark, path, schemas.feature_table_schema(weeks))
@@ -317,11 +345,13 @@ def _launch_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_features_job(spark: SparkSession, root: str) -> DataFrame:
-    return profile.profile_features(_launch_features(spark, root))
+    table = stage_table(_launch_features(spark, root), new_run_dir(spark, "profiled-features"))
+    return profile.profile_features(table)
 
 
 def profile_features_approx_job(spark: SparkSession, root: str) -> DataFrame:
-    return profile.profile_features_approx(_launch_features(spark, root))
+    table = stage_table(_launch_features(spark, root), new_run_dir(spark, "profiled-features"))
+    return profile.profile_features_approx(table)
 
 
 def learn_bounds_job(spark: SparkSession, root: str) -> DataFrame:
