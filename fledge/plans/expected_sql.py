@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return.
+"""Expected results stated as SQL (DuckDB dialect): what the jobs return.
 
 Each constant is one self-contained statement over the raw tables, registered
 as views under their own names (``item_movement``, ``adjustment_details``,

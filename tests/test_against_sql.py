@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL, run by DuckDB over the same tables."""
+"""Each job equals its expected-result SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -54,7 +54,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_expected_sql(spark, sf001, name):
     job, query = CASES[name]
     df = job(spark, sf001)
     assert_same_rows(df, duckdb_rows(sf001, query, df.columns))
@@ -62,7 +62,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["weekly_sales", "success_labels", "launch_features", "parse_sale_times",
                                   "sales_quality_report", "waste_quality_report", "launch_calendar"])
-def test_odd_tables_match_reference_sql(spark, name):
+def test_odd_tables_match_expected_sql(spark, name):
     from .conftest import data_root
     import os
     odd = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
