@@ -2,8 +2,8 @@
 
 The per-item feature table is split into exact-size stratified train and test
 sets, training rows get five stratified folds and class weights, a random
-forest grid is sampled and cross-validated with fits running in parallel on
-the cluster, the best settings are refitted on all training rows, and the
+forest grid is sampled and cross-validated with all fits submitted
+concurrently as Spark jobs, the best settings are refitted on all training rows, and the
 model is saved as a ``PipelineModel`` (assembler + forest) that scoring jobs
 load by path.
 """
@@ -12,14 +12,16 @@ from __future__ import annotations
 
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,29 +122,43 @@ def random_search(train_folds: DataFrame, n_iter: int = SEARCH_DRAWS, seed: int
                   parallelism: int | None = None, partitions: int | None = None) -> SearchResult:
     """Cross-validate sampled grid points on the given folds; refit the best on all rows.
 
-    ``train_folds`` holds model-frame rows with a ``fold`` column.  Accuracy is
-    unweighted; weights only steer fitting.
+    ``train_folds`` holds model-frame rows with a ``fold`` column.  Every
+    (grid point, fold) fit is submitted to one thread pool, so fits of all folds
+    run concurrently as Spark jobs; accuracy on the held-out fold is unweighted,
+    weights only steer fitting.  Ties go to the earlier drawn point.
     """
     spark = train_folds.sparkSession
     partitions = partitions or spark.sparkContext.defaultParallelism
-    parallelism = parallelism or max(1, spark.sparkContext.defaultParallelism)
-    rows = stable_partitions(class_weights(train_folds, "label"), partitions)
+    parallelism = parallelism or 2 * max(1, spark.sparkContext.defaultParallelism)
+    rows = stable_partitions(class_weights(train_folds, "label"), partitions).persist()
     points = draw_points(n_iter, seed)
-    pipeline = forest(seed=seed)
-    rf = pipeline.getStages()[1]
-    n_inputs = len(pipeline.getStages()[0].getInputCols())
-    maps = [{rf.numTrees: t, rf.maxDepth: d, rf.featureSubsetStrategy: subset_strategy(f, n_inputs)}
-            for t, f, d in points]
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps, evaluator=evaluator, foldCol="fold",
-                        numFolds=FOLDS, parallelism=parallelism, seed=seed)
-    cv_model = cv.fit(rows)
-    metrics = list(cv_model.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
+    folds = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
+    splits = {k: (rows.where(F.col("fold") != k).persist(), rows.where(F.col("fold") == k).persist()) for k in folds}
+
+    def fit_and_score(point: tuple[int, str, int], k: int) -> float:
+        trees, features, depth = point
+        fitted = forest(trees, depth, features, seed).fit(splits[k][0])
+        return evaluator.evaluate(fitted.transform(splits[k][1]))
+
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            futures = {(i, k): pool.submit(inheritable_thread_target(spark)(fit_and_score), p, k)
+                       for i, p in enumerate(points) for k in folds}
+            scores = {key: f.result() for key, f in futures.items()}
+        metrics = [sum(scores[(i, k)] for k in folds) / len(folds) for i in range(len(points))]
+        best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
+        trees, features, depth = points[best]
+        best_model = forest(trees, depth, features, seed).fit(rows)
+    finally:
+        for train_part, valid_part in splits.values():
+            train_part.unpersist()
+            valid_part.unpersist()
+        rows.unpersist()
     table = spark.createDataFrame(
         [(t, f, d, float(m), i == best) for i, ((t, f, d), m) in enumerate(zip(points, metrics))],
         "num_trees int, max_features string, max_depth int, mean_cv_accuracy double, is_best boolean")
-    return SearchResult(cv_model.bestModel, table)
+    return SearchResult(best_model, table)
 
 
 @dataclass
