@@ -199,7 +199,7 @@ def train_and_evaluate(spark: SparkSession, features: DataFrame, out_dir: str, t
     split_rows = spark.read.parquet(split_table)
 
     train = model_frame(csv_scan(spark, train_path, schema))
-    folds = stratified_folds(split_rows).select(ITEM, "fold")
+    folds = stratified_folds(split_rows, FOLDS).select(ITEM, "fold")
     train_folds = train.join(folds, ITEM).persist()
     try:
         search = random_search(train_folds, n_iter, seed)

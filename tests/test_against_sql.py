@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from fledge.plans import expected_sql as sql
 from fledge.plans import jobs
 
+from .conftest import data_root
 from .helpers import assert_same_rows, duckdb_rows
 
 CASES = {
@@ -60,15 +63,11 @@ def test_job_matches_expected_sql(spark, sf001, name):
     assert_same_rows(df, duckdb_rows(sf001, query, df.columns))
 
 
-@pytest.mark.parametrize("name", ["weekly_sales", "success_labels", "launch_features", "parse_sale_times",
-                                  "sales_quality_report", "waste_quality_report", "launch_calendar"])
+@pytest.mark.parametrize("name", sorted(CASES))
 def test_odd_tables_match_expected_sql(spark, name):
-    from .conftest import data_root
-    import os
-    odd = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    odd = os.path.join(data_root(), "odd")
     if not os.path.isdir(odd):
-        pytest.skip("no odd tables next to the scale folders")
+        pytest.skip("no odd tables in the test data folder")
     job, query = CASES[name]
     df = job(spark, odd)
     assert_same_rows(df, duckdb_rows(odd, query, df.columns))
