@@ -91,6 +91,18 @@ def draw_points(n_iter: int = SEARCH_DRAWS, seed: int = 0) -> list[tuple[int, st
     return random.Random(seed).sample(space, min(n_iter, len(space)))
 
 
+# Training rows per partition: item-grain tables are small, and every partition adds
+# a task to each of the many small jobs a forest fit runs.
+ROWS_PER_TRAINING_PARTITION = 100_000
+
+
+def training_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> int:
+    """Partitions for fitting: one per ``rows_per_partition`` rows, capped by the cluster's cores x 4."""
+    n = df.count()
+    cap = 4 * max(1, df.sparkSession.sparkContext.defaultParallelism)
+    return max(1, min(cap, -(-n // rows_per_partition)))
+
+
 def stable_partitions(df: DataFrame, partitions: int) -> DataFrame:
     """Hash-partition by item and sort within partitions, so seeded fits repeat exactly."""
     return df.repartition(partitions, ITEM).sortWithinPartitions(ITEM)
@@ -105,7 +117,7 @@ def prediction_columns(scored: DataFrame) -> DataFrame:
 def train_forest(train: DataFrame, num_trees: int = 10, max_depth: int = 2, max_features: str = "sqrt",
                  seed: int = 0, partitions: int | None = None) -> tuple[PipelineModel, DataFrame]:
     """Fit one forest on weighted training rows; return it and its training predictions."""
-    partitions = partitions or train.sparkSession.sparkContext.defaultParallelism
+    partitions = partitions or training_partitions(train)
     rows = stable_partitions(class_weights(train, "label"), partitions)
     model = forest(num_trees, max_depth, max_features, seed).fit(rows)
     scored = prediction_columns(model.transform(rows))
@@ -128,7 +140,7 @@ def random_search(train_folds: DataFrame, n_iter: int = SEARCH_DRAWS, seed: int
     weights only steer fitting.  Ties go to the earlier drawn point.
     """
     spark = train_folds.sparkSession
-    partitions = partitions or spark.sparkContext.defaultParallelism
+    partitions = partitions or training_partitions(train_folds)
     parallelism = parallelism or 2 * max(1, spark.sparkContext.defaultParallelism)
     rows = stable_partitions(class_weights(train_folds, "label"), partitions).persist()
     points = draw_points(n_iter, seed)
