@@ -27,7 +27,8 @@ def _features(spark, n=120):
     for i in range(n):
         q = [rng.randint(300, 6000) for _ in range(4)]
         w = [rng.randint(200, 500) for _ in range(4)]
-        rows.append((f"item-{i}", *q, 0, 0, 0, 0, *w, int(q[0] > 4500)))
+        # About one item in ten is a top seller, as with a 90th-percentile bar.
+        rows.append((f"item-{i}", *q, 0, 0, 0, 0, *w, int(q[0] > 5430)))
     return spark.createDataFrame(rows, schemas.feature_table_schema())
 
 
