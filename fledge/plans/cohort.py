@@ -277,3 +277,18 @@ def category_item_count_approx(sales: DataFrame, rsd: float = 0.01) -> DataFrame
     """Estimated distinct items per category over all usable lines (HyperLogLog++)."""
     return (sales.where(F.col(ITEM).isNotNull() & F.col("CategoryName").isNotNull())
             .groupBy("CategoryName").agg(F.approx_count_distinct(ITEM, rsd).alias("n_items")))
+
+
+def category_launch_outcomes(labels: DataFrame, news: DataFrame) -> DataFrame:
+    """Per category and launch month: judged new items and how many became top sellers.
+
+    An item counts once per category it was judged in; it is a top seller there
+    when any of its label rows in that category succeeded.
+    """
+    per_item = (labels.groupBy(ITEM, "CategoryName")
+                .agg(F.max("SalesSuccess").alias("top_seller")))
+    launched = news.select(ITEM, F.trunc("ItemMinDate", "month").alias("launch_month"))
+    return (per_item.join(launched, ITEM)
+            .groupBy("CategoryName", "launch_month")
+            .agg(F.count(F.lit(1)).alias("n_items"), F.sum("top_seller").cast("bigint").alias("n_top_sellers"))
+            .withColumn("success_share", F.col("n_top_sellers") / F.col("n_items")))

@@ -316,3 +316,8 @@ WITH copies AS (
 SELECT request_id, CAST(sum(c) AS BIGINT) AS n_rows, count(DISTINCT payload) AS n_payloads,
        min(received_at) AS first_received, max(received_at) AS last_received, max(c) >= 2 AS exact_copies
 FROM copies GROUP BY request_id HAVING sum(c) >= 2"""
+CATEGORY_LAUNCH_OUTCOMES_SQL = "WITH " + _LABELS + """,
+per_item AS (SELECT ItemDescription, CategoryName, max(SalesSuccess) AS top_seller FROM labels GROUP BY ALL)
+SELECT p.CategoryName, CAST(date_trunc('month', n.ItemMinDate) AS DATE) AS launch_month, count(*) AS n_items,
+       CAST(sum(p.top_seller) AS BIGINT) AS n_top_sellers, CAST(sum(p.top_seller) AS DOUBLE) / count(*) AS success_share
+FROM per_item p JOIN new_items n USING (ItemDescription) GROUP BY ALL"""

@@ -490,3 +490,8 @@ def rejection_stream_job(spark: SparkSession, root: str) -> DataFrame:
     request_streams.rejection_stream(spark, root, "score_requests.parquet", schemas.REQUESTS,
                                      request_bounds(spark, root), sink, checkpoint)
     return spark.read.parquet(sink)
+
+
+def category_launch_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Launch cohorts by category and month with their top-seller counts."""
+    return cohort.category_launch_outcomes(success_labels_job(spark, root), cohort.new_items(sales_lines(spark, root)))

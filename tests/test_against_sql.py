@@ -53,6 +53,7 @@ CASES = {
     "learn_bounds": (jobs.learn_bounds_job, sql.LEARN_BOUNDS_SQL),
     "bounds_coverage": (jobs.bounds_coverage_job, sql.BOUNDS_COVERAGE_SQL),
     "repeated_requests": (jobs.repeated_requests_job, sql.REPEATED_REQUESTS_SQL),
+    "category_launch_outcomes": (jobs.category_launch_outcomes_job, sql.CATEGORY_LAUNCH_OUTCOMES_SQL),
 }
 
 
