@@ -82,13 +82,20 @@ def new_items(sales: DataFrame) -> DataFrame:
     return item_lifespan(sales).where(is_new(history_start_value(sales)))
 
 
+def not_excluded(excluded_weeks: Sequence[dt.date] | None) -> Column:
+    """Predicate: the week is none of the excluded weeks (for instance a partial last week)."""
+    weeks = _excluded(excluded_weeks)
+    return ~F.col("WeekDate").isin([F.lit(w) for w in weeks]) if weeks else F.lit(True)
+
+
+def exclude_weeks(df: DataFrame, excluded_weeks: Sequence[dt.date] | None) -> DataFrame:
+    """Rows whose ``WeekDate`` is not excluded."""
+    return df.where(not_excluded(excluded_weeks))
+
+
 def in_cohort_week(excluded_weeks: Sequence[dt.date] | None) -> Column:
     """Predicate: the week is after the launch date and not excluded."""
-    cond = F.col("WeekDate") > F.col("ItemMinDate")
-    weeks = _excluded(excluded_weeks)
-    if weeks:
-        cond = cond & ~F.col("WeekDate").isin([F.lit(w) for w in weeks])
-    return cond
+    return (F.col("WeekDate") > F.col("ItemMinDate")) & not_excluded(excluded_weeks)
 
 
 def new_product_cohort(sales: DataFrame, excluded_weeks=DEFAULT_EXCLUDED_WEEKS) -> DataFrame:
@@ -158,11 +165,18 @@ def cumulative_sales(weekly: DataFrame) -> DataFrame:
                          F.sum("QuantitySold").over(frame).alias("CumulativeQuantitySold"))
 
 
+def average_weekly_sales(total: Column | str = "TotalQuantitySold", weeks: Column | str = "WeeksCount") -> Column:
+    """Total units over the number of weeks *with a sales row*, as a double."""
+    total = F.col(total) if isinstance(total, str) else total
+    weeks = F.col(weeks) if isinstance(weeks, str) else weeks
+    return total.cast("double") / weeks
+
+
 def item_totals(weekly: DataFrame) -> DataFrame:
     """Total units, selling-week count and average weekly units per item and hierarchy."""
     return (weekly.groupBy(*HIERARCHY, ITEM)
             .agg(F.sum("QuantitySold").alias("TotalQuantitySold"), F.count(F.lit(1)).alias("WeeksCount"))
-            .withColumn("AverageSales", F.col("TotalQuantitySold").cast("double") / F.col("WeeksCount")))
+            .withColumn("AverageSales", average_weekly_sales()))
 
 
 def category_counts(totals: DataFrame) -> DataFrame:
@@ -292,3 +306,8 @@ def category_launch_outcomes(labels: DataFrame, news: DataFrame) -> DataFrame:
             .groupBy("CategoryName", "launch_month")
             .agg(F.count(F.lit(1)).alias("n_items"), F.sum("top_seller").cast("bigint").alias("n_top_sellers"))
             .withColumn("success_share", F.col("n_top_sellers") / F.col("n_items")))
+
+
+def chronological(df: DataFrame, keys: Sequence[str] = (ITEM, "WeekDate")) -> DataFrame:
+    """Order a result for presentation (a global sort: use on final, reduced outputs only)."""
+    return df.orderBy(*keys)

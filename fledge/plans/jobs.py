@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from ..session import new_run_dir
 from ..sources import schemas
-from ..sources.tables import csv_scan, csv_sink, json_document_scan, read_table, stage_table
+from ..sources.tables import csv_scan, csv_sink, read_table, stage_table
 from ..streaming import requests as request_streams
 from . import cohort, features, ingest, model, profile, scoring, validation
 
@@ -461,7 +461,7 @@ def evaluate_splits_job(spark: SparkSession, root: str) -> DataFrame:
 def train_and_evaluate_job(spark: SparkSession, root: str) -> DataFrame:
     """The test scores written by the training run, with the test row count."""
     run = training_run(spark, root)
-    scores = json_document_scan(spark, run.scores_path, "accuracy double, roc_auc double")
+    scores = spark.read.schema("accuracy double, roc_auc double").json(run.scores_path)
     return scores.select("accuracy", "roc_auc", F.lit(run.n_test).cast("bigint").alias("n_test"))
 
 

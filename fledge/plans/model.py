@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ..operators.metrics import classification_metrics
 from ..operators.sampling import stratified_folds, stratified_split
 from ..sources.schemas import model_inputs
-from ..sources.tables import csv_scan, csv_sink, json_document_sink
+from ..sources.tables import csv_scan, csv_sink, metrics_sink
 
 ITEM = "ItemDescription"
 LABEL = "SalesSuccess"
@@ -225,9 +225,12 @@ def train_and_evaluate(spark: SparkSession, features: DataFrame, out_dir: str, t
     loaded = PipelineModel.load(model_path)
     test = model_frame(csv_scan(spark, test_path, schema))
     scored = prediction_columns(loaded.transform(test))
-    metrics = classification_metrics(scored, "label", "prediction").collect()[0]
+    metrics_path = os.path.join(out_dir, "test_metrics")
+    classification_metrics(scored, "label", "prediction").write.parquet(metrics_path)
+    metrics = spark.read.parquet(metrics_path)
     scores_path = os.path.join(out_dir, "scores")
-    json_document_sink(spark, {"accuracy": metrics["accuracy"], "roc_auc": metrics["roc_auc"]}, scores_path)
+    metrics_sink(metrics.select("accuracy", "roc_auc"), scores_path)
+    metrics = metrics.first()
     return TrainingRun(out_dir, model_path, train_path, test_path, scores_path, spark.read.parquet(search_path),
                        split_rows, loaded, search.model, int(metrics["n_rows"]))
 

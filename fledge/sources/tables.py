@@ -8,7 +8,6 @@ fields holding commas, quotes or line breaks are quoted with doubled quotes.
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,16 +58,5 @@ def stage_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def metrics_sink(metrics: DataFrame, path: str) -> None:
-    """Write a one-row metrics frame as one JSON object (``write.json``)."""
-    metrics.coalesce(1).write.mode("errorifexists").json(path)
-
-
-def json_document_sink(spark: SparkSession, document: dict, path: str) -> None:
-    """Write a small, bounded JSON document (metrics or bounds) as one text file."""
-    spark.createDataFrame([(json.dumps(document),)], "value string").coalesce(1) \
-        .write.mode("errorifexists").text(path)
-
-
-def json_document_scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a JSON document written by :func:`json_document_sink` with a schema."""
-    return spark.read.text(path).select(F.from_json("value", schema).alias("doc")).select("doc.*")
+    """Write a one-row metrics frame as one JSON object (``write.json``), NULLs kept."""
+    metrics.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", "false").json(path)

@@ -45,7 +45,9 @@ def test_training_run_outputs(spark, run):
     assert trained.n_test == math.ceil(0.25 * n)
     search = trained.search.collect()
     assert len(search) == 2 and sum(r["is_best"] for r in search) == 1
-    scores = json.loads(spark.read.text(trained.scores_path).first()[0])
+    lines = [r[0] for r in spark.read.text(trained.scores_path).collect()]
+    assert len(lines) == 1
+    scores = json.loads(lines[0])
     assert set(scores) == {"accuracy", "roc_auc"} and scores["roc_auc"] > 0.5
     train_csv = spark.read.option("header", "true").csv(trained.train_path)
     assert train_csv.count() + trained.n_test == n
