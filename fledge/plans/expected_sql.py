@@ -314,7 +314,8 @@ WITH copies AS (
   FROM score_requests GROUP BY ALL
 )
 SELECT request_id, CAST(sum(c) AS BIGINT) AS n_rows, count(DISTINCT payload) AS n_payloads,
-       min(received_at) AS first_received, max(received_at) AS last_received, max(c) >= 2 AS exact_copies
+       timezone('UTC', min(received_at)) AS first_received, timezone('UTC', max(received_at)) AS last_received,
+       max(c) >= 2 AS exact_copies
 FROM copies GROUP BY request_id HAVING sum(c) >= 2"""
 CATEGORY_LAUNCH_OUTCOMES_SQL = "WITH " + _LABELS + """,
 per_item AS (SELECT ItemDescription, CategoryName, max(SalesSuccess) AS top_seller FROM labels GROUP BY ALL)
