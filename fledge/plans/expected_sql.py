@@ -322,3 +322,37 @@ per_item AS (SELECT ItemDescription, CategoryName, max(SalesSuccess) AS top_sell
 SELECT p.CategoryName, CAST(date_trunc('month', n.ItemMinDate) AS DATE) AS launch_month, count(*) AS n_items,
        CAST(sum(p.top_seller) AS BIGINT) AS n_top_sellers, CAST(sum(p.top_seller) AS DOUBLE) / count(*) AS success_share
 FROM per_item p JOIN new_items n USING (ItemDescription) GROUP BY ALL"""
+
+# Exact stratified split: per class, rows ranked by md5('0:' || item); the lowest
+# ranks up to the class quota are test.  Quotas share ceil(0.25 n) by largest remainder.
+_SPLIT = _LAUNCH + """,
+class_sizes AS (SELECT SalesSuccess, count(*) AS n_c FROM per_item GROUP BY SalesSuccess),
+total AS (SELECT sum(n_c) AS n, CAST(ceil(0.25 * sum(n_c)) AS BIGINT) AS t FROM class_sizes),
+shares AS (
+  SELECT c.SalesSuccess, (t.t * c.n_c) / t.n AS exact_share, floor((t.t * c.n_c) / t.n) AS base, t.t
+  FROM class_sizes c, total t
+),
+ordered AS (
+  SELECT *, row_number() OVER (ORDER BY exact_share - base DESC, SalesSuccess) AS remainder_rank,
+         t - sum(base) OVER () AS leftover
+  FROM shares
+),
+quotas AS (SELECT SalesSuccess, CAST(base AS BIGINT) + CASE WHEN remainder_rank <= leftover THEN 1 ELSE 0 END AS quota
+           FROM ordered),
+ranked AS (
+  SELECT p.ItemDescription, p.SalesSuccess, q.quota,
+         row_number() OVER (PARTITION BY p.SalesSuccess ORDER BY md5('0:' || p.ItemDescription), p.ItemDescription) - 1
+           AS class_rank
+  FROM per_item p JOIN quotas q USING (SalesSuccess)
+),
+split AS (
+  SELECT ItemDescription, SalesSuccess, CASE WHEN class_rank < quota THEN 'test' ELSE 'train' END AS split,
+         class_rank - quota AS train_rank
+  FROM ranked
+)"""
+STRATIFIED_SPLIT_SQL = "WITH " + _SPLIT + " SELECT ItemDescription, SalesSuccess, split FROM split"
+STRATIFIED_FOLDS_SQL = "WITH " + _SPLIT + """
+SELECT ItemDescription, SalesSuccess, CAST(train_rank % 5 AS INTEGER) AS fold FROM split WHERE split = 'train'"""
+CLASS_WEIGHTS_SQL = "WITH " + _SPLIT + """
+SELECT ItemDescription, SalesSuccess, CASE WHEN SalesSuccess = 1 THEN 8.3 ELSE 1.0 END AS weight
+FROM split WHERE split = 'train'"""

@@ -54,6 +54,9 @@ CASES = {
     "bounds_coverage": (jobs.bounds_coverage_job, sql.BOUNDS_COVERAGE_SQL),
     "repeated_requests": (jobs.repeated_requests_job, sql.REPEATED_REQUESTS_SQL),
     "category_launch_outcomes": (jobs.category_launch_outcomes_job, sql.CATEGORY_LAUNCH_OUTCOMES_SQL),
+    "stratified_split": (jobs.stratified_split_job, sql.STRATIFIED_SPLIT_SQL),
+    "stratified_folds": (jobs.stratified_folds_job, sql.STRATIFIED_FOLDS_SQL),
+    "class_weights": (jobs.class_weights_job, sql.CLASS_WEIGHTS_SQL),
 }
 
 
