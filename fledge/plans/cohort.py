@@ -254,9 +254,14 @@ def label_sensitivity(totals: DataFrame, percentiles=SENSITIVITY_PERCENTILES) ->
 
 
 def launch_calendar(sales: DataFrame) -> DataFrame:
-    """New launches per launch week and category (an item counts in each of its categories)."""
+    """New launches per launch week and category (an item counts in each of its categories).
+
+    Categories come from lines with a usable date; ``sales`` may include others.
+    """
     news = new_items(sales).select(ITEM, week_start("ItemMinDate").alias("launch_week"))
-    pairs = sales.where(F.col(ITEM).isNotNull()).select(ITEM, "CategoryName").distinct()
+    pairs = (sales.where(F.col(ITEM).isNotNull()).groupBy(ITEM, "CategoryName")
+             .agg(F.max(F.col("Date").isNotNull()).alias("usable"))
+             .where(F.col("usable")).select(ITEM, "CategoryName"))
     item = Window.partitionBy(ITEM)
     tagged = (pairs.join(news, ITEM)
               .withColumn("has_category", F.max(F.col("CategoryName").isNotNull().cast("int")).over(item)))
@@ -288,9 +293,15 @@ def multi_hierarchy_items(labels: DataFrame) -> DataFrame:
 
 
 def category_item_count_approx(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct items per category over all usable lines (HyperLogLog++)."""
+    """Estimated distinct items per category over all usable lines (HyperLogLog++).
+
+    Lines without a usable date are ignored; ``sales`` may include them.
+    """
+    usable_item = F.when(F.col("Date").isNotNull(), F.col(ITEM))
     return (sales.where(F.col(ITEM).isNotNull() & F.col("CategoryName").isNotNull())
-            .groupBy("CategoryName").agg(F.approx_count_distinct(ITEM, rsd).alias("n_items")))
+            .groupBy("CategoryName").agg(F.approx_count_distinct(usable_item, rsd).alias("n_items"),
+                                         F.max(F.col("Date").isNotNull()).alias("usable"))
+            .where(F.col("usable")).drop("usable"))
 
 
 def category_launch_outcomes(labels: DataFrame, news: DataFrame) -> DataFrame:

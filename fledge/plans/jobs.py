@@ -151,7 +151,7 @@ def label_sensitivity_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def launch_calendar_job(spark: SparkSession, root: str) -> DataFrame:
-    return cohort.launch_calendar(sales(spark, root))
+    return cohort.launch_calendar(sales_lines(spark, root))
 
 
 def weekly_sales_all_items_job(spark: SparkSession, root: str) -> DataFrame:
@@ -367,7 +367,7 @@ def bounds_coverage_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_item_count_approx_job(spark: SparkSession, root: str) -> DataFrame:
-    return cohort.category_item_count_approx(sales(spark, root))
+    return cohort.category_item_count_approx(sales_lines(spark, root))
 
 
 # Training and evaluation -------------------------------------------------
