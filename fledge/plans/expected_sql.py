@@ -34,7 +34,7 @@ usable_sales AS (
   FROM sales_parsed WHERE ts IS NOT NULL
 )"""
 
-_COHORT = _USABLE_SALES + """,
+_COHORT_BODY = """
 lifespan AS (
   SELECT ItemDescription, min("Date") AS ItemMinDate, max("Date") AS ItemMaxDate,
          CAST(min("Date") + INTERVAL 1 MONTH AS DATE) AS NewProductDate
@@ -51,7 +51,7 @@ sales_life AS (
 ),
 cohort AS (
   SELECT s.* FROM sales_life s JOIN new_items n USING (ItemDescription)
-  WHERE s.WeekDate > s.ItemMinDate AND s.WeekDate <> DATE '2020-04-27'
+  WHERE s.WeekDate > s.ItemMinDate AND s.WeekDate <> DATE '{excluded}'
 ),
 weekly AS (
   SELECT ItemDescription, FamilyName, CategoryName, ClassName, WeekDate,
@@ -67,6 +67,8 @@ totals AS (
   FROM weekly GROUP BY ALL
 )"""
 
+_COHORT = _USABLE_SALES + "," + _COHORT_BODY.format(excluded="2020-04-27")
+
 
 def _thresholds(name: str, source: str, fraction: str) -> str:
     """Interpolated percentile per category: v(i) + (r - i) * (v(i+1) - v(i))."""
@@ -91,12 +93,13 @@ def _thresholds(name: str, source: str, fraction: str) -> str:
 )"""
 
 
-_LABELS = _COHORT + "," + _thresholds("thresholds", "totals", "0.9") + """,
+_LABELS_BODY = "," + _thresholds("thresholds", "totals", "0.9") + """,
 labels AS (
   SELECT t.FamilyName, t.CategoryName, t.ClassName, t.ItemDescription, t.AverageSales, h.threshold,
          CAST(t.AverageSales >= h.threshold AS INTEGER) AS SalesSuccess
   FROM totals t JOIN thresholds h USING (CategoryName)
 )"""
+_LABELS = _COHORT + _LABELS_BODY
 
 _USABLE_WASTE = f"""
 waste_parsed AS (
@@ -107,7 +110,8 @@ usable_waste AS (
          CAST(ts AS DATE) AS "Date", CAST(date_trunc('week', CAST(ts AS DATE)) AS DATE) AS WeekDate,
          AdjustmentAmount
   FROM waste_parsed WHERE ts IS NOT NULL
-),
+)"""
+_WASTE_BODY = """
 nonzero AS (SELECT * FROM usable_waste WHERE AdjustmentAmount IS DISTINCT FROM 0),
 weekly_waste AS (
   SELECT ItemDescription, WeekDate, CAST(coalesce(sum(AdjustmentAmount), 0) AS BIGINT) AS AdjustmentAmount
@@ -119,7 +123,8 @@ waste_cum AS (
   FROM weekly_waste
 )"""
 
-_FEATURES = _LABELS + "," + _USABLE_WASTE + """,
+_USABLE_WASTE = _USABLE_WASTE + "," + _WASTE_BODY
+_FEATURES_BODY = """,
 with_waste AS (
   SELECT w.ItemDescription, w.FamilyName, w.CategoryName, w.ClassName, w.WeekDate, w.QuantitySold,
          w.OnPromotion, c.AdjustmentAmount, c.AdjustmentAmountCum
@@ -149,6 +154,7 @@ wide AS (
 labelled AS (
   SELECT t.*, l.SalesSuccess FROM totals t JOIN labels l USING (ItemDescription)
 )"""
+_FEATURES = _LABELS + "," + _USABLE_WASTE + _FEATURES_BODY
 
 _FILLED = """
   coalesce(QuantitySold_Week1, 0) AS QuantitySold_Week1, coalesce(QuantitySold_Week2, 0) AS QuantitySold_Week2,
@@ -160,7 +166,7 @@ _FILLED = """
   coalesce(AdjustmentAmount_Week3, 0) AS AdjustmentAmount_Week3,
   coalesce(AdjustmentAmount_Week4, 0) AS AdjustmentAmount_Week4"""
 
-_LAUNCH = _FEATURES + f""",
+_LAUNCH_BODY = f""",
 launch AS (
   SELECT w.ItemDescription, {_FILLED}, CAST(l.SalesSuccess AS INTEGER) AS SalesSuccess
   FROM wide w JOIN labelled l USING (ItemDescription)
@@ -170,6 +176,18 @@ per_item AS (
   FROM wide w JOIN (SELECT ItemDescription, max(SalesSuccess) AS SalesSuccess FROM labels GROUP BY ALL) b
   USING (ItemDescription)
 )"""
+_LAUNCH = _FEATURES + _LAUNCH_BODY
+
+
+def launch_sql(sources: str, excluded_week: str) -> str:
+    """CTE list from typed line sources to ``labels``, ``launch`` and ``per_item``.
+
+    ``sources`` defines ``usable_sales`` (ItemDescription, FamilyName,
+    CategoryName, ClassName, "Date", WeekDate, QuantitySold, OnPromotion) and
+    ``usable_waste`` (ItemDescription, WeekDate, AdjustmentAmount).
+    """
+    return (sources + "," + _COHORT_BODY.format(excluded=excluded_week) + _LABELS_BODY + "," + _WASTE_BODY
+            + _FEATURES_BODY + _LAUNCH_BODY)
 
 INGEST_SALES_SQL = "WITH " + _USABLE_SALES + " SELECT * FROM usable_sales"
 INGEST_WASTE_SQL = "WITH " + _USABLE_WASTE + " SELECT * FROM usable_waste"
