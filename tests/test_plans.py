@@ -22,6 +22,7 @@ def _plan(df) -> str:
 def test_no_python_and_partitioned_windows(spark, sf0001, job):
     plan = _plan(job(spark, sf0001))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     for line in plan.splitlines():
         if re.search(r"\bWindow \[", line):
             assert re.search(r"\], \[[^\]]+\]", line), f"unpartitioned window: {line}"
@@ -31,3 +32,12 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(jobs.weekly_sales_all_items_job(spark, sf0001))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "WeightSold" not in schema and "OrgUnitNumber" not in schema and "ItemDescription" in schema
+
+
+def test_roll_ups_combine_before_the_shuffle(spark, sf0001):
+    for job in (jobs.weekly_sales_all_items_job, jobs.weekly_waste_job, jobs.item_code_conflicts_job):
+        plan = _plan(job(spark, sf0001))
+        lines = plan.splitlines()
+        first_exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+        below = "\n".join(lines[first_exchange:])
+        assert "partial_" in below, f"no map-side partial aggregation in {job.__name__}"
