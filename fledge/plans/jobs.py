@@ -7,12 +7,12 @@ under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 import os
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from ..session import new_run_dir
 from ..sources import schemas
 from ..sources.tables import csv_scan, csv_sink, read_table, stage_table
@@ -21,10 +21,12 @@ from . import cohort, features, ingest, model, profile, scoring, validation
 
 
 def raw_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Raw sales movement lines, read with their declared schema."""
     return read_table(spark, root, "item_movement", schemas.SALES_RAW)
 
 
 def raw_waste(spark: SparkSession, root: str) -> DataFrame:
+    """Raw waste adjustment lines, read with their declared schema."""
     return read_table(spark, root, "adjustment_details", schemas.WASTE_RAW)
 
 
@@ -51,44 +53,54 @@ def waste_lines(spark: SparkSession, root: str) -> DataFrame:
 # Ingest and audits -------------------------------------------------------
 
 def sales_time_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines whose time text yields no usable date: ID and raw text."""
     return ingest.sales_time_quarantine(raw_sales(spark, root))
 
 
 def parse_sale_times_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct sales time text with its timestamp, date and Monday week start."""
     return ingest.parse_sale_times(raw_sales(spark, root))
 
 
 def sales_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of each defect kind in the raw sales lines."""
     return ingest.sales_quality_report(raw_sales(spark, root))
 
 
 def waste_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of each defect kind in the raw waste lines, including never-sold items."""
     return ingest.waste_quality_report(raw_waste(spark, root), raw_sales(spark, root))
 
 
 def item_code_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Item names carrying two or more SKU codes."""
     return ingest.item_code_conflicts(raw_sales(spark, root))
 
 
 # Cohort and labels -------------------------------------------------------
 
 def item_lifespan_job(spark: SparkSession, root: str) -> DataFrame:
+    """First and last sale date per item, and one calendar month after the first."""
     return cohort.item_lifespan(sales_lines(spark, root))
 
 
 def history_start_job(spark: SparkSession, root: str) -> DataFrame:
+    """First and last date of the sales history (lines naming an item)."""
     return cohort.history_start(sales_lines(spark, root))
 
 
 def sales_with_lifespan_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable sales line naming an item, with that item's lifespan."""
     return cohort.sales_with_lifespan(sales(spark, root))
 
 
 def new_items_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lifespans of the items that count as new launches."""
     return cohort.new_items(sales(spark, root))
 
 
 def new_product_cohort_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines of new items after their launch week, excluded weeks removed."""
     return cohort.new_product_cohort(sales(spark, root))
 
 
@@ -98,18 +110,22 @@ def staged_lines_per_week(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    """Units and promoted lines per new item, hierarchy and cohort week."""
     return cohort.weekly_sales(None, per_week=staged_lines_per_week(spark, root))
 
 
 def cumulative_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running units per new item over its weekly rows."""
     return cohort.cumulative_sales(weekly_sales_job(spark, root))
 
 
 def item_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Total units, selling weeks and average weekly units per new item and hierarchy."""
     return cohort.item_totals(weekly_sales_job(spark, root))
 
 
 def category_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Number of new item-hierarchy rows per category."""
     return cohort.category_counts(item_totals_job(spark, root))
 
 
@@ -119,46 +135,56 @@ def staged_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_threshold_job(spark: SparkSession, root: str) -> DataFrame:
+    """Exact 90th percentile of average weekly units per category: the top-seller bar."""
     return cohort.category_threshold(staged_totals(spark, root))
 
 
 def category_threshold_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based category bar, for categories too large to rank exactly."""
     return cohort.category_threshold_approx(item_totals_job(spark, root))
 
 
 def success_labels_job(spark: SparkSession, root: str) -> DataFrame:
+    """Top-seller label of each new item-hierarchy row against its category bar."""
     totals = staged_totals(spark, root)
     return cohort.success_labels(totals, cohort.category_threshold(totals))
 
 
 def success_labels_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Top-seller labels against the sketch-based category bar."""
     totals = staged_totals(spark, root)
     labels = cohort.success_labels(totals, cohort.category_threshold_approx(totals))
     return labels.select(*cohort.HIERARCHY, cohort.ITEM, "AverageSales", "SalesSuccess")
 
 
 def item_totals_labelled_job(spark: SparkSession, root: str) -> DataFrame:
+    """Item totals with every label of the same item name (m x m rows per item)."""
     totals = staged_totals(spark, root)
     return cohort.item_totals_labelled(totals, cohort.success_labels(totals, cohort.category_threshold(totals)))
 
 
 def category_success_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: rows judged, successes, share, bar and top average."""
     return cohort.category_success_summary(success_labels_job(spark, root))
 
 
 def label_sensitivity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Top sellers per category as the percentile bar moves (50 to 95)."""
     return cohort.label_sensitivity(staged_totals(spark, root))
 
 
 def launch_calendar_job(spark: SparkSession, root: str) -> DataFrame:
+    """New launches per launch week and category."""
     return cohort.launch_calendar(sales_lines(spark, root))
 
 
 def weekly_sales_all_items_job(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly units, promoted lines and line count for every item."""
     return cohort.weekly_sales_all_items(sales_lines(spark, root))
 
 
 def multi_hierarchy_items_job(spark: SparkSession, root: str) -> DataFrame:
+    """New items under two or more hierarchies, with fan-out and label conflicts."""
     return cohort.multi_hierarchy_items(success_labels_job(spark, root))
 
 
@@ -205,6 +231,7 @@ def feature_parts(sales_lines: DataFrame, waste_lines: DataFrame, percentile: fl
 
 
 def _parts(spark: SparkSession, root: str, **settings) -> FeatureParts:
+    """The feature plan over the tables in ``root``, with the per-week sums staged."""
     return feature_parts(sales_lines(spark, root), waste_lines(spark, root),
                          stage_dir=new_run_dir(spark, "feature-stage"), **settings)
 
@@ -220,36 +247,44 @@ def build_launch_features_per_item(parts: FeatureParts, weeks: int = 4) -> DataF
 
 
 def nonzero_adjustments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Usable waste lines that change stock (zero amounts dropped)."""
     return features.nonzero_adjustments(waste(spark, root))
 
 
 def weekly_waste_job(spark: SparkSession, root: str) -> DataFrame:
+    """Units wasted per item and week, for all items."""
     return features.weekly_waste(waste_lines(spark, root))
 
 
 def cumulative_waste_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running waste per item over all of its waste weeks."""
     return features.cumulative_waste(weekly_waste_job(spark, root))
 
 
 def weekly_sales_with_waste_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each selling week of a new item with that week's waste and running waste."""
     return _parts(spark, root).with_waste
 
 
 def lost_waste_job(spark: SparkSession, root: str) -> DataFrame:
+    """Waste of new items in weeks without sales, which never reaches the features."""
     lines = sales(spark, root)
     return features.lost_waste(cohort.weekly_sales(lines), features.weekly_waste(waste(spark, root)),
                                cohort.new_items(lines))
 
 
 def sale_week_ordinal_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each new item's selling weeks numbered Week1, Week2, ... (gap weeks skipped)."""
     return features.with_sale_week(_parts(spark, root).ordinals)
 
 
 def first_selling_weeks_job(spark: SparkSession, root: str, weeks: int = 4) -> DataFrame:
+    """The first selling weeks of each new item: the predictor window."""
     return _parts(spark, root, weeks=weeks).first_weeks
 
 
 def weekly_features_wide_job(spark: SparkSession, root: str) -> DataFrame:
+    """First four selling weeks pivoted to one wide row per new item, gaps kept NULL."""
     return _parts(spark, root).wide
 
 
@@ -284,11 +319,13 @@ def features_csv_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stage typed sales and quarantine unusable lines; return the typed lines read back."""
     typed, _ = ingest.ingest_sales(raw_sales(spark, root), new_run_dir(spark, "ingest"))
     return typed
 
 
 def ingest_waste_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stage typed waste and quarantine unusable lines; return the typed lines read back."""
     typed, _ = ingest.ingest_waste(raw_waste(spark, root), new_run_dir(spark, "ingest"))
     return typed
 
@@ -296,60 +333,73 @@ def ingest_waste_job(spark: SparkSession, root: str) -> DataFrame:
 # Scoring requests --------------------------------------------------------
 
 def requests_table(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring requests, read with their declared schema."""
     return read_table(spark, root, "score_requests", schemas.REQUESTS)
 
 
 def request_bounds(spark: SparkSession, root: str) -> validation.Bounds:
+    """The accepted input ranges, inlined as literals."""
     return validation.Bounds.from_table(read_table(spark, root, "request_bounds", schemas.BOUNDS))
 
 
 def parse_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each scoring request's names and raw values in payload order."""
     return validation.parse_requests(requests_table(spark, root))
 
 
 def validate_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unknown and missing input names per scoring request."""
     return validation.validate_columns(requests_table(spark, root), request_bounds(spark, root))
 
 
 def validate_ranges_job(spark: SparkSession, root: str) -> DataFrame:
+    """Inputs that are not whole numbers or fall outside their bounds, per request."""
     return validation.validate_ranges(requests_table(spark, root), request_bounds(spark, root))
 
 
 def validate_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    """One status per scoring request: ok or the error that rejects it."""
     return validation.validate_requests(requests_table(spark, root), request_bounds(spark, root))
 
 
 def rejection_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each rejected request with its error, what was expected and a message."""
     bounds = request_bounds(spark, root)
     return validation.rejection_report(validation.with_status(requests_table(spark, root), bounds), bounds)
 
 
 def request_inputs_wide_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted requests as one wide row of model inputs, bound by name."""
     bounds = request_bounds(spark, root)
     return validation.request_inputs_wide(validation.with_status(requests_table(spark, root), bounds), bounds)
 
 
 def request_outcome_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per UTC day, channel and status."""
     bounds = request_bounds(spark, root)
     return validation.request_outcome_summary(validation.with_status(requests_table(spark, root), bounds))
 
 
 def repeated_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    """Request ids delivered more than once."""
     return validation.repeated_requests(requests_table(spark, root))
 
 
 # Profiles and bounds -----------------------------------------------------
 
 def _launch_features(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled feature table (with fan-out), as a lazy plan."""
     return build_launch_features(_parts(spark, root))
 
 
 def profile_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, std, min, exact quartiles and max of each feature column."""
     table = stage_table(_launch_features(spark, root), new_run_dir(spark, "profiled-features"))
     return profile.profile_features(table)
 
 
 def profile_features_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """As the profile, with sketch-based quartiles for very large tables."""
     table = stage_table(_launch_features(spark, root), new_run_dir(spark, "profiled-features"))
     return profile.profile_features_approx(table)
 
@@ -362,11 +412,13 @@ def learn_bounds_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bounds_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per bounded input: feature rows below, above and within the request bounds."""
     bounds = read_table(spark, root, "request_bounds", schemas.BOUNDS)
     return profile.bounds_coverage(_launch_features(spark, root), bounds)
 
 
 def category_item_count_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct items sold per category over the whole history."""
     return cohort.category_item_count_approx(sales_lines(spark, root))
 
 
@@ -408,17 +460,20 @@ def stratified_split_job(spark: SparkSession, root: str, test_size: float = 0.25
 
 
 def stratified_folds_job(spark: SparkSession, root: str) -> DataFrame:
+    """Training items with five stratified cross-validation folds."""
     split = model.split_features(staged_features(spark, root))
     return model.stratified_folds(split).select(model.ITEM, model.LABEL, "fold")
 
 
 def class_weights_job(spark: SparkSession, root: str) -> DataFrame:
+    """Training items with their fitting weight (1.0, or 8.3 for top sellers)."""
     split = model.split_features(staged_features(spark, root))
     train = split.where(F.col("split") == "train").select(model.ITEM, model.LABEL)
     return model.class_weights(train)
 
 
 def model_frame_job(spark: SparkSession, root: str) -> DataFrame:
+    """The eight model inputs as doubles and the label, per item."""
     return model.model_frame(staged_features(spark, root))
 
 
@@ -432,6 +487,7 @@ def train_forest_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def random_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validated accuracy of the ten sampled grid points, best one flagged."""
     return training_run(spark, root).search
 
 
@@ -447,6 +503,7 @@ def model_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """The saved model's prediction for each test item, with its label."""
     run = training_run(spark, root)
     test = run.split.where(F.col("split") == "test").select(model.ITEM)
     frame = model.model_frame(staged_features(spark, root)).join(test, model.ITEM)
@@ -455,6 +512,7 @@ def predict_features_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluate_splits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and hard-prediction AUC of the saved model on train and test."""
     return model.evaluate_splits(training_run(spark, root), staged_features(spark, root))
 
 
@@ -468,6 +526,7 @@ def train_and_evaluate_job(spark: SparkSession, root: str) -> DataFrame:
 # Scoring -----------------------------------------------------------------
 
 def score_batch_job(spark: SparkSession, root: str) -> DataFrame:
+    """Validate and score every request with the saved model; results staged as Parquet."""
     run = training_run(spark, root)
     return scoring.score_batch(requests_table(spark, root), request_bounds(spark, root), run.model_path,
                                new_run_dir(spark, "scored"))
