@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import re
@@ -172,3 +173,46 @@ def test_wide_inputs_match_plain_python(spark, folder):
     got = Counter((r["request_id"], _key(r["received_at"]), *[r[n] for n in names])
                   for r in jobs.request_inputs_wide_job(spark, root).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_rejection_report_matches_plain_python(spark, folder):
+    root = os.path.join(data_root(), folder)
+    requests, bounds = _tables(root)
+    names = tuple(n for n in NAMES if n in bounds)
+    want = Counter()
+    for r in requests:
+        status, column = _status(_entries(r["channel"], r["payload"]), bounds)
+        if status == "ok":
+            continue
+        ranged = status in ("NotInRange", "InvalidValue")
+        listed = status in ("NotInCols", "MissingColumns")
+        want[(r["request_id"], _key(r["received_at"]), status, column,
+              bounds[column][0] if ranged else None, bounds[column][1] if ranged else None,
+              names if listed else None)] += 1
+    got = Counter()
+    for r in jobs.rejection_report_job(spark, root).collect():
+        got[(r["request_id"], _key(r["received_at"]), r["status"], r["error_column"], r["expected_min"],
+             r["expected_max"], None if r["expected_columns"] is None else tuple(r["expected_columns"]))] += 1
+        assert r["message"]
+        if r["status"] == "NotInRange":
+            assert r["message"] == "Values entered are not in range, please retrain the model."
+        if r["status"] == "NotInCols":
+            assert r["message"] == "Not in columns"
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_outcome_summary_matches_plain_python(spark, folder):
+    root = os.path.join(data_root(), folder)
+    requests, bounds = _tables(root)
+    rows, ids = Counter(), {}
+    for r in requests:
+        status, _ = _status(_entries(r["channel"], r["payload"]), bounds)
+        key = (r["received_at"].astimezone(dt.timezone.utc).date(), r["channel"], status)
+        rows[key] += 1
+        ids.setdefault(key, set()).add(r["request_id"])
+    want = {k: (n, len(ids[k])) for k, n in rows.items()}
+    got = {(r["day"], r["channel"], r["status"]): (r["n_rows"], r["n_request_ids"])
+           for r in jobs.request_outcome_summary_job(spark, root).collect()}
+    assert got == want
