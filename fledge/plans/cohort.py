@@ -77,9 +77,22 @@ def is_new(start: Column) -> Column:
     return (F.col("ItemMinDate") > start) & (F.col("NewProductDate") < F.col("ItemMaxDate"))
 
 
-def new_items(sales: DataFrame) -> DataFrame:
-    """Lifespans of the items that are new."""
-    return item_lifespan(sales).where(is_new(history_start_value(sales)))
+def lifespan_from_weeks(per_week: DataFrame) -> DataFrame:
+    """Item lifespans from :func:`lines_per_week` sums (equal to :func:`item_lifespan` of the lines)."""
+    return (per_week.groupBy(ITEM)
+            .agg(F.min("first_date").alias("ItemMinDate"), F.max("last_date").alias("ItemMaxDate"))
+            .withColumn("NewProductDate", maturity_date("ItemMinDate")))
+
+
+def new_items(sales: DataFrame | None, per_week: DataFrame | None = None) -> DataFrame:
+    """Lifespans of the items that are new.
+
+    With ``per_week`` (for instance staged :func:`lines_per_week` sums) the
+    lifespans and the history start come from it instead of the lines.
+    """
+    lifespan = item_lifespan(sales) if per_week is None else lifespan_from_weeks(per_week)
+    start = lifespan.select(F.min("ItemMinDate")).scalar()
+    return lifespan.where(is_new(start))
 
 
 def not_excluded(excluded_weeks: Sequence[dt.date] | None) -> Column:
@@ -98,9 +111,10 @@ def in_cohort_week(excluded_weeks: Sequence[dt.date] | None) -> Column:
     return (F.col("WeekDate") > F.col("ItemMinDate")) & not_excluded(excluded_weeks)
 
 
-def new_product_cohort(sales: DataFrame, excluded_weeks=DEFAULT_EXCLUDED_WEEKS) -> DataFrame:
+def new_product_cohort(sales: DataFrame, excluded_weeks=DEFAULT_EXCLUDED_WEEKS,
+                       news: DataFrame | None = None) -> DataFrame:
     """Usable lines of new items after their launch week, excluded weeks removed."""
-    news = new_items(sales)
+    news = new_items(sales) if news is None else news
     return (sales.where(F.col(ITEM).isNotNull()).select(*LINE_COLUMNS)
             .join(news, ITEM).where(in_cohort_week(excluded_weeks))
             .select(*LINE_COLUMNS, *LIFESPAN_COLUMNS))
@@ -253,12 +267,12 @@ def label_sensitivity(totals: DataFrame, percentiles=SENSITIVITY_PERCENTILES) ->
     return passed.select("CategoryName", "p", "threshold", "n_success")
 
 
-def launch_calendar(sales: DataFrame) -> DataFrame:
+def launch_calendar(sales: DataFrame, news: DataFrame | None = None) -> DataFrame:
     """New launches per launch week and category (an item counts in each of its categories).
 
     Categories come from lines with a usable date; ``sales`` may include others.
     """
-    news = new_items(sales).select(ITEM, week_start("ItemMinDate").alias("launch_week"))
+    news = (new_items(sales) if news is None else news).select(ITEM, week_start("ItemMinDate").alias("launch_week"))
     pairs = (sales.where(F.col(ITEM).isNotNull()).groupBy(ITEM, "CategoryName")
              .agg(F.max(F.col("Date").isNotNull()).alias("usable"))
              .where(F.col("usable")).select(ITEM, "CategoryName"))

@@ -91,17 +91,19 @@ def history_start_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_with_lifespan_job(spark: SparkSession, root: str) -> DataFrame:
     """Every usable sales line naming an item, with that item's lifespan."""
-    return cohort.sales_with_lifespan(sales(spark, root))
+    lifespan = cohort.lifespan_from_weeks(staged_lines_per_week(spark, root))
+    return cohort.sales_with_lifespan(sales(spark, root), lifespan)
 
 
 def new_items_job(spark: SparkSession, root: str) -> DataFrame:
     """Lifespans of the items that count as new launches."""
-    return cohort.new_items(sales(spark, root))
+    return cohort.new_items(None, per_week=staged_lines_per_week(spark, root))
 
 
 def new_product_cohort_job(spark: SparkSession, root: str) -> DataFrame:
     """Sales lines of new items after their launch week, excluded weeks removed."""
-    return cohort.new_product_cohort(sales(spark, root))
+    news = cohort.new_items(None, per_week=staged_lines_per_week(spark, root))
+    return cohort.new_product_cohort(sales(spark, root), news=news)
 
 
 def staged_lines_per_week(spark: SparkSession, root: str) -> DataFrame:
@@ -175,7 +177,8 @@ def label_sensitivity_job(spark: SparkSession, root: str) -> DataFrame:
 
 def launch_calendar_job(spark: SparkSession, root: str) -> DataFrame:
     """New launches per launch week and category."""
-    return cohort.launch_calendar(sales_lines(spark, root))
+    news = cohort.new_items(None, per_week=staged_lines_per_week(spark, root))
+    return cohort.launch_calendar(sales_lines(spark, root), news)
 
 
 def weekly_sales_all_items_job(spark: SparkSession, root: str) -> DataFrame:
@@ -268,9 +271,10 @@ def weekly_sales_with_waste_job(spark: SparkSession, root: str) -> DataFrame:
 
 def lost_waste_job(spark: SparkSession, root: str) -> DataFrame:
     """Waste of new items in weeks without sales, which never reaches the features."""
-    lines = sales(spark, root)
-    return features.lost_waste(cohort.weekly_sales(lines), features.weekly_waste(waste(spark, root)),
-                               cohort.new_items(lines))
+    per_week = staged_lines_per_week(spark, root)
+    return features.lost_waste(cohort.weekly_sales(None, per_week=per_week),
+                               features.weekly_waste(waste_lines(spark, root)),
+                               cohort.new_items(None, per_week=per_week))
 
 
 def sale_week_ordinal_job(spark: SparkSession, root: str) -> DataFrame:
@@ -553,4 +557,8 @@ def rejection_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 def category_launch_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
     """Launch cohorts by category and month with their top-seller counts."""
-    return cohort.category_launch_outcomes(success_labels_job(spark, root), cohort.new_items(sales_lines(spark, root)))
+    per_week = staged_lines_per_week(spark, root)
+    totals = stage_table(cohort.item_totals(cohort.weekly_sales(None, per_week=per_week)),
+                         new_run_dir(spark, "item-totals"))
+    labels = cohort.success_labels(totals, cohort.category_threshold(totals))
+    return cohort.category_launch_outcomes(labels, cohort.new_items(None, per_week=per_week))
