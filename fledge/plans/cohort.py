@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import maturity_date, week_start
 from ..operators.quantiles import approx_percentiles, exact_percentiles
+from ..session import new_run_dir
+from ..sources.tables import stage_table
 
 HIERARCHY = ["FamilyName", "CategoryName", "ClassName"]
 ITEM = "ItemDescription"
@@ -61,13 +63,20 @@ def history_start_value(sales: DataFrame) -> Column:
     return sales.where(F.col(ITEM).isNotNull()).select(F.min("Date")).scalar()
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a fresh folder under the shared folder and read back."""
+    return stage_table(df, new_run_dir(df.sparkSession, label))
+
+
 def sales_with_lifespan(sales: DataFrame, lifespan: DataFrame | None = None) -> DataFrame:
     """Every usable line naming an item, with its item's lifespan attached.
 
-    The lifespan side has one row per item; adaptive execution broadcasts it
-    when small and otherwise splits the hot item's partition of the lines.
+    The lifespan side has one row per item and must be a materialised table
+    (it is staged when not given): then both join inputs are plain shuffles, so
+    adaptive execution either broadcasts the measured-small side or splits the
+    hot item's partition of the lines across tasks.
     """
-    lifespan = item_lifespan(sales) if lifespan is None else lifespan
+    lifespan = staged(item_lifespan(sales), "lifespan") if lifespan is None else lifespan
     return (sales.where(F.col(ITEM).isNotNull()).select(*LINE_COLUMNS)
             .join(lifespan, ITEM).select(*LINE_COLUMNS, *LIFESPAN_COLUMNS))
 
@@ -113,8 +122,12 @@ def in_cohort_week(excluded_weeks: Sequence[dt.date] | None) -> Column:
 
 def new_product_cohort(sales: DataFrame, excluded_weeks=DEFAULT_EXCLUDED_WEEKS,
                        news: DataFrame | None = None) -> DataFrame:
-    """Usable lines of new items after their launch week, excluded weeks removed."""
-    news = new_items(sales) if news is None else news
+    """Usable lines of new items after their launch week, excluded weeks removed.
+
+    ``news`` should be a materialised table (it is staged when not given), for
+    the reason given in :func:`sales_with_lifespan`.
+    """
+    news = staged(new_items(sales), "new-items") if news is None else news
     return (sales.where(F.col(ITEM).isNotNull()).select(*LINE_COLUMNS)
             .join(news, ITEM).where(in_cohort_week(excluded_weeks))
             .select(*LINE_COLUMNS, *LIFESPAN_COLUMNS))

@@ -129,10 +129,13 @@ def sales_quality_report(raw_sales: DataFrame) -> DataFrame:
 
 
 def waste_quality_report(raw_waste: DataFrame, raw_sales: DataFrame) -> DataFrame:
-    """One row per defect kind in raw waste, including waste of never-sold items."""
-    sold = (raw_sales.select("ItemDescription").where(F.col("ItemDescription").isNotNull())
-            .distinct().withColumn("sold", F.lit(True)))
-    waste = with_parsed_time(raw_waste.join(sold, "ItemDescription", "left"), "TimeStamp", "parsed")
+    """One row per defect kind in raw waste, including waste of never-sold items.
+
+    Never-sold waste is found at item grain: waste lines are first counted per
+    item (partial aggregation absorbs a hot item), and only those counts are
+    matched against the distinct sold items, so no join runs over lines.
+    """
+    waste = with_parsed_time(raw_waste, "TimeStamp", "parsed")
     checks = {
         "unusable_time": F.col("parsed").isNull(),
         "null_item": F.col("ItemDescription").isNull(),
@@ -140,9 +143,15 @@ def waste_quality_report(raw_waste: DataFrame, raw_sales: DataFrame) -> DataFram
         "negative_amount": F.col("AdjustmentAmount") < 0,
         "null_amount": F.col("AdjustmentAmount").isNull(),
         "null_reason": F.col("AdjustmentReason").isNull(),
-        "unsold_item": F.col("ItemDescription").isNotNull() & F.col("sold").isNull(),
     }
-    return _checks_by_key(waste, "AdjustmentID", {k: F.coalesce(v, F.lit(False)) for k, v in checks.items()})
+    report = _checks_by_key(waste, "AdjustmentID", {k: F.coalesce(v, F.lit(False)) for k, v in checks.items()})
+    sold = raw_sales.select("ItemDescription").where(F.col("ItemDescription").isNotNull()).distinct()
+    unsold = (raw_waste.where(F.col("ItemDescription").isNotNull()).groupBy("ItemDescription")
+              .agg(F.count(F.lit(1)).alias("n"))
+              .join(sold, "ItemDescription", "left_anti")
+              .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
+              .select(F.lit("unsold_item").alias("check"), "n"))
+    return report.unionByName(unsold)
 
 
 def item_code_conflicts(raw_sales: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def history_start_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_with_lifespan_job(spark: SparkSession, root: str) -> DataFrame:
     """Every usable sales line naming an item, with that item's lifespan."""
-    lifespan = cohort.lifespan_from_weeks(staged_lines_per_week(spark, root))
+    lifespan = cohort.staged(cohort.lifespan_from_weeks(staged_lines_per_week(spark, root)), "lifespan")
     return cohort.sales_with_lifespan(sales(spark, root), lifespan)
 
 
@@ -102,7 +102,7 @@ def new_items_job(spark: SparkSession, root: str) -> DataFrame:
 
 def new_product_cohort_job(spark: SparkSession, root: str) -> DataFrame:
     """Sales lines of new items after their launch week, excluded weeks removed."""
-    news = cohort.new_items(None, per_week=staged_lines_per_week(spark, root))
+    news = cohort.staged(cohort.new_items(None, per_week=staged_lines_per_week(spark, root)), "new-items")
     return cohort.new_product_cohort(sales(spark, root), news=news)
 
 
