@@ -15,6 +15,10 @@ distinct value inside it; a running sum over those distinct values locates
 ``v(i)`` and ``v(i+1)`` exactly.  The rows handled per group are bounded by
 the sketch error (about ``8 n / accuracy`` distinct values) or by
 ``accuracy``, never by the whole group.
+
+The per-group bracket table has one row per group and fraction; adaptive
+execution broadcasts it once its measured size is known, so rows of a hot
+group are never gathered by a join on the group key.
 """
 
 from __future__ import annotations
