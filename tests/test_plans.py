@@ -41,3 +41,8 @@ def test_roll_ups_combine_before_the_shuffle(spark, sf0001):
         first_exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
         below = "\n".join(lines[first_exchange:])
         assert "partial_" in below, f"no map-side partial aggregation in {job.__name__}"
+
+
+def test_first_weeks_are_a_per_item_top_n(spark, sf0001):
+    plan = _plan(jobs.first_selling_weeks_job(spark, sf0001))
+    assert "WindowGroupLimit [ItemDescription" in plan
