@@ -20,10 +20,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fledge.llm.components import connected_components
+from fledge.llm.counters import count_hashed
 from fledge.llm.words import hash_ngrams, hash_words, split_words
 from fledge.session import new_run_dir
 from fledge.sources.tables import read_table, stage_table
@@ -32,7 +33,6 @@ WORDS = 5
 SHARE = 75  # per cent of the union that the intersection must reach
 COUNTERS = 1 << 20
 COUNTER_SHIFT = np.uint64(44)
-SLICES = 64
 FRAGMENTS = 8
 
 
@@ -42,32 +42,8 @@ def shingles(text: str | None, n: int = WORDS) -> np.ndarray:
     return np.unique(hash_ngrams(words, min(n, len(words)) or 1))
 
 
-def count_shingles(documents: DataFrame) -> np.ndarray:
-    """How many sets hold a shingle of each of ``COUNTERS`` hash ranges; the size does not grow with the input."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, dtype=np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                np.add.at(counts, (shingles(text.as_py()) >> COUNTER_SHIFT).astype(np.int64), 1)
-        yield packed(dict(enumerate(np.split(counts, SLICES))))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for number, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                totals[number] = totals.get(number, 0) + np.frombuffer(counts.as_py(), dtype=np.int64)
-        yield packed(totals)
-
-    def packed(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(slices.keys(), pa.int32()), pa.array(
-            [counts.tobytes() for counts in slices.values()], pa.binary())], ["slice", "counts"])
-
-    schema = "slice int, counts binary"
-    slices = documents.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect()
-    counts = np.zeros((SLICES, COUNTERS // SLICES), dtype=np.int64)
-    for row in slices:
-        counts[row["slice"]] = np.frombuffer(row["counts"], dtype=np.int64)
-    return counts.reshape(-1)
+def counter_places(text: str | None) -> np.ndarray:
+    return (shingles(text) >> COUNTER_SHIFT).astype(np.int64)
 
 
 def frequency_levels(counts: np.ndarray) -> np.ndarray:
@@ -85,6 +61,11 @@ def parity_bitmap(numbers: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
+def row_key() -> Column:
+    """The same for rows with equal doc_id and text only."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def describe_sets(documents: DataFrame, levels: Broadcast) -> DataFrame:
     """For every document: row, doc_id, size and digest of its set, the bitmap, and the shingles to compare."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,13 +81,13 @@ def describe_sets(documents: DataFrame, levels: Broadcast) -> DataFrame:
                 firsts.append((numbers[order[:kept]] >> np.uint64(16)).astype(np.int64))
             offsets = np.cumsum([0, *map(len, firsts)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(digests, pa.int64()),
+                [batch.column("row"), batch.column("doc_id"), batch.column("row_key"), pa.array(sizes, pa.int32()), pa.array(digests, pa.int64()),
                  pa.array(bitmaps, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(firsts or [np.zeros(0, np.int64)])))],
-                ["row", "doc_id", "size", "digest", "bitmap", "first"])
+                ["row", "doc_id", "row_key", "size", "digest", "bitmap", "first"])
 
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    described = rows.mapInArrow(describe, "row long, doc_id long, size int, digest long, bitmap binary, first array<long>")
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), row_key(), "text")
+    described = rows.mapInArrow(describe, "row long, doc_id long, row_key long, size int, digest long, bitmap binary, first array<long>")
     return stage_table(described, new_run_dir(documents.sparkSession, "shingle-sets"))
 
 
@@ -173,18 +154,18 @@ def link_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataF
     return stage_table(linked.union(pairs.where("equal").select("a", "b")), new_run_dir(spark, "shingle-links"))
 
 
-def close_in_size(one: str, other: str) -> F.Column:
+def close_in_size(one: str, other: str) -> Column:
     return ((100 * F.col(one) >= SHARE * F.col(other)) & (100 * F.col(other) >= SHARE * F.col(one)))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
-    """For every document (columns doc_id and text): doc_id, n_shingles, component_id, and whether it is kept.
+    """For every document (columns doc_id and text): doc_id, row_key, n_shingles, component_id, and whether it is kept.
 
     ``component_id`` is the smallest doc_id of the texts linked with it, directly or through others.  Of every group one
     row is kept, the one with the smallest doc_id.
     """
     spark = documents.sparkSession
-    levels = spark.sparkContext.broadcast(frequency_levels(count_shingles(documents)))
+    levels = spark.sparkContext.broadcast(frequency_levels(count_hashed(documents, counter_places, COUNTERS)))
     sets = describe_sets(documents, levels)
     by_shingle = Window.partitionBy("shingle").orderBy("size", "row")
     lists = sets.select("row", "size", F.explode("first").alias("shingle")).select(
@@ -211,15 +192,22 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     across = across.select(F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b")).distinct()
     groups = connected_components(links.union(link_pairs(across, sets, documents)))
 
-    members = sets.select("row", "doc_id", F.col("size").cast("long").alias("n_shingles")).join(
+    members = sets.select("row", "doc_id", "row_key", F.col("size").cast("long").alias("n_shingles")).join(
         groups.withColumnRenamed("node", "row"), "row", "left")
     smallest = members.where("component is not null").groupBy("component").agg(
         F.min("doc_id").alias("smallest"), F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("kept_row"))
     return members.join(smallest, "component", "left").select(
-        "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"),
+        "doc_id", "row_key", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"),
         (F.col("component").isNull() | (F.col("row") == F.col("kept_row"))).alias("kept"))
 
 
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """The documents, one of each group of near-duplicates."""
+    kept = near_duplicates(documents).where("kept").select("row_key").distinct()
+    chosen = documents.select(row_key(), F.struct("*").alias("document")).join(kept, "row_key")
+    return chosen.dropDuplicates(["row_key"]).select("document.*")
+
+
 def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates(read_table(spark, folder, "documents")).drop("row_key")
