@@ -32,38 +32,38 @@ def class_rank(df: DataFrame, key: str, label: str, seed: int = 0) -> DataFrame:
                    by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                .withColumn("class_size", F.sum("_bucket_size").over(Window.partitionBy(label)))
                .select(label, "_bucket", "_offset", "class_size"))
-    # The offsets table has at most classes x buckets rows, so it is broadcast.
     within = Window.partitionBy(label, "_bucket").orderBy("_digest", key)
-    return (hashed.join(F.broadcast(offsets), [label, "_bucket"])
+    return (hashed.join(offsets, [label, "_bucket"])
             .withColumn("class_rank", F.col("_offset") + F.row_number().over(within) - 1)
             .drop("_digest", "_bucket", "_offset"))
 
 
-def split_quotas(class_sizes: dict, test_size: float) -> dict:
-    """Test rows per class: ``ceil(test_size * n)`` shared by largest remainder."""
-    for cls, size in class_sizes.items():
-        if size < 2:
-            raise ValueError(f"class {cls!r} has {size} row(s); a stratified split needs at least two")
-    n = sum(class_sizes.values())
-    total = math.ceil(test_size * n)
-    exact = {c: total * s / n for c, s in class_sizes.items()}
-    quotas = {c: math.floor(v) for c, v in exact.items()}
-    leftover = total - sum(quotas.values())
-    for c in sorted(exact, key=lambda c: (-(exact[c] - quotas[c]), c))[:leftover]:
-        quotas[c] += 1
-    return quotas
+def split_quotas(sizes: DataFrame, label: str, test_size: float) -> DataFrame:
+    """Test rows per class: ``ceil(test_size * n)`` shared by largest remainder.
+
+    ``sizes`` holds one row per class with its row count ``n``; the result holds ``label`` and ``quota``.
+    """
+    too_small = sizes.where(F.col("n") < 2).first()
+    if too_small is not None:
+        raise ValueError(f"class {too_small[label]!r} has {too_small['n']} row(s); a stratified split needs at least two")
+    total = sizes.agg(F.sum("n")).first()[0] or 0
+    wanted = math.ceil(test_size * total)
+    exact = F.lit(float(wanted)) * F.col("n") / F.lit(float(max(total, 1)))
+    shares = sizes.select(label, F.floor(exact).alias("whole"), (exact - F.floor(exact)).alias("rest"))
+    leftover = wanted - (shares.agg(F.sum("whole")).first()[0] or 0)
+    # One row per class, not per item.
+    place = F.row_number().over(Window.orderBy(F.desc("rest"), label))
+    return shares.select(label, (F.col("whole") + F.when(place <= leftover, 1).otherwise(0)).alias("quota"))
 
 
 def stratified_split(df: DataFrame, key: str, label: str, test_size: float = 0.25, seed: int = 0) -> DataFrame:
     """Add ``split`` ('train' or 'test') and ``class_rank`` with exact class-preserving sizes."""
     ranked = class_rank(df, key, label, seed)
-    sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).limit(1000).collect()}
-    quotas = split_quotas(sizes, test_size)
-    quota = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))])
-    return (ranked.withColumn("_quota", F.element_at(quota, F.col(label)))
-            .withColumn("split", F.when(F.col("class_rank") < F.col("_quota"), "test").otherwise("train"))
-            .withColumn("train_rank", F.col("class_rank") - F.col("_quota"))
-            .drop("_quota", "class_size"))
+    quotas = split_quotas(df.groupBy(label).agg(F.count(F.lit(1)).alias("n")), label, test_size)
+    return (ranked.join(quotas, label)
+            .withColumn("split", F.when(F.col("class_rank") < F.col("quota"), "test").otherwise("train"))
+            .withColumn("train_rank", F.col("class_rank") - F.col("quota"))
+            .select(*df.columns, "class_rank", "split", "train_rank"))
 
 
 def stratified_folds(split_rows: DataFrame, folds: int = 5) -> DataFrame:

@@ -85,9 +85,10 @@ def search_space() -> list[tuple[int, str, int]]:
     return [(t, f, d) for t in TREE_COUNTS for f in FEATURES_PER_SPLIT for d in DEPTHS]
 
 
-def draw_points(n_iter: int = SEARCH_DRAWS, seed: int = 0) -> list[tuple[int, str, int]]:
-    """``n_iter`` distinct grid points drawn with ``seed``."""
-    space = search_space()
+def draw_points(n_iter: int = SEARCH_DRAWS, seed: int = 0,
+                space: list[tuple[int, str, int]] | None = None) -> list[tuple[int, str, int]]:
+    """``n_iter`` distinct points of ``space`` (by default the whole grid) drawn with ``seed``."""
+    space = space or search_space()
     return random.Random(seed).sample(space, min(n_iter, len(space)))
 
 
@@ -97,10 +98,8 @@ ROWS_PER_TRAINING_PARTITION = 100_000
 
 
 def training_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> int:
-    """Partitions for fitting: one per ``rows_per_partition`` rows, capped by the cluster's cores x 4."""
-    n = df.count()
-    cap = 4 * max(1, df.sparkSession.sparkContext.defaultParallelism)
-    return max(1, min(cap, -(-n // rows_per_partition)))
+    """Partitions for fitting: one per ``rows_per_partition`` rows, so that a seed gives the same model on any cluster."""
+    return max(1, -(-df.count() // rows_per_partition))
 
 
 def stable_partitions(df: DataFrame, partitions: int) -> DataFrame:
@@ -131,7 +130,8 @@ class SearchResult:
 
 
 def random_search(train_folds: DataFrame, n_iter: int = SEARCH_DRAWS, seed: int = 0,
-                  parallelism: int | None = None, partitions: int | None = None) -> SearchResult:
+                  parallelism: int | None = None, partitions: int | None = None,
+                  space: list[tuple[int, str, int]] | None = None) -> SearchResult:
     """Cross-validate sampled grid points on the given folds; refit the best on all rows.
 
     ``train_folds`` holds model-frame rows with a ``fold`` column.  Every
@@ -143,7 +143,7 @@ def random_search(train_folds: DataFrame, n_iter: int = SEARCH_DRAWS, seed: int
     partitions = partitions or training_partitions(train_folds)
     parallelism = parallelism or 2 * max(1, spark.sparkContext.defaultParallelism)
     rows = stable_partitions(class_weights(train_folds, "label"), partitions).persist()
-    points = draw_points(n_iter, seed)
+    points = draw_points(n_iter, seed, space)
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
     folds = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
     splits = {k: (rows.where(F.col("fold") != k).persist(), rows.where(F.col("fold") == k).persist()) for k in folds}

@@ -32,11 +32,21 @@ def test_outcome_labels(spark):
     assert [r[0] for r in df.select(outcome_label("p")).collect()] == ["Success", "Failure", "Unexpected Result", None]
 
 
-def split_quotas_follow_largest_remainder():
-    assert split_quotas({0: 50, 1: 18}, 0.25) == {0: 13, 1: 4}
-    assert sum(split_quotas({0: 7, 1: 3, 2: 5}, 0.25).values()) == math.ceil(0.25 * 15)
+def quotas(spark, sizes):
+    return dict(map(tuple, split_quotas(spark.createDataFrame(list(sizes.items()), "c int, n long"), "c", 0.25).collect()))
+
+
+def test_split_quotas_follow_largest_remainder(spark):
+    assert quotas(spark, {0: 50, 1: 18}) == {0: 13, 1: 4}
+    assert sum(quotas(spark, {0: 7, 1: 3, 2: 5}).values()) == math.ceil(0.25 * 15)
     with pytest.raises(ValueError):
-        split_quotas({0: 10, 1: 1}, 0.25)
+        quotas(spark, {0: 10, 1: 1})
+
+
+def test_every_one_of_many_classes_is_split(spark):
+    rows = spark.range(4 * 1001).select((F.col("id") % 1001).alias("label"), F.col("id").alias("key"))
+    tested = stratified_split(rows, "key", "label").where("split = 'test'").groupBy("label").count().collect()
+    assert len(tested) == 1001 and {r["count"] for r in tested} == {1}
 
 
 def test_split_sizes_folds_and_partition_independence(spark):
@@ -46,9 +56,8 @@ def test_split_sizes_folds_and_partition_independence(spark):
     n1 = sum(r[1] for r in rows)
     split = stratified_split(df, "ItemDescription", "SalesSuccess", 0.25, 0)
     test = split.where(F.col("split") == "test")
-    quotas = split_quotas({0: len(rows) - n1, 1: n1}, 0.25)
     got = {r[0]: r[1] for r in test.groupBy("SalesSuccess").count().collect()}
-    assert got == quotas and test.count() == math.ceil(0.25 * len(rows))
+    assert got == quotas(spark, {0: len(rows) - n1, 1: n1}) and test.count() == math.ceil(0.25 * len(rows))
     again = stratified_split(df.repartition(11), "ItemDescription", "SalesSuccess", 0.25, 0)
     assert sorted(test.select("ItemDescription").collect()) == sorted(
         again.where(F.col("split") == "test").select("ItemDescription").collect())

@@ -18,15 +18,16 @@ def _hashable(row):
 def test_split_folds_and_weights(spark, sf001):
     features = jobs.staged_features(spark, sf001)
     n = features.count()
-    sizes = {r[0]: r[1] for r in features.groupBy("SalesSuccess").count().collect()}
+    sizes = features.groupBy("SalesSuccess").agg(F.count("*").alias("n"))
+    quotas = dict(map(tuple, split_quotas(sizes, "SalesSuccess", 0.25).collect()))
     split = jobs.stratified_split_job(spark, sf001).collect()
     assert len(split) == n and len({r["ItemDescription"] for r in split}) == n
     test = Counter(r["SalesSuccess"] for r in split if r["split"] == "test")
-    assert dict(test) == split_quotas(sizes, 0.25) and sum(test.values()) == math.ceil(0.25 * n)
+    assert dict(test) == quotas and sum(test.values()) == math.ceil(0.25 * n)
     train_items = {r["ItemDescription"] for r in split if r["split"] == "train"}
     folds = jobs.stratified_folds_job(spark, sf001).collect()
     assert {r["ItemDescription"] for r in folds} == train_items
-    for cls in sizes:
+    for cls in quotas:
         per_fold = Counter(r["fold"] for r in folds if r["SalesSuccess"] == cls)
         assert set(per_fold) <= set(range(5)) and max(per_fold.values()) - min(per_fold.values()) <= 1
     weights = jobs.class_weights_job(spark, sf001).collect()
