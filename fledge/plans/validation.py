@@ -4,8 +4,8 @@ A request body is a JSON object (channel ``api``) or a URL-encoded form
 (channel ``form``).  Each request row keeps its parsed entries as an array of
 ``(position, name, value, is_number)`` and every check runs on that array with
 higher-order functions, so validation is a shuffle-free projection that keeps
-repeated rows repeated.  The bounds table is small and fixed; it is read once,
-checked for size, and inlined as literals.
+repeated rows repeated.  The bounds table has one row per model input; it is read
+once and inlined as literals.
 
 Rules: names match exactly.  A JSON number is checked truncated toward zero;
 text, after trimming blanks, must be an optional sign and ASCII digits; JSON
@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 
 from ..sources.schemas import model_inputs
 
-# Largest bounds table accepted for inlining as literals.
-MAX_BOUNDS_ROWS = 10000
-
 # Status values of a validated request.
 OK = "ok"
 INVALID_PAYLOAD = "InvalidPayload"
@@ -48,6 +45,11 @@ NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 # Text accepted as a whole number after trimming blanks.
 WHOLE_NUMBER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
+# A name of a JSON object and the text of its value (only the start of a nested one).
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+JSON_PAIR = JSON_STRING + r'\s*:\s*(' + JSON_STRING + r'|[^\s",{}\[\]]+|[{\[])'
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 ENTRY_TYPE = "array<struct<position:int,name:string,value:string,is_number:boolean>>"
 
 
@@ -60,9 +62,7 @@ class Bounds:
 
     @classmethod
     def from_table(cls, bounds: DataFrame) -> "Bounds":
-        rows = bounds.select("column_name", "min", "max").limit(MAX_BOUNDS_ROWS + 1).collect()
-        if len(rows) > MAX_BOUNDS_ROWS:
-            raise ValueError(f"bounds table holds more than {MAX_BOUNDS_ROWS} rows")
+        rows = bounds.select("column_name", "min", "max").collect()  # one row per model input
         order = {name: i for i, name in enumerate(model_inputs())}
         names = sorted({r["column_name"] for r in rows}, key=lambda n: (order.get(n, len(order)), n))
         ranges = {r["column_name"]: (float(r["min"]), float(r["max"])) for r in rows}
@@ -80,11 +80,19 @@ class Bounds:
 
 
 def _json_entries(payload: Column) -> Column:
-    obj = F.from_json(payload, "map<string,variant>")
-    return F.transform(F.map_entries(obj), lambda e, i: F.struct(
+    """Entries of a body that is exactly one JSON object.
+
+    Numbers keep their text, which the parser would change, unless a nested value or a repeated name hides their place.
+    """
+    objects = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,variant>>", STRICT_JSON)
+    entries = F.map_entries(F.when(F.size(objects) == 1, F.get(objects, 0)))
+    texts = F.regexp_extract_all(payload, F.lit(JSON_PAIR), F.lit(1))
+    plain = F.size(texts) == F.size(entries)
+    return F.transform(entries, lambda e, i: F.struct(
         (i + 1).cast("int").alias("position"),
         e["key"].alias("name"),
         F.when(F.schema_of_variant(e["value"]) == "VOID", F.lit(None).cast("string"))
+         .when(plain & F.schema_of_variant(e["value"]).rlike(NUMERIC_VARIANT), F.get(texts, i))
          .otherwise(e["value"].cast("string")).alias("value"),
         F.schema_of_variant(e["value"]).rlike(NUMERIC_VARIANT).alias("is_number"),
     ))
@@ -94,7 +102,7 @@ def _form_entries(payload: Column) -> Column:
     pairs = F.filter(F.split(payload, "&"), lambda s: s != "")
     return F.transform(pairs, lambda s, i: F.struct(
         (i + 1).cast("int").alias("position"),
-        F.try_url_decode(F.substring_index(s, "=", 1)).alias("name"),
+        F.coalesce(F.try_url_decode(F.substring_index(s, "=", 1)), F.substring_index(s, "=", 1)).alias("name"),
         F.when(F.instr(s, "=") > 0, F.try_url_decode(F.substr(s, F.instr(s, "=") + 1)))
          .otherwise(F.lit("")).alias("value"),
         F.lit(False).alias("is_number"),
@@ -118,9 +126,11 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 def check_value(entry: Column) -> Column:
     """The whole number checked against the bounds, or NULL when the value is not one."""
     value = entry["value"]
-    number = F.coalesce(value.try_cast("decimal(38,6)").try_cast("bigint"),
-                        value.try_cast("double").try_cast("bigint"))
-    text = F.when(value.rlike(WHOLE_NUMBER_TEXT), F.trim(value, F.lit(" \t\r\n")).try_cast("bigint"))
+    double = value.try_cast("double")
+    # Doubles of 2^53 and more are whole; the digits before the point are cut from plain numbers as text.
+    with_exponent = F.when(F.abs(double) < 2.0 ** 53, F.when(double < 0, F.ceil(double)).otherwise(F.floor(double)).cast("double")).otherwise(double)
+    number = F.when(value.rlike("[eE]"), with_exponent).otherwise(F.regexp_extract(value, "^-?[0-9]+", 0).try_cast("double"))
+    text = F.when(value.rlike(WHOLE_NUMBER_TEXT), F.trim(value, F.lit(" \t\r\n")).try_cast("double"))
     return F.when(entry["is_number"], number).otherwise(text)
 
 

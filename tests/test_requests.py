@@ -49,6 +49,17 @@ def _json(**changes):
     (json.dumps(dict(reversed(list(BASE.items())))), ("ok", None)),
     (_json()[:40], ("InvalidPayload", None)),
     ("[1, 2, 3]", ("InvalidPayload", None)),
+    # Numbers and bodies made up to lie at the edges of the rules.
+    (_json().replace('"QuantitySold_Week2": 1000', '"QuantitySold_Week2": 299.9999999'), ("NotInRange", "QuantitySold_Week2")),
+    (_json().replace('"QuantitySold_Week2": 1000', '"QuantitySold_Week2": 6000.9999999'), ("ok", None)),
+    (_json().replace('"QuantitySold_Week2": 1000', '"QuantitySold_Week2": 1e30'), ("NotInRange", "QuantitySold_Week2")),
+    (_json().replace('"QuantitySold_Week2": 1000', '"QuantitySold_Week2": 1.5e3'), ("ok", None)),
+    (_json(QuantitySold_Week2=12345678901234567890), ("NotInRange", "QuantitySold_Week2")),
+    (_json(QuantitySold_Week2="12345678901234567890"), ("NotInRange", "QuantitySold_Week2")),
+    (_json() + " xyz", ("InvalidPayload", None)),
+    (_json() + "," + _json(), ("InvalidPayload", None)),
+    (_json().replace('"', "'"), ("InvalidPayload", None)),
+    (_json(QuantitySold_Week2=float("nan")), ("InvalidPayload", None)),
 ])
 def test_json_requests(spark, payload, expected):
     assert _status(spark, "api", payload) == expected
@@ -74,6 +85,10 @@ def test_form_requests(spark, payload, expected):
     assert _status(spark, "form", payload) == expected
 
 
+def test_an_undecodable_form_name_is_unexpected(spark):
+    assert _status(spark, "form", _form() + "&%zz=1") == ("NotInCols", "%zz")
+
+
 def test_first_failure_in_payload_order_decides(spark):
     body = {"AdjustmentAmount_Week1": 1, **{k: v for k, v in BASE.items() if k != "AdjustmentAmount_Week1"},
             "extra": 1}

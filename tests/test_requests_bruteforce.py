@@ -54,7 +54,7 @@ def _entries(channel, payload):
                 continue
             name, sep, value = seg.partition("=")
             dec = lambda s: None if BAD_ESCAPE.search(s) else unquote_plus(s)
-            out.append((dec(name), dec(value) if sep else "", False))
+            out.append((name if dec(name) is None else dec(name), dec(value) if sep else "", False))
         return out
     return None
 
@@ -117,14 +117,11 @@ def test_parsed_entries_match_plain_python(spark, folder):
     root = os.path.join(data_root(), folder)
     requests, _ = _tables(root)
 
-    def norm(value, is_number):
-        return float(value) if is_number else value
-
     want = Counter()
     for r in requests:
         for pos, (name, value, is_number) in enumerate(_entries(r["channel"], r["payload"]) or [], start=1):
-            want[(r["request_id"], _key(r["received_at"]), pos, name, norm(value, is_number), is_number)] += 1
-    got = Counter((r["request_id"], _key(r["received_at"]), r["position"], r["name"], norm(r["value"], r["is_number"]),
+            want[(r["request_id"], _key(r["received_at"]), pos, name, value, is_number)] += 1
+    got = Counter((r["request_id"], _key(r["received_at"]), r["position"], r["name"], r["value"],
                    r["is_number"]) for r in jobs.parse_requests_job(spark, root).collect())
     assert got == want
 
