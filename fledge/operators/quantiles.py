@@ -28,6 +28,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
+from ..sources.tables import stage_table
+
 GROUP_PLACEHOLDER = "__all__"
 
 
@@ -55,6 +58,9 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
         F.when(small, F.lit(float("inf"))).otherwise(F.col("probe")[k + j]).alias("hi"),
     ) for j in range(k)])).alias("b")).select(*groups, "b.*")
 
+    # Staged, so that their size is known and the data need not be shuffled to meet them.
+    brackets = stage_table(brackets, new_run_dir(df.sparkSession, "percentile-brackets"))
+
     keys = [*groups, "j", "fraction", "n"]
     counted = (data.join(brackets, groups)
                .where(F.col("v") <= F.col("hi"))

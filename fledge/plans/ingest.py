@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import event_date, with_parsed_time, week_start
+from ..sources.tables import stage_table
 
 SALES_COLUMNS = ["ID", "ItemNumber", "ItemDescription", "FamilyName", "CategoryName", "ClassName",
                  "Timestamp", "Date", "WeekDate", "QuantitySold", "OnPromotion", "OrgUnitNumber"]
@@ -72,10 +73,10 @@ def _ingest(raw: DataFrame, text_col: str, columns: list[str], out_dir: str) ->
     The single write is partitioned by ``time_usable``; the usable partition is
     the staged typed table, the other is the quarantine with the raw text.
     """
+    usable = F.col("time_usable")
     parsed = with_event_time(raw, text_col).withColumn("time_usable", F.col("Date").isNotNull())
-    parsed.write.mode("errorifexists").partitionBy("time_usable").parquet(out_dir)
-    staged = raw.sparkSession.read.parquet(out_dir)
-    usable = F.col("time_usable").cast("boolean")
+    parsed = parsed.select(*columns, F.when(~usable, F.col("TimeText")).alias("TimeText"), usable)
+    staged = stage_table(parsed, out_dir, ["time_usable"])
     typed = staged.where(usable).select(*columns)
     key = columns[0]
     quarantine = staged.where(~usable).select(key, F.col("TimeText").alias(text_col))
@@ -95,20 +96,13 @@ def ingest_waste(raw_waste: DataFrame, out_dir: str) -> tuple[DataFrame, DataFra
 def _checks_by_key(df: DataFrame, key: str, checks: dict) -> DataFrame:
     """Count each check over all lines, plus lines beyond the first per ``key``.
 
-    Lines are first summed per key (partial aggregation keeps a hot key cheap),
-    then the per-key sums are added up; the result is unpivoted to one row per check.
+    One aggregate counts the defects; only the keys are shuffled, to find the repeated ones.
     """
-    per_key = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("lines"),
-        *[F.sum(F.when(cond, 1).otherwise(0)).alias(name) for name, cond in checks.items()],
-    )
-    names = ["lines", "repeated_lines", *checks]
-    totals = per_key.agg(
-        F.sum("lines").alias("lines"),
-        F.sum(F.col("lines") - 1).alias("repeated_lines"),
-        *[F.sum(name).alias(name) for name in checks],
-    ).select(*[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
-    return totals.unpivot([], names, "check", "n")
+    totals = df.agg(F.count(F.lit(1)).alias("lines"), *[F.count_if(cond).alias(name) for name, cond in checks.items()])
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("lines")).agg(
+        F.coalesce(F.sum(F.col("lines") - 1), F.lit(0)).cast("bigint").alias("n"))
+    return totals.unpivot([], ["lines", *checks], "check", "n").unionByName(
+        repeated.select(F.lit("repeated_lines").alias("check"), "n"))
 
 
 def sales_quality_report(raw_sales: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from ..sources import schemas
-from ..sources.tables import csv_scan, csv_sink, read_table, stage_table
+from ..sources.tables import csv_scan, csv_sink, files_of, read_table, stage_table
 from ..streaming import requests as request_streams
 from . import cohort, features, ingest, model, profile, scoring, validation
 
@@ -431,9 +431,15 @@ def category_item_count_approx_job(spark: SparkSession, root: str) -> DataFrame:
 _RUNS: dict[tuple, tuple] = {}
 
 
+def _sources(spark: SparkSession, root: str) -> tuple:
+    """The state of the files that features are built from; it changes when a table is replaced."""
+    return tuple(file for name in ("item_movement", "adjustment_details") for kind in ("parquet", "csv")
+                 for file in files_of(spark, os.path.join(root, f"{name}.{kind}")))
+
+
 def staged_features(spark: SparkSession, root: str) -> DataFrame:
-    """The one-row-per-item feature table, staged once per session and folder."""
-    key = ("features", spark.sparkContext.applicationId, os.path.abspath(root))
+    """The one-row-per-item feature table, staged once per session and state of its source tables."""
+    key = ("features", spark.sparkContext.applicationId, _sources(spark, root))
     if key not in _RUNS:
         _RUNS[key] = (launch_features_per_item_job(spark, root),)
     return _RUNS[key][0]
@@ -441,8 +447,8 @@ def staged_features(spark: SparkSession, root: str) -> DataFrame:
 
 def training_run(spark: SparkSession, root: str, test_size: float = 0.25, seed: int = 0,
                  n_iter: int = model.SEARCH_DRAWS) -> model.TrainingRun:
-    """The training run for ``root`` in this session, trained on first use."""
-    key = ("training", spark.sparkContext.applicationId, os.path.abspath(root), test_size, seed, n_iter)
+    """The training run for ``root``, trained once per session and state of its source tables."""
+    key = ("training", spark.sparkContext.applicationId, _sources(spark, root), test_size, seed, n_iter)
     if key not in _RUNS:
         run = model.train_and_evaluate(spark, staged_features(spark, root), new_run_dir(spark, "training"),
                                        test_size, seed, n_iter)
@@ -529,30 +535,35 @@ def train_and_evaluate_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Scoring -----------------------------------------------------------------
 
-def score_batch_job(spark: SparkSession, root: str) -> DataFrame:
-    """Validate and score every request with the saved model; results staged as Parquet."""
-    run = training_run(spark, root)
-    return scoring.score_batch(requests_table(spark, root), request_bounds(spark, root), run.model_path,
-                               new_run_dir(spark, "scored"))
+def score_batch_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Validate and score every request with the model at ``model_path``, or else with one trained on ``root``."""
+    return scoring.score_batch(requests_table(spark, root), request_bounds(spark, root),
+                               model_path or training_run(spark, root).model_path, new_run_dir(spark, "scored"))
 
 
-def score_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    """Score the request table as a stream into a checkpointed sink; return the sink."""
-    run = training_run(spark, root)
-    out = new_run_dir(spark, "score-stream")
-    sink, checkpoint = os.path.join(out, "sink"), os.path.join(out, "checkpoint")
-    request_streams.score_stream(spark, root, "score_requests.parquet", schemas.REQUESTS,
-                                 request_bounds(spark, root), run.model_path, sink, checkpoint)
-    return spark.read.parquet(sink).select(*scoring.RESULT_COLUMNS)
-
-
-def rejection_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine rejected requests from a stream into a checkpointed sink; return the sink."""
-    out = new_run_dir(spark, "rejection-stream")
-    sink, checkpoint = os.path.join(out, "sink"), os.path.join(out, "checkpoint")
-    request_streams.rejection_stream(spark, root, "score_requests.parquet", schemas.REQUESTS,
-                                     request_bounds(spark, root), sink, checkpoint)
-    return spark.read.parquet(sink)
+def score_stream_job(spark: SparkSession, root: str, model_path: str | None = None, out: str | None = None) -> DataFrame:
+    """Score the request table as a stream into a checkpointed sink; return the sink.
+
+    A later call with the same ``out`` goes on where the last one stopped and scores only new files.
+    """
+    model_path, out = model_path or training_run(spark, root).model_path, out or new_run_dir(spark, "score-stream")
+    sink, bounds = os.path.join(out, "sink"), request_bounds(spark, root)
+    request_streams.score_stream(spark, *request_streams.table_source(spark, root, "score_requests"), schemas.REQUESTS,
+                                 bounds, model_path, sink, os.path.join(out, "checkpoint"))
+    return spark.read.schema(scoring.RESULT_SCHEMA).parquet(sink)
+
+
+def rejection_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quarantine rejected requests from a stream into a checkpointed sink; return the sink.
+
+    A later call with the same ``out`` goes on where the last one stopped and reads only new files.
+    """
+    out = out or new_run_dir(spark, "rejection-stream")
+    sink, bounds = os.path.join(out, "sink"), request_bounds(spark, root)
+    request_streams.rejection_stream(spark, *request_streams.table_source(spark, root, "score_requests"), schemas.REQUESTS,
+                                     bounds, sink, os.path.join(out, "checkpoint"))
+    report = validation.rejection_report(validation.with_status(requests_table(spark, root), bounds), bounds)
+    return spark.read.schema(report.schema).parquet(sink)
 
 
 def category_launch_outcomes_job(spark: SparkSession, root: str) -> DataFrame:

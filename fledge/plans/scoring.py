@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators.metrics import outcome_label
 from . import validation
 
+RESULT_SCHEMA = "request_id bigint, received_at timestamp, status string, prediction int, outcome string"
 RESULT_COLUMNS = ["request_id", "received_at", "status", "prediction", "outcome"]
 
 

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8",
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -22,9 +22,28 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def files_of(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of change of every file at or below ``path``; empty when there is none."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    if system.exists(place):
+        listed = system.listFiles(place, True)
+        while listed.hasNext():
+            status = listed.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None,
-               fmt: str = "parquet") -> DataFrame:
-    """Read ``name`` under ``root`` with a declared schema when given."""
+               fmt: str | None = None) -> DataFrame:
+    """Read ``name`` under ``root`` with a declared schema when given.
+
+    Without a format, Parquet is read unless only ``<root>/<name>.csv`` exists.
+    """
+    if fmt is None:
+        csv_only = not files_of(spark, table_path(root, name)) and files_of(spark, os.path.join(root, f"{name}.csv"))
+        fmt = "csv" if csv_only else "parquet"
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -35,9 +54,12 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     raise ValueError(f"unknown format {fmt!r}")
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read headed, comma-separated UTF-8 text; infer types only without a schema."""
-    reader = spark.read.options(**CSV_OPTIONS)
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
+    """Read headed, comma-separated UTF-8 text; infer types only without a schema.
+
+    Fields that hold line breaks need ``multi_line``, with which a file cannot be split between tasks.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
@@ -53,7 +75,7 @@ def stage_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)  # a table without rows may have no file to tell it
 
 
 def metrics_sink(metrics: DataFrame, path: str) -> None:

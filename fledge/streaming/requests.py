@@ -9,12 +9,23 @@ model is loaded once when the query starts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ..plans import validation
 from ..plans.scoring import score_requests
+from ..sources.tables import files_of, table_path
+
+
+def table_source(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern that stream the table ``<root>/<name>.parquet``, one file or a folder of files."""
+    path = table_path(root, name)
+    if [file for file, _, _ in files_of(spark, path) if os.path.basename(file) == os.path.basename(path)]:
+        return root, os.path.basename(path)
+    return path, "*.parquet"
 
 
 def request_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str = "*.parquet",

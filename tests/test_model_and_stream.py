@@ -13,7 +13,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from fledge.plans import model, scoring, validation
+from fledge.plans import jobs, model, scoring, validation
 from fledge.session import shared_dir
 from fledge.sources import schemas
 from fledge.streaming import requests as streams
@@ -86,6 +86,22 @@ def _requests(spark, folder):
     return df
 
 
+def test_stream_jobs_read_a_folder_and_go_on_with_new_files(spark, run):
+    trained, _ = run
+    root = os.path.join(shared_dir(spark), f"stream-job-test-{uuid.uuid4().hex[:8]}")
+    requests = _requests(spark, os.path.join(root, "first"))
+    table = os.path.join(root, "score_requests.parquet")
+    requests.repartition(3).write.parquet(table)
+    spark.createDataFrame([(n, 300.0, 6000.0) if n.startswith("Quantity") else (n, 200.0, 500.0) for n in NAMES],
+                          schemas.BOUNDS).write.parquet(os.path.join(root, "request_bounds.parquet"))
+    out = os.path.join(root, "out")
+    assert jobs.score_stream_job(spark, root, trained.model_path, out).count() == requests.count()
+    requests.coalesce(1).write.mode("append").parquet(table)
+    streamed = jobs.score_stream_job(spark, root, trained.model_path, out)
+    assert sorted(streamed.collect(), key=str) == sorted(jobs.score_batch_job(spark, root, trained.model_path).collect(), key=str)
+    assert jobs.rejection_stream_job(spark, root).count() == 4
+
+
 def test_stream_equals_batch_and_restarts_cleanly(spark, run):
     trained, _ = run
     folder = os.path.join(shared_dir(spark), f"stream-test-{uuid.uuid4().hex[:8]}")
