@@ -47,8 +47,9 @@ def counter_places(text: str | None) -> np.ndarray:
 
 
 def frequency_levels(counts: np.ndarray) -> np.ndarray:
-    """0 for hash ranges with less than twice the mean count, one more for each further doubling."""
-    return np.log2(np.maximum(counts / max(counts.mean(), 1), 1)).astype(np.uint8)
+    """0 for hash ranges with a usual count, and more the further a count lies beyond what chance explains."""
+    usual = np.median(counts)
+    return np.minimum(np.maximum(counts - usual, 0) / (4 * np.sqrt(usual) + 1), 255).astype(np.uint8)
 
 
 def parity_bitmap(numbers: np.ndarray) -> bytes:
@@ -189,7 +190,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     across = mixed.join(others, "shingle").where(
         (F.col("component") != F.col("other_component")) & close_in_size("size", "other_size")
         & ((F.col("component") == F.col("largest")) | (F.col("row") < F.col("other"))))
-    across = across.select(F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b")).distinct()
+    # Similar sets share more than one of their first shingles: all but those that the sizes allow them to differ in.
+    across = across.groupBy(F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b")).agg(
+        F.count("*").alias("shared"), F.first("size").alias("size"), F.first("other_size").alias("other_size"))
+    common = F.ceil(SHARE * (F.col("size") + F.col("other_size")) / (100 + SHARE))
+    least = F.least(*(common - F.ceil(SHARE * F.col(size) / 100) + 1 for size in ("size", "other_size")))
+    across = across.where(F.col("shared") >= least).select("a", "b")
     groups = connected_components(links.union(link_pairs(across, sets, documents)))
 
     members = sets.select("row", "doc_id", "row_key", F.col("size").cast("long").alias("n_shingles")).join(
