@@ -34,6 +34,7 @@ SHARE = 75  # per cent of the union that the intersection must reach
 COUNTERS = 1 << 20
 COUNTER_SHIFT = np.uint64(44)
 FRAGMENTS = 8
+PLACES = 1 << 26  # bits, 8 MB
 
 
 def shingles(text: str | None, n: int = WORDS) -> np.ndarray:
@@ -111,47 +112,61 @@ def count_common(left: pa.Array, right: pa.Array) -> pa.Array:
                      for one, other in zip(left, right)], pa.int64())
 
 
+def texts_of(needed: DataFrame, documents: DataFrame) -> DataFrame:
+    """The texts of the documents in ``needed`` (columns row_key and digest): digest and text.
+
+    A table of ``PLACES`` bits, one set for the hash of every needed key, is joined to the documents first, so that few
+    other texts are shuffled.  Repeated rows give one text.
+    """
+    place = F.pmod("row_key", F.lit(PLACES)) + 1
+    bits = needed.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    texts = documents.select(row_key(), "text").withColumn("bucket", F.bitmap_bucket_number(place))
+    texts = texts.join(F.broadcast(bits), "bucket").where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return texts.select("row_key", "text").dropDuplicates(["row_key"]).join(needed, "row_key").select("digest", "text")
+
+
 def link_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
-    """Those candidate pairs (rows a and b) whose sets are similar enough."""
+    """Those candidate pairs (rows a and b) whose sets are similar enough.  Equal sets are compared with others once."""
     spark = pairs.sparkSession
-    known = sets.select("row", "doc_id", "size", "digest", "bitmap")
+    known = sets.select("row", "row_key", "size", "digest", "bitmap")
     for side in ("a", "b"):
         pairs = pairs.join(known.select(*(F.col(name).alias(side if name == "row" else f"{side}_{name}") for name in known.columns)), side)
     equal = (F.col("a_digest") == F.col("b_digest")) & (F.col("a_size") == F.col("b_size"))
     allowed = F.arrow_udf(bitmaps_allow, "boolean")("a_bitmap", "b_bitmap", F.col("a_size") + F.col("b_size"))
     pairs = stage_table(pairs.withColumn("equal", equal).withColumn("allowed", allowed).where("equal or allowed").drop("a_bitmap", "b_bitmap"),
                         new_run_dir(spark, "shingle-pairs"))
-    open_pairs = pairs.where("not equal")
-    needed = open_pairs.select(F.explode(F.array(*(F.struct(*(F.col(name if name == "row" else f"{side}_{name}").alias(name)
-                                                               for name in ("doc_id", "digest")), F.col(side).alias("row"))
-                                                    for side in ("a", "b")))).alias("set")).select("set.*").distinct()
+    open_pairs = pairs.where("not equal").withColumns({
+        "one": F.least("a_digest", "b_digest"), "other": F.greatest("a_digest", "b_digest"), "total": F.col("a_size") + F.col("b_size")})
+    ends = F.explode(F.array(*(F.struct(F.col(f"{side}_digest").alias("digest"), F.col(f"{side}_row_key").alias("row_key"))
+                               for side in ("a", "b")))).alias("end")
+    needed = stage_table(open_pairs.select(ends).groupBy("end.digest").agg(F.min("end.row_key").alias("row_key")),
+                         new_run_dir(spark, "compared-sets"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, parts = [], [], []
-            for row, digest, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            digests, places, parts = [], [], []
+            for digest, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 numbers = shingles(text.as_py())
-                if int(hash_words([numbers.tobytes()])[0].astype(np.int64)) != digest:
-                    continue  # another text under the same key
                 cuts = np.searchsorted(numbers, np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(61))
                 for place, part in enumerate(np.split(numbers, cuts)):
                     if len(part):
-                        rows.append(row)
+                        digests.append(digest)
                         places.append(place)
                         parts.append(part.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(places, pa.int32()), pa.array(parts, pa.binary())],
-                                             ["row", "fragment", "numbers"])
+            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), pa.array(places, pa.int32()), pa.array(parts, pa.binary())],
+                                             ["digest", "fragment", "numbers"])
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("key"), "text")
-    texts = needed.join(texts, F.col("doc_id").eqNullSafe(F.col("key"))).select("row", "digest", "text")
-    fragments = stage_table(texts.mapInArrow(cut, "row long, fragment int, numbers binary").dropDuplicates(["row", "fragment"]),
+    fragments = stage_table(texts_of(needed, documents).mapInArrow(cut, "digest long, fragment int, numbers binary"),
                             new_run_dir(spark, "shingle-fragments"))
-    left = fragments.select(F.col("row").alias("a"), "fragment", F.col("numbers").alias("a_numbers"))
-    right = fragments.select(F.col("row").alias("b"), "fragment", F.col("numbers").alias("b_numbers"))
-    common = open_pairs.join(left, "a").join(right, ["b", "fragment"]).withColumn(
-        "common", F.arrow_udf(count_common, "bigint")("a_numbers", "b_numbers"))
-    overlap = common.groupBy("a", "b").agg(F.sum("common").alias("common"), F.first(F.col("a_size") + F.col("b_size")).alias("total"))
-    linked = overlap.where(100 * F.col("common") >= SHARE * (F.col("total") - F.col("common"))).select("a", "b")
+    left = fragments.select(F.col("digest").alias("one"), "fragment", F.col("numbers").alias("one_numbers"))
+    right = fragments.select(F.col("digest").alias("other"), "fragment", F.col("numbers").alias("other_numbers"))
+    common = open_pairs.select("one", "other", "total").distinct().join(left, "one").join(right, ["other", "fragment"]).withColumn(
+        "common", F.arrow_udf(count_common, "bigint")("one_numbers", "other_numbers"))
+    overlap = common.groupBy("one", "other").agg(F.sum("common").alias("common"), F.first("total").alias("total"))
+    similar = overlap.where(100 * F.col("common") >= SHARE * (F.col("total") - F.col("common"))).select("one", "other")
+    linked = open_pairs.join(similar, ["one", "other"]).select("a", "b")
     return stage_table(linked.union(pairs.where("equal").select("a", "b")), new_run_dir(spark, "shingle-links"))
 
 
