@@ -21,6 +21,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -248,7 +249,7 @@ class Codec:
                 encoded[i] = b"".join([ids[span] for span in cut])
         return encoded
 
-    def decode(self, ids: list[int | None]) -> bytes:
+    def decode(self, ids: list[int]) -> bytes:
         token = self.tokens.get
         return b"".join([token(i, b"") for i in ids])
 
@@ -283,7 +284,9 @@ def decode(spark: SparkSession, ids: Column, rank_path: str | None = None) -> Co
 
     def decode_batch(ids: pa.Array) -> pa.Array:
         own = codec(rank_file.value)
-        return pa.array([own.decode(one.as_py() or []) for one in ids], pa.binary())
+        flat = pc.fill_null(ids.flatten(), -1).to_numpy()
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())
+        return pa.array([own.decode(flat[start:end].tolist()) for start, end in zip([0, *ends], ends)], pa.binary())
 
     return F.arrow_udf(decode_batch, "binary")(ids)
 

@@ -61,6 +61,12 @@ def test_bpe_equals_tiktoken_and_round_trips(spark, documents):
     assert [np.frombuffer(ids, np.int32).tolist() for ids in codec.encode(odd)] == [known.encode_ordinary(text) for text in odd]
 
 
+def test_bpe_decodes_null_and_unknown_ids(spark):
+    rows = spark.createDataFrame([(0, [72, None, 9_999_999, 72]), (1, None), (2, []), (3, [72])], "k int, ids array<int>").coalesce(1)
+    decoded = {row["k"]: bytes(row["text"]) for row in rows.select("k", byte_bpe.decode(spark, F.col("ids")).alias("text")).collect()}
+    assert decoded[3] and decoded == {0: 2 * decoded[3], 1: b"", 2: b"", 3: decoded[3]}
+
+
 def test_token_files_round_trip(spark, documents):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
