@@ -12,9 +12,9 @@ from fledge.sources.tables import stage_table
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every node of the edges (long columns ``a`` and ``b``): node and component, one of the nodes linked with it.
 
-    In every round each node points to the first of itself and its neighbours, in an order drawn anew for the round, and
-    the edges are drawn again between the nodes pointed to.  A component with a hub, however large, is done after a few
-    rounds; a chain loses about half of its nodes in each.
+    In every round each node points to the first of itself and its neighbours, in one random order, and the edges are
+    drawn again between the nodes pointed to.  In a component with a hub, however large, the hub points to the first node
+    of all in one round, and what is left of the others in the next; a chain loses about half of its nodes in each.
     """
     spark = edges.sparkSession
 
@@ -25,12 +25,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both = F.explode(F.array(*(F.struct(F.col(one).alias("node"), F.col(other).alias("other"))
                                for one, other in (("a", "b"), ("b", "a"), ("a", "a"), ("b", "b"))))).alias("edge")
     owners = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
-    turn = 0
+    started = False
     while not edges.isEmpty():
-        first = F.min_by("other", F.xxhash64("other", F.lit(turn)))
+        first = F.min_by("other", F.xxhash64("other"))
         nearest = stage(edges.select(both).select("edge.*").groupBy("node").agg(first.alias("target")))
         moved = nearest.select(F.col("node").alias("component"), "target")
-        owners = nearest.select("node", F.col("target").alias("component")) if turn == 0 else stage(
+        owners = nearest.select("node", F.col("target").alias("component")) if not started else stage(
             owners.join(moved, "component", "left").select("node", F.coalesce("target", "component").alias("component")))
         left, right = nearest.toDF("a", "a_target"), nearest.toDF("b", "b_target")
         between = edges.join(left, "a").join(right, "b").select("a_target", "b_target")
@@ -38,5 +38,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         onward = nearest.select(F.col("target").alias("node")).distinct().join(nearest, "node")
         edges = stage(between.union(onward).toDF("a", "b").where("a <> b")
                       .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        turn += 1
+        started = True
     return owners

@@ -211,10 +211,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     common = F.ceil(SHARE * (F.col("size") + F.col("other_size")) / (100 + SHARE))
     least = F.least(*(common - F.ceil(SHARE * F.col(size) / 100) + 1 for size in ("size", "other_size")))
     across = across.where(F.col("shared") >= least).select("a", "b")
-    groups = connected_components(links.union(link_pairs(across, sets, documents)))
+    # Only groups that a new link touches can change, so the new links are followed between groups, not between rows.
+    links = link_pairs(across, sets, documents)
+    for side in ("a", "b"):
+        links = links.join(groups.toDF(side, "group"), side, "left").withColumn(side, F.coalesce("group", side)).drop("group")
+    joined = connected_components(links).toDF("group", "joined")
 
     members = sets.select("row", "doc_id", "row_key", F.col("size").cast("long").alias("n_shingles")).join(
-        groups.withColumnRenamed("node", "row"), "row", "left")
+        groups.withColumnRenamed("node", "row"), "row", "left").withColumn("group", F.coalesce("component", "row"))
+    members = members.join(joined, "group", "left").withColumn("component", F.coalesce("joined", "component"))
     smallest = members.where("component is not null").groupBy("component").agg(
         F.min("doc_id").alias("smallest"), F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("kept_row"))
     return members.join(smallest, "component", "left").select(
