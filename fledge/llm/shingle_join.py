@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fledge.llm.components import connected_components
@@ -35,12 +35,14 @@ COUNTERS = 1 << 20
 COUNTER_SHIFT = np.uint64(44)
 FRAGMENTS = 8
 PLACES = 1 << 26  # bits, 8 MB
+NEIGHBOURS = "shingle long, size int, row long, before_size int, before long, start_size int, start long"
 
 
 def shingles(text: str | None, n: int = WORDS) -> np.ndarray:
     """The distinct shingle hashes of a text, in ascending order."""
     words = hash_words(split_words(text))
-    return np.unique(hash_ngrams(words, min(n, len(words)) or 1))
+    numbers = np.sort(hash_ngrams(words, min(n, len(words)) or 1))  # several times as fast as np.unique
+    return numbers[np.diff(numbers, prepend=~numbers[:1]) != 0]
 
 
 def counter_places(text: str | None) -> np.ndarray:
@@ -174,6 +176,40 @@ def close_in_size(one: str, other: str) -> Column:
     return ((100 * F.col(one) >= SHARE * F.col(other)) & (100 * F.col(other) >= SHARE * F.col(one)))
 
 
+def find_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to rows sorted by shingle and size the one before and the first one of the same shingle.
+
+    Shingles that only one row holds are left out.  The last row of a batch waits for the next batch.
+    """
+    waiting = None
+
+    def found(rows: np.ndarray, followed: np.ndarray) -> pa.RecordBatch:
+        shared = rows[:, (rows[0] == rows[3]) | followed]
+        no_row_before = shared[0] != shared[3]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(shared[0]), pa.array(shared[1], pa.int32()), pa.array(shared[2]),
+             pa.array(shared[4], pa.int32(), mask=no_row_before), pa.array(shared[5], mask=no_row_before),
+             pa.array(shared[6], pa.int32()), pa.array(shared[7])],
+            ["shingle", "size", "row", "before_size", "before", "start_size", "start"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        own = np.stack([column.to_numpy().astype(np.int64) for column in batch.columns])
+        previous = np.concatenate([~own[:, :1] if waiting is None else waiting[:3], own[:, :-1]], axis=1)
+        begins = own[0] != previous[0]
+        first = np.maximum.accumulate(np.where(begins, np.arange(len(begins)), -1))
+        start = own[1:, first]
+        if waiting is not None:
+            start[:, first < 0] = waiting[6:]
+            yield found(waiting, ~begins[:1])
+        rows = np.concatenate([own, previous, start])
+        yield found(rows[:, :-1], ~begins[1:])
+        waiting = rows[:, -1:]
+    if waiting is not None:
+        yield found(waiting, np.zeros(1, dtype=bool))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """For every document (columns doc_id and text): doc_id, row_key, n_shingles, component_id, and whether it is kept.
 
@@ -183,12 +219,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     levels = spark.sparkContext.broadcast(frequency_levels(count_hashed(documents, counter_places, COUNTERS)))
     sets = describe_sets(documents, levels)
-    by_shingle = Window.partitionBy("shingle").orderBy("size", "row")
-    lists = sets.select("row", "size", F.explode("first").alias("shingle")).select(
-        "shingle", "row", "size", F.lag("row").over(by_shingle).alias("before"), F.lag("size").over(by_shingle).alias("before_size"),
-        F.first("row").over(by_shingle).alias("start"), F.first("size").over(by_shingle).alias("start_size"),
-        F.lead("row").over(by_shingle).isNotNull().alias("followed"))
-    lists = stage_table(lists.where("before is not null or followed"), new_run_dir(spark, "shared-shingles"))
+    lists = sets.select(F.explode("first").alias("shingle"), "size", "row").repartition("shingle").sortWithinPartitions(
+        "shingle", "size", "row").mapInArrow(find_neighbours, NEIGHBOURS)
+    lists = stage_table(lists, new_run_dir(spark, "shared-shingles"))
 
     near = [lists.where(F.col("before").isNotNull() & close_in_size("size", f"{side}_size")).select(
         F.least("row", side).alias("a"), F.greatest("row", side).alias("b")) for side in ("before", "start")]
