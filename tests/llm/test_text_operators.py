@@ -13,8 +13,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from fledge.llm import (balanced_shards, byte_bpe, components, decontaminate, embedding_groups, language_id, quality,
-                        repeated_passages, shingle_join, token_files)
+from fledge.llm import (backoff_scores, balanced_shards, byte_bpe, components, decontaminate, embedding_groups, language_id,
+                        quality, repeated_passages, shingle_join, token_files)
 from fledge.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, size int, row string, spans string"
@@ -186,3 +186,23 @@ def test_components_of_chains_and_hubs(spark):
     pairs = [(i, i + 1) for i in range(20)] + [(30, i) for i in range(31, 50)] + [(60, 60)]
     got = {row["node"]: row["component"] for row in components.connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
     assert len({got[i] for i in range(21)}) == 1 and len({got[i] for i in range(30, 50)}) == 1 and len(set(got.values())) == 2 and 60 not in got
+
+
+def test_backoff_scores_equal_exact_counts(spark):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(rng.choices(words, [1 / (i + 1) for i in range(300)], k=150)) for _ in range(200)]
+    own = " ".join(word for word in words[200:210] for _ in range(50))  # holds most occurrences of its pairs
+    texts += [own, "w200 w200 w201 w201", "w200 W200", "alone", "", None]
+    split = [(text or "").lower().split() for text in texts]
+    single = Counter(word for own in split for word in own)
+    double = Counter(pair for own in split for pair in zip(own, own[1:]))
+    got = {row["doc_id"]: row["score"] for row in backoff_scores.score_documents(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert len(got) == len(texts)
+    for i, own in enumerate(split):
+        own_single, own_double = Counter(own), Counter(zip(own, own[1:]))
+        others = lambda word: max(single[word] - own_single[word], 1)
+        scores = [np.log((double[pair] - own_double[pair]) / others(pair[0])) if double[pair] > own_double[pair]
+                  else np.log(0.4 * others(pair[1]) / single.total()) for pair in zip(own, own[1:])]
+        assert got[i] == pytest.approx(np.mean(scores), abs=0.02) if scores else got[i] is None
