@@ -304,7 +304,7 @@ def launch_features_job(spark: SparkSession, root: str, percentile: float = 90,
     parts = feature_parts(sales_lines, waste_lines, percentile, weeks, excluded_weeks, os.path.join(run, "stage"))
     path = os.path.join(run, "features_csv")
     csv_sink(build_launch_features(parts, weeks), path)
-    return csv_scan(spark, path, schemas.feature_table_schema(weeks))
+    return csv_scan(spark, path, schemas.feature_table_schema(weeks), multi_line=True)
 
 
 def launch_features_per_item_job(spark: SparkSession, root: str, percentile: float = 90, weeks: int = 4,
@@ -319,7 +319,7 @@ def features_csv_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
     table = build_launch_features_per_item(_parts(spark, root))
     path = new_run_dir(spark, "features-csv")
     csv_sink(table, path)
-    return csv_scan(spark, path, schemas.feature_table_schema())
+    return csv_scan(spark, path, schemas.feature_table_schema(), multi_line=True)
 
 
 def ingest_sales_job(spark: SparkSession, root: str) -> DataFrame:

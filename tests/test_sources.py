@@ -6,6 +6,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from fledge.plans import jobs
 from fledge.session import shared_dir
@@ -25,6 +26,15 @@ def test_features_are_the_same_from_csv(spark, sf0001, folder):
     assert want and sorted(jobs.launch_features_job(spark, folder).collect(), key=str) == sorted(want, key=str)
 
 
+@pytest.mark.parametrize("job", [jobs.features_csv_roundtrip_job, jobs.launch_features_job])
+def test_line_breaks_in_descriptions_survive_csv(spark, sf0001, folder, job):
+    want = [(f'{row[0]}\n"new", large', *row[1:]) for row in job(spark, sf0001).collect()]
+    for name, schema in (("item_movement", schemas.SALES_RAW), ("adjustment_details", schemas.WASTE_RAW)):
+        described = F.concat("ItemDescription", F.lit('\n"new", large'))  # made up: the tables hold no line breaks
+        read_table(spark, sf0001, name, schema).withColumn("ItemDescription", described).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    assert want and sorted(map(tuple, job(spark, folder).collect()), key=str) == sorted(want, key=str)
+
+
 def test_one_csv_file_is_read_by_several_tasks(spark, sf0001, folder):
     csv_sink(read_table(spark, sf0001, "item_movement", schemas.SALES_RAW).coalesce(1), folder)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
