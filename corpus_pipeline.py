@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
 
 
 def drop_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that occur more than once."""
+    """Cut passages of more than 50 words, or of 400 bytes, that occur more than once."""
     return with_lengths(repeated_passages.drop_repeats(documents))
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from fledge.llm.repeated_words import find_repeated_words
 from fledge.llm.words import mix
 from fledge.session import new_run_dir
 from fledge.sources.tables import read_table, stage_table
@@ -309,9 +310,19 @@ def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
                                       ["kept", "n_removed", "n_spans"])
 
 
-def remove_repeats(documents: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
-    """Add ``repeats`` to documents with a column text: kept (the bytes left), n_removed and n_spans."""
-    spans = stage_table(find_repeats(documents, max_group), new_run_dir(documents.sparkSession, "repeated-spans"))
+def find_long_repeats(documents: DataFrame) -> DataFrame:
+    """Like ``find_repeats``, with repeated passages of more than 50 words as well, however few bytes they take."""
+    words = find_repeated_words(documents.select(text_key(F.col("text")).alias("text_key"), "text"))
+    return find_repeats(documents).unionByName(words).groupBy("text_key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+
+
+def remove_repeats(documents: DataFrame, max_group: int = MAX_GROUP, spans: DataFrame | None = None) -> DataFrame:
+    """Add ``repeats`` to documents with a column text: kept (the bytes left), n_removed and n_spans.
+
+    ``spans`` are those to remove, by text_key; without them, repeated passages of ``LENGTH`` bytes are.
+    """
+    spans = find_repeats(documents, max_group) if spans is None else spans
+    spans = stage_table(spans, new_run_dir(documents.sparkSession, "repeated-spans"))
     rows = documents.select(F.struct("*").alias("document"), text_key(F.col("text")).alias("text_key")).join(spans, "text_key", "left")
     text = F.col("document")["text"]
     found = F.arrow_udf(cut_spans, "struct<kept: binary, n_removed: bigint, n_spans: bigint>")(
@@ -328,8 +339,8 @@ def whole_characters(kept: pa.Array) -> pa.Array:
 
 
 def drop_repeats(documents: DataFrame) -> DataFrame:
-    """The documents, their texts without repeated passages."""
-    rows = remove_repeats(documents)
+    """The documents, their texts without repeated passages of ``LENGTH`` bytes or of more than 50 words."""
+    rows = remove_repeats(documents, spans=find_long_repeats(documents))
     cut = F.col("repeats.n_spans") > 0
     text = F.arrow_udf(whole_characters, "string")(F.when(cut, F.col("repeats.kept")))
     rows = rows.withColumn("repeats", F.when(cut, text).otherwise(F.col("text")))

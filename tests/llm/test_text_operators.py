@@ -123,6 +123,24 @@ def test_repeats_equal_every_window(documents, max_group):
     assert Counter(bytes(row["kept"]) for row in got) == want
 
 
+def test_short_words_repeated_more_than_50_times_are_cut(spark):
+    rng = random.Random(8)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=rng.randint(2, 6))) for _ in range(n)]
+    same, short, long = words(51), words(50), words(70)
+    texts = [[*words(60), *same, *words(9)], [*same, *words(30)], [*words(20), *short, *words(20)], [*words(5), *short, *words(40)],
+             [*words(3), *long, *words(7), *long], [*words(4), *long[10:65]], words(200), words(51), [], same[:50]]
+    rows = [(i, "\n ".join(text) if i == 0 else " ".join(text)) for i, text in enumerate(texts)]
+    assert max(len(" ".join(passage)) for passage in (same, long)) < repeated_passages.LENGTH
+    windows = Counter(tuple(text[i:i + 51]) for text in texts for i in range(len(text) - 50))
+    got = {row["doc_id"]: row["text"].split() for row in repeated_passages.drop_repeats(
+        spark.createDataFrame([*rows, (99, None)], "doc_id long, text string")).where("text is not null").collect()}
+    assert len(got) == len(texts)
+    for i, text in enumerate(texts):
+        cut = {j + k for j in range(len(text) - 50) if windows[tuple(text[j:j + 51])] > 1 for k in range(51)}
+        assert got[i] == [word for j, word in enumerate(text) if j not in cut]
+        assert bool(cut) == (i in (0, 1, 4, 5))
+
+
 def test_passages_equal_plain_search():
     rng = random.Random(2)
     for _ in range(300):
