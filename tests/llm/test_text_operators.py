@@ -223,4 +223,10 @@ def test_backoff_scores_equal_exact_counts(spark):
         others = lambda word: max(single[word] - own_single[word], 1)
         scores = [np.log((double[pair] - own_double[pair]) / others(pair[0])) if double[pair] > own_double[pair]
                   else np.log(0.4 * others(pair[1]) / single.total()) for pair in zip(own, own[1:])]
-        assert got[i] == pytest.approx(np.mean(scores), abs=0.02) if scores else got[i] is None
+        assert got[i] == pytest.approx(np.mean(scores), abs=1e-9) if scores else got[i] is None
+
+
+def test_rare_words_of_a_large_vocabulary_are_counted_exactly(spark):
+    texts = [(i, " ".join(f"w{j}" for j in range(10_000 * i, 10_000 * (i + 1)))) for i in range(30)]
+    for row in backoff_scores.score_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect():
+        assert row["n_pairs"] == 9_999 and row["score"] == pytest.approx(np.log(0.4 / 300_000), abs=1e-9)
