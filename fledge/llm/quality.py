@@ -1,6 +1,7 @@
 """A quality classifier: support vectors over naive Bayes features.
 
-A text is the set of its byte 4-grams, of its pairs of repeated words and of its words, hashed to ``FEATURES`` numbers.
+A text is the set of its byte 4-grams and of one mark for each doubling of the number of words that repeat the word
+before, hashed to ``FEATURES`` numbers.
 Each feature is scaled by the log-ratio of its share in good and bad texts, and a linear model with hinge loss is
 fitted by dual coordinate descent.  A logistic curve, fitted on labelled texts the model has not seen, turns margins
 into scores from 0 to 1.
