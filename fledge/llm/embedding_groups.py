@@ -10,11 +10,13 @@ every cell for which its own gap is: one of the two meets the other.
 Equal vectors are compared once, and a cell larger than ``BLOCK`` vectors is compared block by block in separate tasks.
 The centres are learnt from at most ``SAMPLE`` vectors; all vectors are compared.
 
-Vectors that are null, zero, of another length than most, or hold null or non-finite numbers are linked with nothing.
+Vectors of different lengths are grouped apart.  Vectors that are null or zero, or hold null or non-finite numbers, are
+linked with nothing.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -95,23 +97,11 @@ def compare_block(rows: list[dict], similar: float) -> Iterator[tuple[int, int,
         yield rows[i]["number"], int(links[i]), rows[group[i]]["number"]
 
 
-def link_embeddings(embeddings: DataFrame, similar: float = SIMILAR) -> DataFrame:
-    """For every row of embeddings (vec_id, embedding): vec_id, n_links, component_id and kept.
-
-    Repeated rows count as vectors of their own.  Of each group, the vectors with the smallest vec_id are kept.
-    """
-    spark = embeddings.sparkSession
-    numbers = F.col("embedding").cast("array<double>")
-    sound = (F.size("embedding") > 0) & F.forall(numbers, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists(numbers, lambda x: x != 0)
-    rows = embeddings.select("vec_id", F.when(sound, numbers).alias("embedding"))
-    distinct = rows.where("embedding is not null").groupBy("embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("smallest"))
-    distinct = stage_table(distinct.select(F.monotonically_increasing_id().alias("number"), "*"), new_run_dir(spark, "distinct-vectors"))
-    common = distinct.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if common is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    usual = distinct.where(F.size("embedding") == common["length"])
-    sample = unit_rows([row[0] for row in usual.orderBy(F.xxhash64("embedding")).select("embedding").limit(SAMPLE).collect()])
-    centres = spark.sparkContext.broadcast(learn_centres(sample, min(MAX_CELLS, len(sample), 1 + common["count"] // CELL)))
+def link_distinct(distinct: DataFrame, count: int, similar: float) -> DataFrame:
+    """From ``count`` distinct vectors of one length (number, embedding, copies, smallest): embedding, n_links and component_id."""
+    spark = distinct.sparkSession
+    sample = unit_rows([row[0] for row in distinct.orderBy(F.xxhash64("embedding")).select("embedding").limit(SAMPLE).collect()])
+    centres = spark.sparkContext.broadcast(learn_centres(sample, min(MAX_CELLS, len(sample), 1 + count // CELL)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +111,7 @@ def link_embeddings(embeddings: DataFrame, similar: float = SIMILAR) -> DataFram
                     [np.flatnonzero(own).tolist() for own in near], pa.list_(pa.int32()))], ["number", "embedding", "copies", "home", "cells"])
 
     schema = "number long, embedding array<double>, copies long, home int, cells array<int>"
-    placed = stage_table(usual.select("number", "embedding", "copies").mapInArrow(place, schema), new_run_dir(spark, "placed-vectors"))
+    placed = stage_table(distinct.select("number", "embedding", "copies").mapInArrow(place, schema), new_run_dir(spark, "placed-vectors"))
     placed = placed.withColumn("cell", F.explode("cells"))
     # One row for each cell, of which there are MAX_CELLS at most.
     sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -151,9 +141,26 @@ def link_embeddings(embeddings: DataFrame, similar: float = SIMILAR) -> DataFram
     known = distinct.join(links.groupBy("number").agg(F.sum("links").alias("links")), "number", "left").join(groups, "number", "left")
     known = known.withColumn("component", F.coalesce("component", "number"))
     smallest = known.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    known = known.join(smallest, "component").select(
-        "embedding", (F.coalesce("links", F.lit(0)) + F.when(F.size("embedding") == common["length"], F.col("copies") - 1).otherwise(0)).alias("n_links"),
-        F.when((F.size("embedding") == common["length"]), F.col("component_id")).alias("component_id"))
+    return known.join(smallest, "component").select(
+        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
+
+
+def link_embeddings(embeddings: DataFrame, similar: float = SIMILAR) -> DataFrame:
+    """For every row of embeddings (vec_id, embedding): vec_id, n_links, component_id and kept.
+
+    Repeated rows count as vectors of their own.  Of each group, the vectors with the smallest vec_id are kept.
+    """
+    spark = embeddings.sparkSession
+    numbers = F.col("embedding").cast("array<double>")
+    sound = (F.size("embedding") > 0) & F.forall(numbers, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists(numbers, lambda x: x != 0)
+    rows = embeddings.select("vec_id", F.when(sound, numbers).alias("embedding"))
+    distinct = rows.where("embedding is not null").groupBy("embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("smallest"))
+    distinct = stage_table(distinct.select(F.monotonically_increasing_id().alias("number"), "*"), new_run_dir(spark, "distinct-vectors"))
+    length = F.size("embedding")
+    lengths = distinct.groupBy(length.alias("length")).agg(F.count("*").alias("n")).orderBy("length").collect()
+    if not lengths:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    known = functools.reduce(DataFrame.unionByName, [link_distinct(distinct.where(length == row["length"]), row["n"], similar) for row in lengths])
     return rows.join(known, "embedding", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
         F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)).alias("kept"))

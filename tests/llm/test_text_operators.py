@@ -183,6 +183,13 @@ def test_embedding_groups_equal_all_pairs(spark):
     assert sorted(map(tuple, got.select("vec_id", "n_links", "component_id").collect())) == want
 
 
+def test_embeddings_of_every_length_are_linked(spark):
+    rows = [(i, [1.0, float(i // 3 % 2), 0.0]) for i in range(6)] + [(10, [1.0, 0.0]), (11, [1.0, 0.1]), (12, [1.0, 0.0]), (13, [0.0, 1.0])]
+    got = embedding_groups.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    want = [(i, 2, i // 3 * 3) for i in range(6)] + [(10, 2, 10), (11, 2, 10), (12, 2, 10), (13, 0, 13)]
+    assert sorted(map(tuple, got.select("vec_id", "n_links", "component_id").collect())) == want
+
+
 def test_languages_and_quality_are_learnt(spark):
     rng = random.Random(6)
     rows = []
