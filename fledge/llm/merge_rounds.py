@@ -40,6 +40,13 @@ def byte_letters() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
 
 
+def spell(tokens: pa.Array, packed: list[bytes]) -> pa.Array:
+    """The bytes that each of the packed id lists stands for, given the bytes of all tokens."""
+    spelled = tokens.take(pa.array(np.frombuffer(b"".join(packed), "<u4")))
+    ends = np.frombuffer(spelled.buffers()[1], np.int64)[np.cumsum([0] + [len(ids) // 4 for ids in packed])]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(packed), [None, pa.py_buffer(ends), spelled.buffers()[2]])
+
+
 class Merger:
     """Merges the bytes of words by the ranked pairs of a vocabulary."""
 
@@ -119,7 +126,6 @@ class Tokenizer:
         for token, i in added.items():
             tokens[i] = token.encode()
         self.tokens = pa.array(tokens, pa.large_binary())
-        self.lengths = np.array([len(token) for token in tokens])
         self.special = {token: np.array([i], "<u4").tobytes() for token, i in added.items()} if special else {}
         self.find_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.find_pieces = regex.compile(SPLIT_PATTERN).findall
@@ -139,10 +145,7 @@ class Tokenizer:
 
     def decode(self, packed: list[bytes]) -> pa.Array:
         """The bytes that each text's ids stand for."""
-        ids = np.frombuffer(b"".join(packed), "<u4")
-        spelled = self.tokens.take(pa.array(ids))
-        ends = np.append(0, np.cumsum(self.lengths[ids]))[np.cumsum([0] + [len(one) // 4 for one in packed])]
-        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(packed), [None, pa.py_buffer(ends), spelled.buffers()[2]])
+        return spell(self.tokens, packed)
 
 
 def as_text(spelled: pa.Array) -> pa.Array:
