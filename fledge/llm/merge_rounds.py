@@ -114,7 +114,7 @@ class Merger:
 class Tokenizer:
     """Encodes texts to packed ids and decodes them."""
 
-    def __init__(self, definition: str, special: bool):
+    def __init__(self, definition: str, special: bool, memo_size: int = MEMO_SIZE):
         parsed = json.loads(definition)
         vocabulary, letters = parsed["model"]["vocab"], byte_letters()
         added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
@@ -129,7 +129,7 @@ class Tokenizer:
         self.special = {token: np.array([i], "<u4").tobytes() for token, i in added.items()} if special else {}
         self.find_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.find_pieces = regex.compile(SPLIT_PATTERN).findall
-        self.known = KnownWords(lambda words: self.merge([word.encode("utf-8", "replace") for word in words]), MEMO_SIZE)
+        self.known = KnownWords(lambda words: self.merge([word.encode("utf-8", "replace") for word in words]), memo_size)
 
     def pieces(self, text: str) -> list[str]:
         if not any(token in text for token in self.special):

@@ -26,6 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fledge.llm import merge_rounds
 from fledge.llm.words import KnownWords, slices
@@ -36,7 +37,7 @@ SPACE = "▁"  # stands for a space in pieces
 # Pieces hold spaces only at their start, so a word with the spaces before it is encoded apart from the rest.
 FIND_WORDS = re.compile(" +[^ ]*").findall
 STRETCH = 256
-MEMO_SIZE = 300_000
+MEMO_SIZE = 200_000
 SLICE_SIZE = 2_000_000
 ALIGNMENT = "struct<n_a: long, n_b: long, n_groups: long, groups: string, links: binary>"
 
@@ -112,7 +113,7 @@ class Aligner:
     """Encodes texts with a byte-level model (a) and a piece model (b) and aligns their tokens."""
 
     def __init__(self, definition: str, model: bytes):
-        self.a, self.b = merge_rounds.Tokenizer(definition, special=False), Pieces(model)
+        self.a, self.b = merge_rounds.Tokenizer(definition, special=False, memo_size=MEMO_SIZE), Pieces(model)
         tokens_a, tokens_b = self.a.tokens.to_pylist(), self.b.tokens
         self.lengths_a, self.lengths_b = (np.array([len(token) for token in tokens]) for tokens in (tokens_a, tokens_b))
         self.pairs = np.array(sorted(linkable(tokens_a, tokens_b)), dtype=np.int64)
@@ -179,19 +180,24 @@ def read_models(byte_path: str | None = None, piece_path: str | None = None) ->
         return merge_rounds.read_definition(byte_path), file.read()
 
 
-def align(spark: SparkSession, text: Column, models: tuple[str, bytes]) -> Column:
-    """The alignment of a text column as a struct.
+def align(documents: DataFrame, models: tuple[str, bytes], text: str = "text") -> DataFrame:
+    """Align the texts of all documents: ``document``, a struct of the other columns, and ``alignment``.
 
-    ``groups`` reads ``a1,a2|b1;a3|b2,b3``: the ids of both tokenizers in each group.  ``links`` holds, for every group, the
-    number of the pair of tokens that end it, as packed 32-bit integers; see ``Aligner.pairs``.
+    ``alignment.groups`` reads ``a1,a2|b1;a3|b2,b3``: the ids of both tokenizers in each group.  ``alignment.links`` holds, for
+    every group, the number of the pair of tokens that end it, as packed 32-bit integers; see ``Aligner.pairs``.
     """
-    shared = spark.sparkContext.broadcast(models)
+    shared = documents.sparkSession.sparkContext.broadcast(models)
+    rows = documents.select(F.struct(*[column for column in documents.columns if column != text]).alias("document"), text)
 
-    def align_batch(texts: pa.Array) -> pa.Array:
+    def align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(*shared.value)
-        return pa.concat_arrays([own.align(run) for run in slices((text.as_py() or "" for text in texts), SLICE_SIZE)])
+        for batch in batches:
+            start = 0
+            for run in slices((text.as_py() or "" for text in batch.column(1)), SLICE_SIZE):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(run)), own.align(run)], ["document", "alignment"])
+                start += len(run)
 
-    return F.arrow_udf(align_batch, ALIGNMENT)(text)
+    return rows.mapInArrow(align_batches, T.StructType([rows.schema["document"], T.StructField("alignment", T.DataType.fromDDL(ALIGNMENT))]))
 
 
 def count_links(links: DataFrame) -> DataFrame:
@@ -231,10 +237,10 @@ def score_links(spark: SparkSession, links: Column, counts: DataFrame, models: t
 def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Align every document; return its counts of tokens, groups and links, how usual its links are, and a digest of the groups."""
     models = read_models()
-    documents = read_table(spark, folder, "documents").select("doc_id", align(spark, F.col("text"), models).alias("alignment"))
+    aligned = align(read_table(spark, folder, "documents").select("doc_id", "text"), models)
     digest = F.when(F.col("alignment.n_groups") > 0, F.sha2("alignment.groups", 256)).otherwise("")
-    documents = stage_table(documents.select("doc_id", "alignment.n_a", "alignment.n_b", "alignment.n_groups", "alignment.links",
-                                             digest.alias("groups_sha256")), new_run_dir(spark, "token-links"))
+    columns = ["document.doc_id", *(f"alignment.{name}" for name in ("n_a", "n_b", "n_groups", "links"))]
+    documents = stage_table(aligned.select(*columns, digest.alias("groups_sha256")), new_run_dir(spark, "token-links"))
     score = score_links(spark, F.col("links"), count_links(documents), models)
     return documents.withColumn("score", score).select(
         "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "score.n_best", "score.count_sum", "groups_sha256")
