@@ -16,7 +16,6 @@ Null texts have no words, a null language counts as ``und``.  Repeated rows coun
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 from functools import reduce
 
@@ -25,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fledge.llm.words import slices
@@ -68,7 +67,7 @@ def relation_row(lang: str, block: int, phrases: pa.Array, occurrences: np.ndarr
         ["lang", "block", "phrases", "counts", "occurrences"])
 
 
-def word_relation(documents: DataFrame) -> DataFrame:
+def word_relation(documents: DataFrame, block_size: int) -> DataFrame:
     """The occurrences of single words, in blocks of one language."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -76,10 +75,10 @@ def word_relation(documents: DataFrame) -> DataFrame:
             langs = np.array(batch.column(0).to_pylist(), dtype=object)
             for lang in sorted(set(langs)):
                 texts = batch.column(1).filter(pa.array(langs == lang))
-                for run in slices((text.as_py() or "" for text in texts), BLOCK_SIZE):
+                for run in slices((text.as_py() or "" for text in texts), block_size):
                     numbers = Numbers({b".": 0})
-                    words = ".".join(run).encode("utf-8", "replace").translate(LETTERS).replace(b".", b" . ")
-                    occurrences = np.fromiter(map(numbers.__getitem__, filter(None, words.replace(b"\t", b" ").split(b" "))), np.int32) - 1
+                    words = ".".join(run).encode("utf-8", "replace").translate(LETTERS).replace(b".", b" . ").split()
+                    occurrences = np.fromiter(map(numbers.__getitem__, words), np.int32) - 1
                     yield relation_row(lang, number, pa.array(list(numbers)[1:], pa.binary()), occurrences)
                     number += 1
 
@@ -97,8 +96,6 @@ def frequent_phrases(relation: DataFrame, least: int) -> DataFrame:
 
 def extend(relation: DataFrame, frequent: DataFrame) -> DataFrame:
     """The relation of phrases one word longer, both parts of which are frequent."""
-    kept = frequent.groupBy("block").agg(F.collect_list("number").alias("kept"))
-
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -107,14 +104,73 @@ def extend(relation: DataFrame, frequent: DataFrame) -> DataFrame:
                 stays = np.zeros(len(phrases) + 1, dtype=bool)  # the last entry is that of NO_PHRASE
                 stays[kept.values.to_numpy()] = True
                 places = np.flatnonzero(stays[occurrences])
-                # Both sides are in order of places, so that partners lie side by side.
+                # Both sides of the join are in order of places, so partners lie side by side.
                 left = np.flatnonzero(np.diff(places) == 1)
                 pairs = occurrences[places[left]].astype(np.int64) * len(phrases) + occurrences[places[left + 1]]
                 different, numbers = np.unique(pairs, return_inverse=True)
                 longer = np.full(len(occurrences), NO_PHRASE, dtype=np.int32)
                 longer[places[left]] = numbers
-                first, second = phrases.take(pa.array(different // len(phrases))), phrases.take(pa.array(different % len(phrases)))
-                last_word = pc.list_element(pc.split_pattern(second, b" ", max_splits=1, reverse=True), -1) if False else second
-                yield relation_row(lang.as_py(), block.as_py(), pc.binary_join_element_wise(first, last_word, b" "), longer)
+                last_words = pa.array([phrase.rsplit(b" ", 1)[-1] for phrase in phrases.to_pylist()], pa.binary())
+                grown = pc.binary_join_element_wise(phrases.take(pa.array(different // len(phrases))),
+                                                    last_words.take(pa.array(different % len(phrases))), b" ")
+                yield relation_row(lang.as_py(), block.as_py(), grown, longer)
 
-    return (relation.join(kept, "block").select("lang", "block", "phrases", "occurrences", "kept").mapInArrow(join, RELATION))
+    kept = frequent.groupBy("block").agg(F.collect_list("number").alias("kept"))
+    return relation.join(kept, "block").select("lang", "block", "phrases", "occurrences", "kept").mapInArrow(join, RELATION)
+
+
+def part(words: Column, start: Column | int, length: Column) -> Column:
+    return F.array_join(F.slice(words, start, length), " ")
+
+
+def score_phrases(counts: DataFrame) -> DataFrame:
+    """Score phrases of two words or more, given lang, phrase and n of all frequent ones, single words included.
+
+    A phrase is cut in two where its score, 1,000,000 n * n / (l * r), is lowest; l and r count its parts.  Phrases inside a
+    longer one that occurs at least half as often are left out.
+    """
+    words = F.split("phrase", " ")
+    phrases = counts.select("lang", "phrase", F.col("n").alias("a"), words.alias("words"), F.size(words).alias("size")).where("size > 1")
+    cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
+    cuts = cuts.select("lang", "phrase", "a", "k", part(F.col("words"), 1, F.col("k")).alias("left"),
+                       part(F.col("words"), F.col("k") + 1, F.col("size") - F.col("k")).alias("right"))
+    for side, count in (("left", "l"), ("right", "r")):
+        cuts = cuts.join(counts.select("lang", F.col("phrase").alias(side), F.col("n").alias(count)), ["lang", side])
+    score = F.expr("(1000000BD * a * a) div (cast(l as decimal(19, 0)) * r)")
+    scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
+    inner = F.expr(f"""flatten(transform(sequence(2, size - 1), length ->
+        transform(sequence(1, size - length + 1), start -> array_join(slice(words, start, length), ' '))))""")
+    inside = phrases.where("size > 2").select("lang", F.explode(inner).alias("phrase"), F.col("a").alias("longer"))
+    inside = inside.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
+    return (scored.join(inside, ["lang", "phrase"], "left").where("longer is null or 100 * longer < 50 * a")
+            .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
+
+
+def top_phrases(scored: DataFrame, top: int) -> DataFrame:
+    """The first phrases of each language, ranked; those of one language are first thinned out in many groups."""
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    salted = scored.withColumn("salt", F.pmod(F.hash("phrase"), F.lit(SALTS)))
+    best = salted.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "salt").orderBy(*order))).where(F.col("rank") <= top)
+    return best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
+
+
+def mine_phrases(documents: DataFrame, longest: int = LONGEST, least: int = LEAST, top: int = TOP,
+                 block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The best phrases of 2 to ``longest`` words of each language that occur ``least`` times or more."""
+    def stage(rows: DataFrame, label: str) -> DataFrame:
+        return stage_table(rows, new_run_dir(documents.sparkSession, label))
+
+    relation = stage(word_relation(documents, block_size), "occurrences")
+    totals = relation.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)).alias("n"))
+    frequent = [stage(frequent_phrases(relation, least), "frequent-phrases")]
+    for _ in range(1, longest):
+        relation = stage(extend(relation, frequent[-1]), "occurrences")
+        frequent.append(stage(frequent_phrases(relation, least), "frequent-phrases"))
+    counts = reduce(DataFrame.union, frequent).where("first").select("lang", F.col("phrase").cast("string"), F.col("total").alias("n"))
+    best = top_phrases(score_phrases(stage(counts, "phrase-counts")), top)
+    return best.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", F.col("score").cast("long"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The best phrases of every language of the documents."""
+    return mine_phrases(read_table(spark, folder, "documents"))
