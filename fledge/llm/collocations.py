@@ -8,7 +8,7 @@ Phrases grow by one word at a time, through relations of occurrences that Spark
 4. Occurrences at adjacent places of one piece of text are merge-joined: two phrases of n words that overlap in n - 1 are one
    of n + 1 words.  That is the relation of the next length.
 
-What one task holds is bounded by a block (about two million characters of one language), however frequent a phrase is.
+What one task holds is bounded by a block (about four million characters of one language), however frequent a phrase is.
 
 Texts are lower-cased (A-Z only) and cut into pieces at ``. , ; : ! ?`` and line ends, and pieces into words at blanks and tabs.
 Null texts have no words, a null language counts as ``und``.  Repeated rows count each time.
@@ -35,11 +35,11 @@ LONGEST = 3
 LEAST = 10
 TOP = 2000
 SALTS = 64
-BLOCK_SIZE = 2_000_000
+BLOCK_SIZE = 4_000_000
 # A-Z in lower case, and one mark for all that separates pieces.
 LETTERS = bytes(ord(".") if chr(byte) in ".,;:!?\n\v\f\r" else byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
 NO_PHRASE = -1
-RELATION = "lang string, block long, phrases array<binary>, counts array<long>, occurrences binary"
+RELATION = "lang string, block long, number int, phrase binary, n long, occurrences binary"
 
 
 class Numbers(dict):
@@ -58,13 +58,15 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), "<i4")
 
 
-def relation_row(lang: str, block: int, phrases: pa.Array, occurrences: np.ndarray) -> pa.RecordBatch:
-    """One block: its different phrases, how often each occurs, and the number of the phrase at every place."""
-    counts = np.bincount(occurrences[occurrences != NO_PHRASE], minlength=len(phrases))
+def block_rows(lang: str, block: int, phrases: pa.Array, occurrences: np.ndarray) -> pa.RecordBatch:
+    """One block: a row for each different phrase with its count, and one with the number of the phrase at every place."""
+    size = len(phrases)
+    counts = np.bincount(occurrences[occurrences != NO_PHRASE], minlength=size)
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang]), pa.array([block], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(phrases)], pa.int32()), phrases),
-         pa.ListArray.from_arrays(pa.array([0, len(counts)], pa.int32()), pa.array(counts, pa.int64())), pa.array([pack(occurrences)])],
-        ["lang", "block", "phrases", "counts", "occurrences"])
+        [pa.repeat(lang, size + 1), pa.repeat(block, size + 1), pa.array([*range(size), None], pa.int32()),
+         pa.concat_arrays([phrases, pa.nulls(1, pa.binary())]), pa.array([*counts.tolist(), None], pa.int64()),
+         pa.concat_arrays([pa.nulls(size, pa.binary()), pa.array([pack(occurrences)])])],
+        ["lang", "block", "number", "phrase", "n", "occurrences"])
 
 
 def word_relation(documents: DataFrame, block_size: int) -> DataFrame:
@@ -79,7 +81,7 @@ def word_relation(documents: DataFrame, block_size: int) -> DataFrame:
                     numbers = Numbers({b".": 0})
                     words = ".".join(run).encode("utf-8", "replace").translate(LETTERS).replace(b".", b" . ").split()
                     occurrences = np.fromiter(map(numbers.__getitem__, words), np.int32) - 1
-                    yield relation_row(lang, number, pa.array(list(numbers)[1:], pa.binary()), occurrences)
+                    yield block_rows(lang, number, pa.array(list(numbers)[1:], pa.binary()), occurrences)
                     number += 1
 
     return documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(read, RELATION)
@@ -87,9 +89,8 @@ def word_relation(documents: DataFrame, block_size: int) -> DataFrame:
 
 def frequent_phrases(relation: DataFrame, least: int) -> DataFrame:
     """The phrases that occur ``least`` times or more in their language, once for each block that holds them."""
-    phrase = Window.partitionBy("lang", "phrase")
-    counted = relation.select("lang", "block", F.posexplode(F.arrays_zip("phrases", "counts")).alias("number", "entry"))
-    return (counted.select("lang", "block", "number", F.col("entry.phrases").alias("phrase"), F.col("entry.counts").alias("n"))
+    phrase = Window.partitionBy("phrase", "lang")
+    return (relation.where("occurrences is null").select("lang", "block", "number", "phrase", "n")
             .withColumn("total", F.sum("n").over(phrase)).where(F.col("total") >= least)
             .withColumn("first", F.col("block") == F.min("block").over(phrase)))
 
@@ -99,24 +100,26 @@ def extend(relation: DataFrame, frequent: DataFrame) -> DataFrame:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                lang, block, phrases, occurrences, kept = (column[row] for column in batch.columns)
-                phrases, occurrences = phrases.values, unpack(occurrences.as_py())
-                stays = np.zeros(len(phrases) + 1, dtype=bool)  # the last entry is that of NO_PHRASE
-                stays[kept.values.to_numpy()] = True
-                places = np.flatnonzero(stays[occurrences])
+                block, occurrences, lang, kept = (column[row] for column in batch.columns)
+                numbers, phrases = kept.values.flatten()
+                occurrences = unpack(occurrences.as_py())
+                stays = np.full(max(occurrences.max(), 0) + 2, NO_PHRASE)  # the last entry is that of NO_PHRASE
+                stays[numbers.to_numpy()] = np.arange(len(phrases))
+                occurrences = stays[occurrences]
+                places = np.flatnonzero(occurrences != NO_PHRASE)
                 # Both sides of the join are in order of places, so partners lie side by side.
-                left = np.flatnonzero(np.diff(places) == 1)
-                pairs = occurrences[places[left]].astype(np.int64) * len(phrases) + occurrences[places[left + 1]]
-                different, numbers = np.unique(pairs, return_inverse=True)
-                longer = np.full(len(occurrences), NO_PHRASE, dtype=np.int32)
-                longer[places[left]] = numbers
+                left = places[np.flatnonzero(np.diff(places) == 1)]
+                pairs, numbers = np.unique(occurrences[left] * len(phrases) + occurrences[left + 1], return_inverse=True)
+                longer = np.full(len(occurrences), NO_PHRASE)
+                longer[left] = numbers
                 last_words = pa.array([phrase.rsplit(b" ", 1)[-1] for phrase in phrases.to_pylist()], pa.binary())
-                grown = pc.binary_join_element_wise(phrases.take(pa.array(different // len(phrases))),
-                                                    last_words.take(pa.array(different % len(phrases))), b" ")
-                yield relation_row(lang.as_py(), block.as_py(), grown, longer)
+                grown = pc.binary_join_element_wise(phrases.take(pa.array(pairs // len(phrases))),
+                                                    last_words.take(pa.array(pairs % len(phrases))), b" ")
+                yield block_rows(lang.as_py(), block.as_py(), grown, longer)
 
-    kept = frequent.groupBy("block").agg(F.collect_list("number").alias("kept"))
-    return relation.join(kept, "block").select("lang", "block", "phrases", "occurrences", "kept").mapInArrow(join, RELATION)
+    kept = frequent.groupBy("block").agg(F.first("lang").alias("lang"), F.collect_list(F.struct("number", "phrase")).alias("kept"))
+    blocks = relation.where("occurrences is not null").select("block", "occurrences")
+    return blocks.join(kept, "block").mapInArrow(join, RELATION)
 
 
 def part(words: Column, start: Column | int, length: Column) -> Column:
@@ -161,7 +164,7 @@ def mine_phrases(documents: DataFrame, longest: int = LONGEST, least: int = LEAS
         return stage_table(rows, new_run_dir(documents.sparkSession, label))
 
     relation = stage(word_relation(documents, block_size), "occurrences")
-    totals = relation.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)).alias("n"))
+    totals = relation.groupBy("lang").agg(F.sum("n").alias("n")).where("n > 0")
     frequent = [stage(frequent_phrases(relation, least), "frequent-phrases")]
     for _ in range(1, longest):
         relation = stage(extend(relation, frequent[-1]), "occurrences")
