@@ -1,6 +1,6 @@
 """Frequent phrases of each language, scored by how much more often their parts meet than chance would have it.
 
-Phrases grow by one word at a time, through relations of occurrences that Spark stores and joins:
+Phrases grow by one word at a time, through relations of occurrences that Spark joins; that of single words is stored:
 
 1. A relation lists, for blocks of text, which phrase starts at which place, in ascending order of places.
 2. Every block counts its phrases; the counts are summed over all blocks, and only phrases that are frequent overall stay.
@@ -167,7 +167,8 @@ def mine_phrases(documents: DataFrame, longest: int = LONGEST, least: int = LEAS
     totals = relation.groupBy("lang").agg(F.sum("n").alias("n")).where("n > 0")
     frequent = [stage(frequent_phrases(relation, least), "frequent-phrases")]
     for _ in range(1, longest):
-        relation = stage(extend(relation, frequent[-1]), "occurrences")
+        # Not stored: joining again takes less disk than the many phrases that occur once.
+        relation = extend(relation, frequent[-1])
         frequent.append(stage(frequent_phrases(relation, least), "frequent-phrases"))
     counts = reduce(DataFrame.union, frequent).where("first").select("lang", F.col("phrase").cast("string"), F.col("total").alias("n"))
     best = top_phrases(score_phrases(stage(counts, "phrase-counts")), top)
