@@ -1,7 +1,8 @@
 """Run a job by name: ``python -m fledge run <job> <tables folder> [--out DIR] [--show N]``.
 
 ``python -m fledge list`` prints the job names.  Results are written as
-Parquet to ``--out`` when given, otherwise the first rows are shown.
+Parquet to ``--out`` when given, otherwise the first rows are shown.  Tables
+that the job staged for itself are removed at the end.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import argparse
 import inspect
 
 from .plans import jobs
-from .session import build_session
+from .session import build_session, recorded_run
 
 
 def job_names() -> list[str]:
@@ -33,11 +34,13 @@ def main(argv: list[str] | None = None) -> None:
         print("\n".join(job_names()))
         return
     spark = build_session(args.master)
-    result = getattr(jobs, f"{args.job}_job")(spark, args.tables)
-    if args.out:
-        result.write.mode("errorifexists").parquet(args.out)
-    else:
-        result.show(args.show, truncate=False)
+    with recorded_run(spark) as staged:
+        result = getattr(jobs, f"{args.job}_job")(spark, args.tables)
+        if args.out:
+            result.write.mode("errorifexists").parquet(args.out)
+        else:
+            result.show(args.show, truncate=False)
+    staged.remove()
 
 
 if __name__ == "__main__":

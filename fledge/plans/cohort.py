@@ -346,6 +346,67 @@ def category_launch_outcomes(labels: DataFrame, news: DataFrame) -> DataFrame:
             .withColumn("success_share", F.col("n_top_sellers") / F.col("n_items")))
 
 
-def chronological(df: DataFrame, keys: Sequence[str] = (ITEM, "WeekDate")) -> DataFrame:
-    """Order a result for presentation (a global sort: use on final, reduced outputs only)."""
-    return df.orderBy(*keys)
+def code_lifespans(sales: DataFrame) -> DataFrame:
+    """First and last sale date of every item name under each of its codes (a missing code counts as one)."""
+    return (sales.where(F.col(ITEM).isNotNull()).groupBy(ITEM, "ItemNumber")
+            .agg(F.min("Date").alias("first_date"), F.max("Date").alias("last_date"))
+            .where(F.col("first_date").isNotNull()))
+
+
+def renamed_items(per_code: DataFrame) -> DataFrame:
+    """Items whose code was sold under other names before the item's own first sale.
+
+    ``per_code`` holds :func:`code_lifespans`, best staged: the dates are compared per code and name, never line by line.
+    """
+    start = per_code.select(F.min("first_date")).scalar()
+    items = weekly_lines(per_code).where(F.col("ItemNumber").isNotNull())
+    sold = F.struct(ITEM, "first_date", "ItemMinDate", is_new(start).alias("in_new_items"))
+    names = items.groupBy("ItemNumber").agg(F.collect_list(sold).alias("names"))
+    earlier = F.filter("names", lambda other: other["first_date"] < F.col("item.ItemMinDate"))
+    return (names.select("ItemNumber", "names", F.explode("names").alias("item")).withColumn("earlier", earlier)
+            .where(F.size("earlier") > 0)
+            .select(f"item.{ITEM}", "ItemNumber", "item.ItemMinDate",
+                    F.array_sort(F.transform("earlier", lambda other: other[ITEM])).alias("earlier_names"),
+                    F.array_min(F.transform("earlier", lambda other: other["first_date"])).alias("first_sold"),
+                    "item.in_new_items"))
+
+
+def store_weeks(sales: DataFrame) -> DataFrame:
+    """Lines summed per item, store and week."""
+    return (sales.where(F.col(ITEM).isNotNull()).groupBy(ITEM, "OrgUnitNumber", "WeekDate")
+            .agg(F.sum("QuantitySold").alias("QuantitySold"), F.min("Date").alias("first_date"), F.max("Date").alias("last_date"))
+            .where(F.col("WeekDate").isNotNull()))
+
+
+def store_rollout(per_store: DataFrame) -> DataFrame:
+    """Per new item and week from its launch on: the stores that sold it, those that have so far, and units per store.
+
+    ``per_store`` holds :func:`store_weeks`, best staged.  A store counts as new in its first week with the item, so the number
+    of stores so far is a running sum of weekly counts.
+    """
+    start = per_store.select(F.min("first_date")).scalar()
+    first_week = F.min("WeekDate").over(Window.partitionBy(ITEM, "OrgUnitNumber"))
+    weekly = (per_store.withColumn("is_first", (F.col("WeekDate") == first_week).cast("int")).groupBy(ITEM, "WeekDate")
+              .agg(F.count(F.lit(1)).alias("n_stores"), F.sum("is_first").alias("n_first"),
+                   F.coalesce(F.sum("QuantitySold"), F.lit(0)).alias("QuantitySold"),
+                   F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")))
+    so_far = Window.partitionBy(ITEM).orderBy("WeekDate").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (weekly_lines(weekly).withColumn("n_stores_so_far", F.sum("n_first").over(so_far)).where(is_new(start))
+            .select(ITEM, "WeekDate", (F.date_diff("WeekDate", week_start("ItemMinDate")) / 7).cast("int").alias("weeks_since_launch"),
+                    "n_stores", "n_stores_so_far", "QuantitySold", (F.col("QuantitySold") / F.col("n_stores")).alias("units_per_store")))
+
+
+def promotion_vs_markdown(weekly: DataFrame, markdowns: DataFrame, excluded_weeks=DEFAULT_EXCLUDED_WEEKS) -> DataFrame:
+    """Average weekly units of each item with a promotion, a price cut, both or neither, and the lift over neither.
+
+    ``weekly`` holds :func:`weekly_sales_all_items`, ``markdowns`` price lines with parsed times.
+    """
+    cuts = (markdowns.where(F.col("MarkdownPrice") < F.col("RegularPrice")).where(F.col(ITEM).isNotNull() & F.col("WeekDate").isNotNull())
+            .select(ITEM, "WeekDate", F.lit(True).alias("marked_down")).distinct())
+    kinds = (exclude_weeks(weekly, excluded_weeks).join(cuts, [ITEM, "WeekDate"], "left")
+             .groupBy(ITEM, (F.col("OnPromotion") > 0).alias("promoted"), F.coalesce("marked_down", F.lit(False)).alias("marked_down"))
+             .agg(F.count(F.lit(1)).alias("WeeksCount"), F.sum("QuantitySold").alias("total"))
+             .withColumn("AverageSales", average_weekly_sales("total", "WeeksCount")))
+    neither = F.max(F.when(~F.col("promoted") & ~F.col("marked_down"), F.col("AverageSales"))).over(Window.partitionBy(ITEM))
+    return kinds.select(ITEM, "promoted", "marked_down", "WeeksCount", "AverageSales",
+                        F.when(neither > 0, F.col("AverageSales") / neither).alias("lift"))

@@ -374,3 +374,61 @@ SELECT ItemDescription, SalesSuccess, CAST(train_rank % 5 AS INTEGER) AS fold FR
 CLASS_WEIGHTS_SQL = "WITH " + _SPLIT + """
 SELECT ItemDescription, SalesSuccess, CASE WHEN SalesSuccess = 1 THEN 8.3 ELSE 1.0 END AS weight
 FROM split WHERE split = 'train'"""
+
+WEEKLY_WASTE_BY_REASON_SQL = "WITH " + _USABLE_WASTE + """
+SELECT ItemDescription, WeekDate, AdjustmentReason, CAST(coalesce(sum(AdjustmentAmount), 0) AS BIGINT) AS AdjustmentAmount
+FROM nonzero WHERE ItemDescription IS NOT NULL GROUP BY ItemDescription, WeekDate, AdjustmentReason"""
+
+RENAMED_ITEMS_SQL = "WITH " + _COHORT + """
+SELECT s.ItemDescription, s.ItemNumber, l.ItemMinDate, list_sort(list(DISTINCT o.ItemDescription)) AS earlier_names,
+       min(o."Date") AS first_sold,
+       s.ItemDescription IN (SELECT ItemDescription FROM new_items) AS in_new_items
+FROM (SELECT DISTINCT ItemDescription, ItemNumber FROM usable_sales) s
+JOIN lifespan l ON l.ItemDescription = s.ItemDescription
+JOIN usable_sales o ON o.ItemNumber = s.ItemNumber AND o.ItemDescription <> s.ItemDescription AND o."Date" < l.ItemMinDate
+GROUP BY s.ItemDescription, s.ItemNumber, l.ItemMinDate"""
+
+STORE_ROLLOUT_SQL = "WITH " + _COHORT + """,
+lines AS (SELECT s.*, n.ItemMinDate FROM usable_sales s JOIN new_items n USING (ItemDescription)),
+weeks AS (
+  SELECT ItemDescription, ItemMinDate, WeekDate, count(DISTINCT OrgUnitNumber) AS n_stores,
+         CAST(coalesce(sum(QuantitySold), 0) AS BIGINT) AS QuantitySold
+  FROM lines GROUP BY ALL
+)
+SELECT w.ItemDescription, w.WeekDate,
+       CAST(date_diff('day', CAST(date_trunc('week', w.ItemMinDate) AS DATE), w.WeekDate) // 7 AS INTEGER) AS weeks_since_launch,
+       w.n_stores, (SELECT count(DISTINCT l.OrgUnitNumber) FROM lines l
+                    WHERE l.ItemDescription = w.ItemDescription AND l.WeekDate <= w.WeekDate) AS n_stores_so_far,
+       w.QuantitySold, w.QuantitySold / w.n_stores AS units_per_store
+FROM weeks w"""
+
+PROMOTION_VS_MARKDOWN_SQL = "WITH " + _USABLE_SALES + f""",
+cuts AS (
+  SELECT DISTINCT ItemDescription, CAST(date_trunc('week', {_parse('TimeStamp')}) AS DATE) AS WeekDate
+  FROM markdowns WHERE MarkdownPrice < RegularPrice
+),
+weeks AS (
+  SELECT ItemDescription, WeekDate, coalesce(sum(QuantitySold), 0) AS QuantitySold, coalesce(sum(OnPromotion), 0) > 0 AS promoted,
+         (ItemDescription, WeekDate) IN (SELECT (ItemDescription, WeekDate) FROM cuts
+                                         WHERE ItemDescription IS NOT NULL AND WeekDate IS NOT NULL) AS marked_down
+  FROM usable_sales WHERE ItemDescription IS NOT NULL AND WeekDate <> DATE '2020-04-27' GROUP BY ItemDescription, WeekDate
+),
+kinds AS (
+  SELECT ItemDescription, promoted, marked_down, count(*) AS WeeksCount, sum(QuantitySold) / count(*) AS AverageSales
+  FROM weeks GROUP BY ALL
+)
+SELECT k.*, CASE WHEN b.AverageSales > 0 THEN k.AverageSales / b.AverageSales END AS lift
+FROM kinds k LEFT JOIN kinds b ON b.ItemDescription = k.ItemDescription AND NOT b.promoted AND NOT b.marked_down"""
+
+SALES_BY_WEEK_SQL = "WITH " + _USABLE_SALES + """
+SELECT WeekDate, count(*) AS n_lines, min("Date") AS first_date, max("Date") AS last_date FROM usable_sales GROUP BY WeekDate"""
+
+LAUNCH_MONTHS_SQL = "WITH " + _LAUNCH + """,
+launched AS (
+  SELECT CAST(date_trunc('month', l.ItemMinDate) AS DATE) AS launch_month, p.SalesSuccess
+  FROM per_item p JOIN lifespan l USING (ItemDescription)
+),
+months AS (SELECT launch_month, count(*) AS n_test, CAST(sum(SalesSuccess) AS BIGINT) AS n_success FROM launched GROUP BY ALL)
+SELECT m.launch_month, count(*) AS n_train, m.n_test, m.n_success
+FROM months m JOIN launched e ON e.launch_month < m.launch_month
+GROUP BY ALL HAVING min(e.SalesSuccess) = 0 AND max(e.SalesSuccess) = 1"""

@@ -33,6 +33,14 @@ def weekly_waste(waste: DataFrame) -> DataFrame:
             .where(F.col("WeekDate").isNotNull()))
 
 
+def weekly_waste_by_reason(waste: DataFrame) -> DataFrame:
+    """Units wasted per item, week and adjustment reason; lines without a reason form a group of their own."""
+    return (nonzero_adjustments(waste).where(F.col(ITEM).isNotNull())
+            .groupBy(ITEM, "WeekDate", "AdjustmentReason")
+            .agg(F.coalesce(F.sum("AdjustmentAmount"), F.lit(0)).cast("bigint").alias("AdjustmentAmount"))
+            .where(F.col("WeekDate").isNotNull()))
+
+
 def cumulative_waste(weekly: DataFrame) -> DataFrame:
     """Running waste per item over all of its waste weeks."""
     frame = Window.partitionBy(ITEM).orderBy("WeekDate").rowsBetween(Window.unboundedPreceding, Window.currentRow)

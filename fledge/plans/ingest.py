@@ -42,6 +42,11 @@ def waste_with_time(raw_waste: DataFrame) -> DataFrame:
     return with_event_time(raw_waste, "TimeStamp").select(*WASTE_COLUMNS)
 
 
+def markdowns_with_time(raw_markdowns: DataFrame) -> DataFrame:
+    """Price markdown lines with parsed times, unusable ones included (``Date`` NULL)."""
+    return with_event_time(raw_markdowns, "TimeStamp").drop("TimeText")
+
+
 def usable_sales(raw_sales: DataFrame) -> DataFrame:
     """Typed sales lines whose time yields a date; raw export-only columns dropped."""
     return with_event_time(raw_sales, "Timestamp").where(F.col("Date").isNotNull()).select(*SALES_COLUMNS)
@@ -157,3 +162,24 @@ def item_code_conflicts(raw_sales: DataFrame) -> DataFrame:
                  F.sort_array(F.collect_list("ItemNumber")).alias("codes"),
                  F.sum("n").alias("n_lines"))
             .where(F.col("n_codes") >= 2))
+
+
+def store_by_date(sales: DataFrame, path: str, files: int | None = None) -> DataFrame:
+    """Write usable sales lines in date order, in a folder for each week; return them read back.
+
+    No two files overlap in dates by more than one shared date.  A reader of one week opens that week's files only.  Lines of
+    one date may be split, so a busy day does not make a long task.  ``files`` tasks write, by default as many as the session
+    has shuffle partitions.
+    """
+    files = files or int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = sales.repartitionByRange(files, "Date", "ID").sortWithinPartitions("WeekDate", "Date")
+    return stage_table(ordered, path, ["WeekDate"])
+
+
+def stored_weeks(stored: DataFrame) -> DataFrame:
+    """Per week of a stored sales table: its lines, first and last date, and the number of files that hold them."""
+    per_file = (stored.groupBy("WeekDate", F.col("_metadata.file_path").alias("file"))
+                .agg(F.count(F.lit(1)).alias("n"), F.min("Date").alias("first_date"), F.max("Date").alias("last_date")))
+    return per_file.groupBy("WeekDate").agg(
+        F.sum("n").alias("n_lines"), F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+        F.count(F.lit(1)).alias("n_files"))

@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import new_run_dir
+from ..session import kept_for_session, new_run_dir
 from ..sources import schemas
-from ..sources.tables import csv_scan, csv_sink, files_of, read_table, stage_table
+from ..sources.tables import csv_scan, csv_sink, files_of, read_export, read_table, stage_table
 from ..streaming import requests as request_streams
 from . import cohort, features, ingest, model, profile, scoring, validation
 
@@ -191,6 +191,27 @@ def multi_hierarchy_items_job(spark: SparkSession, root: str) -> DataFrame:
     return cohort.multi_hierarchy_items(success_labels_job(spark, root))
 
 
+def renamed_items_job(spark: SparkSession, root: str) -> DataFrame:
+    """Apparent launches whose code was sold before under another name."""
+    return cohort.renamed_items(cohort.staged(cohort.code_lifespans(sales_lines(spark, root)), "code-lifespans"))
+
+
+def store_rollout_job(spark: SparkSession, root: str) -> DataFrame:
+    """How fast each new item reaches the stores, and its weekly units per store."""
+    return cohort.store_rollout(cohort.staged(cohort.store_weeks(sales_lines(spark, root)), "store-weeks"))
+
+
+def promotion_vs_markdown_job(spark: SparkSession, root: str) -> DataFrame:
+    """Average weekly units of each item with a promotion, a price cut, both or neither."""
+    markdowns = ingest.markdowns_with_time(read_table(spark, root, "markdowns", schemas.MARKDOWNS_RAW))
+    return cohort.promotion_vs_markdown(weekly_sales_all_items_job(spark, root), markdowns)
+
+
+def chronological_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the usable sales lines in date order; report the lines, dates and files of each week."""
+    return ingest.stored_weeks(ingest.store_by_date(sales(spark, root), new_run_dir(spark, "sales-by-date")))
+
+
 # Feature table -----------------------------------------------------------
 
 @dataclass
@@ -209,14 +230,15 @@ class FeatureParts:
     wide: DataFrame
 
 
-def feature_parts(sales_lines: DataFrame, waste_lines: DataFrame, percentile: float = 90, weeks: int = 4,
-                  excluded_weeks=cohort.DEFAULT_EXCLUDED_WEEKS, stage_dir: str | None = None) -> FeatureParts:
+def feature_parts(sales_lines: DataFrame | None, waste_lines: DataFrame, percentile: float = 90, weeks: int = 4,
+                  excluded_weeks=cohort.DEFAULT_EXCLUDED_WEEKS, stage_dir: str | None = None,
+                  per_week: DataFrame | None = None) -> FeatureParts:
     """Compose the whole feature plan from typed sales and waste lines.
 
     With ``stage_dir`` the per-week line aggregate, which several branches
     read, is written there once and read back, so the line scan runs once.
+    It may also be given as ``per_week``, without the lines.
     """
-    per_week = None
     if stage_dir:
         per_week = stage_table(cohort.lines_per_week(sales_lines), os.path.join(stage_dir, "lines_per_week"))
     weekly = cohort.weekly_sales(sales_lines, excluded_weeks, per_week)
@@ -259,6 +281,11 @@ def weekly_waste_job(spark: SparkSession, root: str) -> DataFrame:
     return features.weekly_waste(waste_lines(spark, root))
 
 
+def weekly_waste_by_reason_job(spark: SparkSession, root: str) -> DataFrame:
+    """Units wasted per item, week and adjustment reason."""
+    return features.weekly_waste_by_reason(waste_lines(spark, root))
+
+
 def cumulative_waste_job(spark: SparkSession, root: str) -> DataFrame:
     """Running waste per item over all of its waste weeks."""
     return features.cumulative_waste(weekly_waste_job(spark, root))
@@ -421,6 +448,11 @@ def bounds_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     return profile.bounds_coverage(_launch_features(spark, root), bounds)
 
 
+def score_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean of each accepted request input against the bounds learnt from the feature table."""
+    return profile.score_drift(request_inputs_wide_job(spark, root), learn_bounds_job(spark, root))
+
+
 def category_item_count_approx_job(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct items sold per category over the whole history."""
     return cohort.category_item_count_approx(sales_lines(spark, root))
@@ -441,18 +473,20 @@ def staged_features(spark: SparkSession, root: str) -> DataFrame:
     """The one-row-per-item feature table, staged once per session and state of its source tables."""
     key = ("features", spark.sparkContext.applicationId, _sources(spark, root))
     if key not in _RUNS:
-        _RUNS[key] = (launch_features_per_item_job(spark, root),)
+        with kept_for_session():
+            _RUNS[key] = (launch_features_per_item_job(spark, root),)
     return _RUNS[key][0]
 
 
 def training_run(spark: SparkSession, root: str, test_size: float = 0.25, seed: int = 0,
-                 n_iter: int = model.SEARCH_DRAWS) -> model.TrainingRun:
+                 n_iter: int = model.SEARCH_DRAWS, space: list[tuple[int, str, int]] | None = None) -> model.TrainingRun:
     """The training run for ``root``, trained once per session and state of its source tables."""
-    key = ("training", spark.sparkContext.applicationId, _sources(spark, root), test_size, seed, n_iter)
+    key = ("training", spark.sparkContext.applicationId, _sources(spark, root), test_size, seed, n_iter,
+           None if space is None else tuple(space))
     if key not in _RUNS:
-        run = model.train_and_evaluate(spark, staged_features(spark, root), new_run_dir(spark, "training"),
-                                       test_size, seed, n_iter)
-        _RUNS[key] = (run,)
+        with kept_for_session():
+            _RUNS[key] = (model.train_and_evaluate(spark, staged_features(spark, root), new_run_dir(spark, "training"),
+                                                   test_size, seed, n_iter, space),)
     return _RUNS[key][0]
 
 
@@ -526,13 +560,41 @@ def evaluate_splits_job(spark: SparkSession, root: str) -> DataFrame:
     return model.evaluate_splits(training_run(spark, root), staged_features(spark, root))
 
 
-def train_and_evaluate_job(spark: SparkSession, root: str) -> DataFrame:
-    """The test scores written by the training run, with the test row count."""
-    run = training_run(spark, root)
+def train_and_evaluate_job(spark: SparkSession, root: str, space: list[tuple[int, str, int]] | None = None) -> DataFrame:
+    """The test scores written by the training run, with the test row count.
+
+    ``space`` lists the settings to choose from: trees, features per split and depth (by default the whole grid).
+    """
+    run = training_run(spark, root, space=space)
     scores = spark.read.schema("accuracy double, roc_auc double").json(run.scores_path)
     return scores.select("accuracy", "roc_auc", F.lit(run.n_test).cast("bigint").alias("n_test"))
 
 
+def launch_month_backtest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per launch month: how well a model trained on earlier launches picks its top sellers."""
+    per_week = staged_lines_per_week(spark, root)
+    parts = feature_parts(None, waste_lines(spark, root), per_week=per_week)
+    launched = cohort.lifespan_from_weeks(per_week).select(cohort.ITEM, F.trunc("ItemMinDate", "month").alias("launch_month"))
+    table = build_launch_features_per_item(parts).join(launched, cohort.ITEM)
+    return model.backtest(stage_table(table, new_run_dir(spark, "features-by-month")), "launch_month", new_run_dir(spark, "backtest"))
+
+
+def retrain_from_exports(spark: SparkSession, sales_path: str, waste_path: str, model_path: str,
+                         space: list[tuple[int, str, int]] | None = None) -> DataFrame:
+    """Train a model on raw comma-separated exports; publish it at ``model_path`` if it beats the model there.
+
+    Both models are scored on the same test items.  Scoring jobs that are given ``model_path`` use whichever is published.
+    Export fields may hold line breaks, so each file is read by one task: large exports should come as folders of files.
+    """
+    run = new_run_dir(spark, "retraining")
+    sales = ingest.sales_with_time(read_export(spark, sales_path, schemas.SALES_RAW))
+    waste = ingest.waste_with_time(read_export(spark, waste_path, schemas.WASTE_RAW))
+    parts = feature_parts(sales, waste, stage_dir=os.path.join(run, "stage"))
+    table = stage_table(build_launch_features_per_item(parts), os.path.join(run, "features"))
+    trained = model.train_and_evaluate(spark, table, os.path.join(run, "training"), space=space)
+    return model.compare_and_publish(trained, model_path)
+
+
 # Scoring -----------------------------------------------------------------
 
 def score_batch_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:

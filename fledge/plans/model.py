@@ -10,10 +10,13 @@ load by path.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 
@@ -28,7 +31,8 @@ from pyspark.sql import functions as F
 from ..operators.metrics import classification_metrics
 from ..operators.sampling import stratified_folds, stratified_split
 from ..sources.schemas import model_inputs
-from ..sources.tables import csv_scan, csv_sink, metrics_sink
+from ..sources.models import load_model, publish_model
+from ..sources.tables import csv_sink, metrics_sink, stage_table
 
 ITEM = "ItemDescription"
 LABEL = "SalesSuccess"
@@ -42,9 +46,9 @@ SEARCH_DRAWS = 10
 FOLDS = 5
 
 
-def model_frame(features: DataFrame, weeks: int = 4) -> DataFrame:
-    """The item key, the model inputs as doubles (quantities then waste) and ``label``."""
-    return features.select(ITEM, *[F.col(c).cast("double").alias(c) for c in model_inputs(weeks)],
+def model_frame(features: DataFrame, weeks: int = 4, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The item key, ``extra`` columns, the model inputs as doubles (quantities then waste) and ``label``."""
+    return features.select(ITEM, *extra, *[F.col(c).cast("double").alias(c) for c in model_inputs(weeks)],
                            F.col(LABEL).cast("int").alias("label"))
 
 
@@ -97,9 +101,9 @@ def draw_points(n_iter: int = SEARCH_DRAWS, seed: int = 0,
 ROWS_PER_TRAINING_PARTITION = 100_000
 
 
-def training_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> int:
-    """Partitions for fitting: one per ``rows_per_partition`` rows, so that a seed gives the same model on any cluster."""
-    return max(1, -(-df.count() // rows_per_partition))
+def partitions_for(n_rows: int) -> int:
+    """Partitions for fitting: one for so many rows, so that a seed gives the same model on any cluster."""
+    return max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION))
 
 
 def stable_partitions(df: DataFrame, partitions: int) -> DataFrame:
@@ -116,7 +120,7 @@ def prediction_columns(scored: DataFrame) -> DataFrame:
 def train_forest(train: DataFrame, num_trees: int = 10, max_depth: int = 2, max_features: str = "sqrt",
                  seed: int = 0, partitions: int | None = None) -> tuple[PipelineModel, DataFrame]:
     """Fit one forest on weighted training rows; return it and its training predictions."""
-    partitions = partitions or training_partitions(train)
+    partitions = partitions or partitions_for(train.count())
     rows = stable_partitions(class_weights(train, "label"), partitions)
     model = forest(num_trees, max_depth, max_features, seed).fit(rows)
     scored = prediction_columns(model.transform(rows))
@@ -140,18 +144,17 @@ def random_search(train_folds: DataFrame, n_iter: int = SEARCH_DRAWS, seed: int
     weights only steer fitting.  Ties go to the earlier drawn point.
     """
     spark = train_folds.sparkSession
-    partitions = partitions or training_partitions(train_folds)
+    partitions = partitions or partitions_for(train_folds.count())
     parallelism = parallelism or 2 * max(1, spark.sparkContext.defaultParallelism)
     rows = stable_partitions(class_weights(train_folds, "label"), partitions).persist()
     points = draw_points(n_iter, seed, space)
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
     folds = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
-    splits = {k: (rows.where(F.col("fold") != k).persist(), rows.where(F.col("fold") == k).persist()) for k in folds}
 
     def fit_and_score(point: tuple[int, str, int], k: int) -> float:
         trees, features, depth = point
-        fitted = forest(trees, depth, features, seed).fit(splits[k][0])
-        return evaluator.evaluate(fitted.transform(splits[k][1]))
+        fitted = forest(trees, depth, features, seed).fit(rows.where(F.col("fold") != k))
+        return evaluator.evaluate(fitted.transform(rows.where(F.col("fold") == k)))
 
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -163,9 +166,6 @@ def random_search(train_folds: DataFrame, n_iter: int = SEARCH_DRAWS, seed: int
         trees, features, depth = points[best]
         best_model = forest(trees, depth, features, seed).fit(rows)
     finally:
-        for train_part, valid_part in splits.values():
-            train_part.unpersist()
-            valid_part.unpersist()
         rows.unpersist()
     table = spark.createDataFrame(
         [(t, f, d, float(m), i == best) for i, ((t, f, d), m) in enumerate(zip(points, metrics))],
@@ -198,41 +198,26 @@ def split_features(features: DataFrame, test_size: float = 0.25, seed: int = 0)
 
 
 def train_and_evaluate(spark: SparkSession, features: DataFrame, out_dir: str, test_size: float = 0.25,
-                       seed: int = 0, n_iter: int = SEARCH_DRAWS) -> TrainingRun:
-    """Split, write train/test CSV, search, refit, save the model and write test scores."""
-    split = split_features(features, test_size, seed)
+                       seed: int = 0, n_iter: int = SEARCH_DRAWS, space: list[tuple[int, str, int]] | None = None) -> TrainingRun:
+    """Split, search ``space`` (by default the whole grid), refit, save the model and write test scores.
+
+    The split is stored once and everything is read from there; train and test are also written as CSV for other tools.
+    """
+    split = stage_table(split_features(features, test_size, seed), os.path.join(out_dir, "split"))
     train_path, test_path = os.path.join(out_dir, "train"), os.path.join(out_dir, "test")
-    feature_cols = features.columns
-    csv_sink(split.where(F.col("split") == "train").select(*feature_cols), train_path)
-    csv_sink(split.where(F.col("split") == "test").select(*feature_cols), test_path)
-    schema = features.schema
-    split_table = os.path.join(out_dir, "split")
-    split.select(ITEM, LABEL, "split", "train_rank").write.parquet(split_table)
-    split_rows = spark.read.parquet(split_table)
-
-    train = model_frame(csv_scan(spark, train_path, schema))
-    folds = stratified_folds(split_rows, FOLDS).select(ITEM, "fold")
-    train_folds = train.join(folds, ITEM).persist()
-    try:
-        search = random_search(train_folds, n_iter, seed)
-    finally:
-        train_folds.unpersist()
+    csv_sink(split.where(F.col("split") == "train").select(*features.columns), train_path)
+    csv_sink(split.where(F.col("split") == "test").select(*features.columns), test_path)
+
+    search = random_search(model_frame(stratified_folds(split, FOLDS), extra=("fold",)), n_iter, seed, space=space)
     model_path = os.path.join(out_dir, "model")
     search.model.save(model_path)
-    search_path = os.path.join(out_dir, "search")
-    search.table.write.parquet(search_path)
-
     loaded = PipelineModel.load(model_path)
-    test = model_frame(csv_scan(spark, test_path, schema))
-    scored = prediction_columns(loaded.transform(test))
-    metrics_path = os.path.join(out_dir, "test_metrics")
-    classification_metrics(scored, "label", "prediction").write.parquet(metrics_path)
-    metrics = spark.read.parquet(metrics_path)
+    scored = prediction_columns(loaded.transform(model_frame(split.where(F.col("split") == "test"))))
+    metrics = stage_table(classification_metrics(scored, "label", "prediction"), os.path.join(out_dir, "test_metrics"))
     scores_path = os.path.join(out_dir, "scores")
     metrics_sink(metrics.select("accuracy", "roc_auc"), scores_path)
-    metrics = metrics.first()
-    return TrainingRun(out_dir, model_path, train_path, test_path, scores_path, spark.read.parquet(search_path),
-                       split_rows, loaded, search.model, int(metrics["n_rows"]))
+    return TrainingRun(out_dir, model_path, train_path, test_path, scores_path, stage_table(search.table, os.path.join(out_dir, "search")),
+                       split, loaded, search.model, int(metrics.first()["n_rows"]))
 
 
 def evaluate_splits(run: TrainingRun, features: DataFrame) -> DataFrame:
@@ -240,3 +225,56 @@ def evaluate_splits(run: TrainingRun, features: DataFrame) -> DataFrame:
     scored = prediction_columns(run.load_model().transform(
         model_frame(features).join(run.split.select(ITEM, "split"), ITEM)))
     return classification_metrics(scored, "label", "prediction", ["split"])
+
+
+def compare_and_publish(run: TrainingRun, saved_path: str) -> DataFrame:
+    """Score the model saved at ``saved_path`` and the new one on the new test items; publish the new one there if it is better.
+
+    The saved model is used as it is, and it stays unless the new one's accuracy is strictly higher.
+    """
+    spark = run.split.sparkSession
+    test = model_frame(run.split.where(F.col("split") == "test"))
+    saved, new = (prediction_columns(fitted.transform(test)).select(F.lit(name).alias("model"), "label", "prediction")
+                  for name, fitted in (("saved", load_model(spark, saved_path)), ("new", run.model)))
+    rows = {row["model"]: row for row in classification_metrics(saved.union(new), "label", "prediction", ["model"]).collect()}
+    better = "new" if rows["new"]["accuracy"] > rows["saved"]["accuracy"] else "saved"
+    if better == "new":
+        publish_model(spark, run.model, saved_path)
+    return spark.createDataFrame([(name, row["n_rows"], row["accuracy"], row["roc_auc"], name == better) for name, row in rows.items()],
+                                 "model string, n_test bigint, accuracy double, roc_auc double, published boolean")
+
+
+def backtest(features: DataFrame, period: str, stage_dir: str, seed: int = 0) -> DataFrame:
+    """Per value of ``period`` (a column of launch dates): how well a forest fitted on earlier items alone predicts its items.
+
+    Periods without earlier items of both classes are left out.  The fits of all periods run at the same time.
+    """
+    spark = features.sparkSession
+    rows = model_frame(features, extra=(period,)).persist()
+    try:
+        # One row for each period and class.
+        sizes = rows.groupBy(period, "label").agg(F.count(F.lit(1)).alias("n")).collect()
+        periods = sorted({row[period] for row in sizes})
+        earlier = {one: Counter() for one in periods}
+        for one in periods:
+            for row in sizes:
+                earlier[one][row["label"]] += row["n"] * (row[period] < one)
+        tested = [one for one in periods if min(earlier[one][0], earlier[one][1]) > 0]
+
+        def predict(one: dt.date) -> DataFrame:
+            partitions = partitions_for(sum(earlier[one].values()))  # later items must not even change how rows are dealt
+            fitted, _ = train_forest(rows.where(F.col(period) < F.lit(one)), seed=seed, partitions=partitions)
+            scored = prediction_columns(fitted.transform(rows.where(F.col(period) == F.lit(one))))
+            return stage_table(scored.select(period, "label", "prediction"), os.path.join(stage_dir, str(one)))
+
+        with ThreadPoolExecutor(max_workers=max(1, spark.sparkContext.defaultParallelism)) as pool:
+            predicted = list(pool.map(inheritable_thread_target(spark)(predict), tested))
+    finally:
+        rows.unpersist()
+    known = spark.createDataFrame([(one, sum(earlier[one].values())) for one in tested], f"{period} date, n_train bigint")
+    if not predicted:
+        return known.selectExpr(period, "n_train", "0L n_test", "0L n_success", "0D accuracy", "0D roc_auc")
+    scored = reduce(DataFrame.union, predicted)
+    successes = scored.groupBy(period).agg(F.sum("label").cast("bigint").alias("n_success"))
+    return (known.join(classification_metrics(scored, "label", "prediction", [period]), period).join(successes, period)
+            .select(period, "n_train", F.col("n_rows").alias("n_test"), "n_success", "accuracy", "roc_auc"))

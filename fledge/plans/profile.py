@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.quantiles import approx_percentiles, exact_percentiles
 from ..sources.schemas import feature_columns, model_inputs
+from .validation import utc_day
 
 QUARTILES = (0.25, 0.5, 0.75)
 PROFILE_COLUMNS = ["column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"]
@@ -88,3 +89,17 @@ def bounds_coverage(features: DataFrame, bounds: DataFrame) -> DataFrame:
                  F.sum((F.col("value") < F.col("min")).cast("int")).cast("bigint").alias("n_below"),
                  F.sum((F.col("value") > F.col("max")).cast("int")).cast("bigint").alias("n_above"))
             .withColumn("share_within", (F.col("n_rows") - F.col("n_below") - F.col("n_above")) / F.col("n_rows")))
+
+
+def score_drift(inputs: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Per UTC day and model input: the mean over accepted requests, and whether it lies outside the learnt bounds.
+
+    ``inputs`` holds one wide row for each accepted request.  Without learnt bounds there is no verdict.
+    """
+    days = inputs.select(utc_day("received_at").alias("day"), *model_inputs())
+    means = (days.unpivot(["day"], model_inputs(), "column_name", "value").groupBy("day", "column_name")
+             .agg(F.count(F.lit(1)).alias("n_rows"), F.avg("value").alias("mean_value")))
+    # One row for each model input.
+    return (means.join(F.broadcast(bounds.select("column_name", "min", "max")), "column_name", "left")
+            .select("day", "column_name", "n_rows", "mean_value", "min", "max",
+                    ((F.col("mean_value") < F.col("min")) | (F.col("mean_value") > F.col("max"))).alias("drifted")))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.metrics import outcome_label
+from ..sources.models import load_model
 from . import validation
 
 RESULT_SCHEMA = "request_id bigint, received_at timestamp, status string, prediction int, outcome string"
@@ -32,7 +33,7 @@ def score_requests(requests: DataFrame, bounds: validation.Bounds, model: Pipeli
 
 
 def score_batch(requests: DataFrame, bounds: validation.Bounds, model_path: str, results_path: str) -> DataFrame:
-    """Load the model once, score the batch, write scored and rejected rows, return them."""
-    model = PipelineModel.load(model_path)
+    """Load the model published at ``model_path`` once, score the batch, write scored and rejected rows, return them."""
+    model = load_model(requests.sparkSession, model_path)
     score_requests(requests, bounds, model).write.mode("errorifexists").parquet(results_path)
     return requests.sparkSession.read.parquet(results_path)

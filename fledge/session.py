@@ -1,12 +1,15 @@
-"""Session helpers: a configured SparkSession and the shared work folder."""
+"""Session helpers: a configured SparkSession, the shared work folder and the record of what a run staged there."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library expects: UTC wall clock, adaptive execution
 # (runtime broadcast of small sides, skew-join splitting, partition coalescing).
@@ -55,6 +58,58 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+class Run:
+    """The folders that jobs staged tables in while this run was recorded."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders: list[str] = []
+
+    def remove(self, keep: tuple[DataFrame, ...] = ()) -> list[str]:
+        """Delete the folders of this run, except those that a table in ``keep`` reads; return what was deleted."""
+        used = {part for table in keep for file in table.inputFiles() for part in file.split("/")}
+        removed = []
+        for folder in list(self.folders):
+            if os.path.basename(folder) in used:
+                continue
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self.folders.remove(folder)
+            removed.append(folder)
+        return removed
+
+
+_recorded: ContextVar[Run | None] = ContextVar("recorded", default=None)
+
+
+@contextmanager
+def recorded_run(spark: SparkSession) -> Iterator[Run]:
+    """Record the folders that jobs make within the ``with`` block, so that the caller can remove them when done.
+
+    Jobs return lazy tables that read those folders: call ``remove`` once their results are written elsewhere.
+    """
+    run = Run(spark)
+    token = _recorded.set(run)
+    try:
+        yield run
+    finally:
+        _recorded.reset(token)
+
+
+@contextmanager
+def kept_for_session() -> Iterator[None]:
+    """Leave what is staged within the ``with`` block out of any record: later jobs of the session read it again."""
+    token = _recorded.set(None)
+    try:
+        yield
+    finally:
+        _recorded.reset(token)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder path under the shared folder for one job run."""
-    return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    folder = os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    run = _recorded.get()
+    if run is not None:
+        run.folders.append(folder)
+    return folder

@@ -32,6 +32,17 @@ WASTE_RAW = T.StructType([
     T.StructField("AdjustmentAmount", T.LongType()),
 ])
 
+# Price markdown lines as exported; prices in cents.
+MARKDOWNS_RAW = T.StructType([
+    T.StructField("MarkdownID", T.LongType()),
+    T.StructField("TimeStamp", T.StringType()),
+    T.StructField("ItemNumber", T.LongType()),
+    T.StructField("ItemDescription", T.StringType()),
+    T.StructField("OrgUnitNumber", T.LongType()),
+    T.StructField("RegularPrice", T.LongType()),
+    T.StructField("MarkdownPrice", T.LongType()),
+])
+
 # Scoring requests sent to the launch-success model.
 REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
@@ -36,10 +37,11 @@ def files_of(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None,
-               fmt: str | None = None) -> DataFrame:
+               fmt: str | None = None, multi_line: bool = False) -> DataFrame:
     """Read ``name`` under ``root`` with a declared schema when given.
 
-    Without a format, Parquet is read unless only ``<root>/<name>.csv`` exists.
+    Without a format, Parquet is read unless only ``<root>/<name>.csv`` exists.  CSV fields that hold line breaks need
+    ``multi_line``.
     """
     if fmt is None:
         csv_only = not files_of(spark, table_path(root, name)) and files_of(spark, os.path.join(root, f"{name}.csv"))
@@ -50,7 +52,7 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     if fmt == "parquet":
         return reader.parquet(table_path(root, name))
     if fmt == "csv":
-        return csv_scan(spark, os.path.join(root, f"{name}.csv"), schema)
+        return csv_scan(spark, os.path.join(root, f"{name}.csv"), schema, multi_line)
     raise ValueError(f"unknown format {fmt!r}")
 
 
@@ -64,6 +66,13 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read comma-separated text whose fields may hold commas, quotes and line breaks; empty fields, quoted or not, are null."""
+    rows = csv_scan(spark, path, schema, multi_line=True)
+    return rows.select(*[F.nullif(field.name, F.lit("")).alias(field.name) if field.dataType == T.StringType() else field.name
+                         for field in schema.fields])
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write headed comma-separated text, quoting fields that need it."""
     df.write.options(**CSV_OPTIONS).option("quoteAll", "false").mode("errorifexists").csv(path)

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ..plans import validation
 from ..plans.scoring import score_requests
+from ..sources.models import load_model
 from ..sources.tables import files_of, table_path
 
 
@@ -54,7 +54,7 @@ def run_to_sink(stream: DataFrame, sink_path: str, checkpoint_path: str, availab
 def score_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType, bounds: validation.Bounds,
                  model_path: str, sink_path: str, checkpoint_path: str, available_now: bool = True):
     """Score requests arriving in ``folder`` into ``sink_path``."""
-    model = PipelineModel.load(model_path)
+    model = load_model(spark, model_path)
     scored = score_requests(request_stream(spark, folder, schema, file_glob), bounds, model)
     return run_to_sink(scored, sink_path, checkpoint_path, available_now)
 

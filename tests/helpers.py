@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("item_movement", "adjustment_details", "score_requests", "request_bounds")
+TABLES = ("item_movement", "adjustment_details", "markdowns", "score_requests", "request_bounds")
 
 
 def _norm(v):

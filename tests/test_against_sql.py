@@ -56,6 +56,11 @@ CASES = {
     "category_launch_outcomes": (jobs.category_launch_outcomes_job, sql.CATEGORY_LAUNCH_OUTCOMES_SQL),
     "stratified_split": (jobs.stratified_split_job, sql.STRATIFIED_SPLIT_SQL),
     "stratified_folds": (jobs.stratified_folds_job, sql.STRATIFIED_FOLDS_SQL),
+    "weekly_waste_by_reason": (jobs.weekly_waste_by_reason_job, sql.WEEKLY_WASTE_BY_REASON_SQL),
+    "renamed_items": (jobs.renamed_items_job, sql.RENAMED_ITEMS_SQL),
+    "store_rollout": (jobs.store_rollout_job, sql.STORE_ROLLOUT_SQL),
+    "promotion_vs_markdown": (jobs.promotion_vs_markdown_job, sql.PROMOTION_VS_MARKDOWN_SQL),
+    "sales_by_week": (lambda spark, root: jobs.chronological_job(spark, root).drop("n_files"), sql.SALES_BY_WEEK_SQL),
     "class_weights": (jobs.class_weights_job, sql.CLASS_WEIGHTS_SQL),
 }
 
