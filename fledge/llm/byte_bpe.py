@@ -37,7 +37,7 @@ STALE = -1
 BLOCK_BITS = 8
 BLOCK_MASK = 255
 SHORT_PIECE = 64
-MEMO_SIZE = 1_200_000
+MEMO_SIZE = 100_000_000
 SLICE_SIZE = 8_000_000
 
 

@@ -28,7 +28,7 @@ from fledge.sources.tables import read_table
 # The split pattern of byte-level BPE models.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_MERGE = np.iinfo(np.int32).max
-MEMO_SIZE = 400_000
+MEMO_SIZE = 80_000_000
 SLICE_SIZE = 4_000_000
 ROUND_TRIP = "struct<ids: binary, decoded: string>"
 

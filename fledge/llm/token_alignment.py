@@ -37,7 +37,7 @@ SPACE = "▁"  # stands for a space in pieces
 # Pieces hold spaces only at their start, so a word with the spaces before it is encoded apart from the rest.
 FIND_WORDS = re.compile(" +[^ ]*").findall
 STRETCH = 256
-MEMO_SIZE = 200_000
+MEMO_SIZE = 40_000_000
 SLICE_SIZE = 2_000_000
 ALIGNMENT = "struct<n_a: long, n_b: long, n_groups: long, groups: string, links: binary>"
 

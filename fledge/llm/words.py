@@ -3,25 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from sys import getsizeof
 
 import numpy as np
 from xxhash import xxh3_64_digest
 
 
+ENTRY_SIZE = 60  # bytes of a dictionary for each entry, besides key and value
+
+
 class KnownWords(dict):
-    """A bounded memo from words to what ``encode`` makes of them, many words at a time."""
+    """A memo from words to what ``encode`` makes of them, many words at a time, of about ``limit`` bytes."""
 
-    def __init__(self, encode: Callable[[list], Iterable], size: int):
+    def __init__(self, encode: Callable[[list], Iterable], limit: int):
         super().__init__()
-        self.encode, self.size = encode, size
+        self.encode, self.limit, self.size = encode, limit, 0
 
     def learn(self, words: set) -> None:
-        """Make sure that all of ``words`` are known; others are forgotten when there would be too many."""
-        missing = list(words - self.keys())
-        if len(self) + len(missing) > self.size:
+        """Make sure that all of ``words`` are known; a full memo first forgets all others, most of which occur once."""
+        if self.size > self.limit:
+            kept = {word: self[word] for word in words if word in self}
             self.clear()
-            missing = list(words)
-        self.update(zip(missing, self.encode(missing)))
+            self.size = 0
+            self.add(kept)
+        missing = [word for word in words if word not in self]
+        self.add(dict(zip(missing, self.encode(missing))))
+
+    def add(self, known: dict) -> None:
+        self.update(known)
+        self.size += sum(map(getsizeof, known)) + sum(map(getsizeof, known.values())) + ENTRY_SIZE * len(known)
 
 
 def slices(texts: Iterable[str], size: int) -> Iterator[list[str]]:
