@@ -14,6 +14,8 @@ Null texts count as empty; every document ends with the end id.  Documents with
 from __future__ import annotations
 
 import functools
+import itertools
+import json
 import os
 import re
 import struct
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
@@ -35,8 +38,12 @@ from fledge.sources.tables import read_table, stage_table
 END_ID = 2
 FRAME_TOKENS = 1 << 18
 FILE_TOKENS = 1 << 27
-MEMO_SIZE = 600_000
+MEMO_SIZE = 80_000_000
 SLICE_SIZE = 4_000_000
+# How the tokenizer cuts words into pieces, and words whose letters it changes in no way but to lower case.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+FIND_PIECES = regex.compile(PIECES).findall
+PLAIN_WORD = re.compile("[!-~À-ÿ]+").fullmatch
 # Magic numbers of Zstandard's skippable frames and seek table.
 SKIPPABLE = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1
@@ -44,21 +51,52 @@ SEEK_ENTRY = np.dtype([("compressed", "<u4"), ("content", "<u4"), ("checksum", "
 MANIFEST = "part int, file_number int, path string, n_tokens long, n_documents long"
 
 
-@functools.lru_cache(maxsize=2)
-def known_words(tokenizer: str) -> KnownWords:
-    """Packed ids of words; the tokenizer drops white space, so a text's ids are those of its words."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    encoder = Tokenizer.from_str(tokenizer)
-    encoder.encode_special_tokens = True
+class WordEncoder:
+    """Encodes words with a tokenizer that drops white space, so that a text's ids are those of its words.
+
+    Words of plain Latin letters, digits and signs are cut into the tokenizer's own pieces first.  Many different pieces are
+    then encoded as one text, since every piece ends with a token that ends a word.  Others are encoded one by one.
+    """
+
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.encoder = Tokenizer.from_str(tokenizer)
+        self.encoder.encode_special_tokens = True
+        definition = json.loads(tokenizer)
+        ending = definition["model"].get("end_of_word_suffix")
+        self.joins_pieces = bool(ending) and json.dumps(PIECES) in json.dumps(definition["pre_tokenizer"])
+        self.pieces = KnownWords(self.encode_pieces, MEMO_SIZE // 2)
+        self.ends_word = np.zeros(self.encoder.get_vocab_size(), dtype=bool)
+        if self.joins_pieces:
+            self.ends_word[[i for token, i in self.encoder.get_vocab().items() if token.endswith(ending)]] = True
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        plain = [word for word in words if PLAIN_WORD(word)] if self.joins_pieces else []
+        cut = [FIND_PIECES(word.lower()) for word in plain]
+        self.pieces.learn(set(itertools.chain.from_iterable(cut)))
+        ids = self.pieces.__getitem__
+        found = {word: ids(pieces[0]) if len(pieces) == 1 else b"".join(map(ids, pieces)) for word, pieces in zip(plain, cut)}
+        others = [word for word in words if word not in found]
+        for start in range(0, len(others), 10_000):
+            some = others[start:start + 10_000]
+            encoded = self.encoder.encode_batch_fast(some, add_special_tokens=False)
+            found.update((word, np.array(one.ids, dtype="<u4").tobytes()) for word, one in zip(some, encoded))
+        return list(map(found.__getitem__, words))
+
+    def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(pieces), 2_000):
+            ids = np.array(self.encoder.encode(" ".join(pieces[start:start + 2_000]), add_special_tokens=False).ids, dtype="<u4")
+            ends = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
+            packed = ids.tobytes()
+            yield from (packed[i:j] for i, j in zip(ends, ends[1:]))
 
-    def encode(words: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(words), 10_000):
-            for encoding in encoder.encode_batch_fast(words[start:start + 10_000], add_special_tokens=False):
-                yield np.array(encoding.ids, dtype="<u4").tobytes()
 
-    return KnownWords(encode, MEMO_SIZE)
+@functools.lru_cache(maxsize=2)
+def known_words(tokenizer: str) -> KnownWords:
+    """Packed ids of words, encoded when first seen."""
+    return KnownWords(WordEncoder(tokenizer), MEMO_SIZE)
 
 
 def encode_texts(tokenizer: str, texts: list[str]) -> Iterator[bytes]:
