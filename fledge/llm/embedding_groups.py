@@ -63,6 +63,19 @@ def cells_of(units: np.ndarray, centres: np.ndarray, similar: float) -> tuple[np
     return home, gaps <= reach * apart[home] + 1e-9
 
 
+def join_groups(group: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
+    """Join the groups of linked vectors; ``group`` holds the first vector of each one's group."""
+    while True:
+        left, right = group[one], group[other]
+        apart = left != right
+        if not apart.any():
+            return
+        one, other, left, right = one[apart], other[apart], left[apart], right[apart]
+        np.minimum.at(group, np.maximum(left, right), np.minimum(left, right))
+        while (group[group] != group).any():
+            group[:] = group[group]
+
+
 def compare_block(rows: list[dict], similar: float) -> Iterator[tuple[int, int, int]]:
     """For every linked vector of one pair of blocks: its number, the vectors linked with it, and one of its group."""
     cell, first, second = (rows[0][name] for name in ("cell", "first", "second"))
@@ -74,30 +87,24 @@ def compare_block(rows: list[dict], similar: float) -> Iterator[tuple[int, int,
     visits = np.array([row["cells"] + [-1] * (width - len(row["cells"])) for row in rows])
     links = np.zeros(len(rows), dtype=np.int64)
     group = np.arange(len(rows))
-    columns = np.flatnonzero(block == second)
-    for lines in np.array_split(np.flatnonzero(block == first), 1 + np.count_nonzero(block == first) // CHUNK):
-        one, other = np.nonzero(units[lines] @ units[columns].T >= similar)
-        one, other = lines[one], columns[other]
+    lines, columns = np.flatnonzero(block == first), np.flatnonzero(block == second)
+    for some in np.array_split(lines, 1 + len(lines) // CHUNK):
+        one, other = np.nonzero(units[some] @ units[columns].T >= similar)
+        one, other = some[one], columns[other]
         if first == second:
             one, other = one[one < other], other[one < other]
-        # A pair that meets in both of its cells counts in the smaller one.
-        guest_one, guest_other = home[one] != cell, home[other] != cell
-        meets_again = np.where(guest_one, (visits[other] == home[one][:, None]).any(axis=1), (visits[one] == home[other][:, None]).any(axis=1))
-        elsewhere = np.where(guest_one, home[one], home[other])
-        counts = ~(guest_one & guest_other) & (~(guest_one | guest_other) | ~meets_again | (cell < elsewhere))
+        # A vector of the cell and a guest may meet again in the guest's own cell; they count in the smaller of the two.
+        meets_again = (visits[one] == home[other][:, None]).any(axis=1)
+        counts = (home[other] == cell) | ~meets_again | (cell < home[other])
         one, other = one[counts], other[counts]
         np.add.at(links, one, copies[other])
         np.add.at(links, other, copies[one])
-        starts = np.flatnonzero(np.r_[True, one[1:] != one[:-1]]) if len(one) else one
-        for start, end in zip(starts, [*starts[1:], len(one)]):
-            joined = np.unique(group[np.r_[one[start], other[start:end]]])
-            if len(joined) > 1:
-                group[np.isin(group, joined)] = joined[0]
+        join_groups(group, one, other)
     for i in np.flatnonzero(links):
         yield rows[i]["number"], int(links[i]), rows[group[i]]["number"]
 
 
-def link_distinct(distinct: DataFrame, count: int, similar: float) -> DataFrame:
+def link_distinct(distinct: DataFrame, count: int, similar: float, block_size: int = BLOCK) -> DataFrame:
     """From ``count`` distinct vectors of one length (number, embedding, copies, smallest): embedding, n_links and component_id."""
     spark = distinct.sparkSession
     sample = unit_rows([row[0] for row in distinct.orderBy(F.xxhash64("embedding")).select("embedding").limit(SAMPLE).collect()])
@@ -113,10 +120,14 @@ def link_distinct(distinct: DataFrame, count: int, similar: float) -> DataFrame:
     schema = "number long, embedding array<double>, copies long, home int, cells array<int>"
     placed = stage_table(distinct.select("number", "embedding", "copies").mapInArrow(place, schema), new_run_dir(spark, "placed-vectors"))
     placed = placed.withColumn("cell", F.explode("cells"))
-    # One row for each cell, of which there are MAX_CELLS at most.
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = placed.join(F.broadcast(sizes), "cell").withColumn("block", F.pmod(F.xxhash64("number"), "blocks").cast("int"))
-    placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # Guests of a cell need not meet each other there, so every task takes one block of the cell's own vectors and any other one.
+    own = F.col("home") == F.col("cell")
+    blocks = {name: F.ceil(F.count_if(which) / block_size).cast("int").alias(name) for name, which in (("own_blocks", own), ("guest_blocks", ~own))}
+    sizes = placed.groupBy("cell").agg(*blocks.values()).where("own_blocks > 0")  # one row for each cell, of which there are MAX_CELLS at most
+    number = F.xxhash64("number")
+    placed = placed.join(F.broadcast(sizes), "cell").withColumn("block", F.when(own, F.pmod(number, F.col("own_blocks"))).otherwise(
+        F.col("own_blocks") + F.pmod(number, F.greatest("guest_blocks", F.lit(1)))).cast("int"))
+    placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("own_blocks") - 1 + F.when(own, F.col("guest_blocks")).otherwise(0))))
     placed = placed.withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +156,7 @@ def link_distinct(distinct: DataFrame, count: int, similar: float) -> DataFrame:
         "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
 
 
-def link_embeddings(embeddings: DataFrame, similar: float = SIMILAR) -> DataFrame:
+def link_embeddings(embeddings: DataFrame, similar: float = SIMILAR, block_size: int = BLOCK) -> DataFrame:
     """For every row of embeddings (vec_id, embedding): vec_id, n_links, component_id and kept.
 
     Repeated rows count as vectors of their own.  Of each group, the vectors with the smallest vec_id are kept.
@@ -160,7 +171,7 @@ def link_embeddings(embeddings: DataFrame, similar: float = SIMILAR) -> DataFram
     lengths = distinct.groupBy(length.alias("length")).agg(F.count("*").alias("n")).orderBy("length").collect()
     if not lengths:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    known = functools.reduce(DataFrame.unionByName, [link_distinct(distinct.where(length == row["length"]), row["n"], similar) for row in lengths])
+    known = functools.reduce(DataFrame.unionByName, [link_distinct(distinct.where(length == row["length"]), row["n"], similar, block_size) for row in lengths])
     return rows.join(known, "embedding", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
         F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)).alias("kept"))
