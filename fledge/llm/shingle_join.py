@@ -2,8 +2,8 @@
 
 All shingles have one global order, rare ones first.  Two sets that are similar enough must share a shingle among the
 first quarter of either, so only those are compared, and a size and a parity bitmap of each set rule out most pairs that
-share one by chance.  For the pairs that are left the global order is cut into fragments: overlaps are counted within
-each fragment and summed per pair.
+share one by chance.  For the pairs that are left all shingles, ordered by number, are cut into fragments: overlaps are
+counted within each fragment and summed per pair.
 
 Large groups of copies do not give all their pairs.  Texts that share a shingle are first compared with one or two
 neighbours; then only texts that are still in different groups are compared with each other, which loses no link between
@@ -232,7 +232,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "row"))
     counted = grouped.groupBy("shingle", "component").agg(F.count("*").alias("rows"))
     largest = counted.groupBy("shingle").agg(F.max_by("component", F.struct("rows", "component")).alias("largest"), F.count("*").alias("groups"))
-    mixed = stage_table(grouped.join(largest.where("groups > 1"), "shingle"), new_run_dir(spark, "mixed-shingles"))
+    # Stored first, so that the join does not take over the shuffle by shingle and a common shingle can be split.
+    largest = stage_table(largest.where("groups > 1"), new_run_dir(spark, "largest-groups"))
+    mixed = stage_table(grouped.join(largest, "shingle"), new_run_dir(spark, "mixed-shingles"))
     others = mixed.where("component <> largest").select("shingle", F.col("row").alias("other"), F.col("size").alias("other_size"),
                                                         F.col("component").alias("other_component"))
     across = mixed.join(others, "shingle").where(
