@@ -218,7 +218,8 @@ def split_large_groups(contexts: DataFrame, max_group: int) -> tuple[DataFrame,
         halves = contexts.join(large, "core").select("core", "text_key", "start", "before", "after", "reach").mapInArrow(cut, schema)
         halves = stage_table(halves.withColumn("around", F.xxhash64("before", "after")).dropDuplicates(["core", "text_key", "start"]),
                              new_run_dir(spark, "halved-contexts"))
-        equal = halves.groupBy("core", "around").agg(F.count("*").alias("copies"), F.min(F.struct("text_key", "start")).alias("chosen"))
+        equal = stage_table(halves.groupBy("core", "around").agg(
+            F.count("*").alias("copies"), F.min(F.struct("text_key", "start")).alias("chosen")), new_run_dir(spark, "equal-contexts"))
         marked = halves.join(equal, ["core", "around"])
         settled.append(marked.where("copies > 1").select(
             "text_key", (F.col("start") - F.length("before")).alias("first"), (F.col("start") + F.length("after")).alias("last")))
@@ -240,7 +241,9 @@ def find_repeats(documents: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
     anchors = stage_table(texts.mapInArrow(
         find_anchors, "text_key long, start int, n_before int, n_after int, core long, around long"), new_run_dir(spark, "anchors"))
     cores = anchors.groupBy("core").agg(F.count("*").alias("copies"), (F.min("around") < F.max("around")).alias("mixed"))
-    repeated = stage_table(anchors.join(cores.where("copies > 1").select("core", "mixed"), "core"), new_run_dir(spark, "repeated-anchors"))
+    # Stored first, so that the join does not take over the shuffle by core and a common core can be split.
+    cores = stage_table(cores.where("copies > 1").select("core", "mixed"), new_run_dir(spark, "repeated-cores"))
+    repeated = stage_table(anchors.join(cores, "core"), new_run_dir(spark, "repeated-anchors"))
     around = repeated.groupBy("core", "around", "mixed").agg(F.count("*").alias("copies"), F.min(F.struct("text_key", "start")).alias("chosen"))
     around = stage_table(around, new_run_dir(spark, "surroundings"))
     spans = [repeated.join(around.where("copies > 1").select("core", "around"), ["core", "around"]).select(
@@ -316,12 +319,8 @@ def find_long_repeats(documents: DataFrame) -> DataFrame:
     return find_repeats(documents).unionByName(words).groupBy("text_key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
-def remove_repeats(documents: DataFrame, max_group: int = MAX_GROUP, spans: DataFrame | None = None) -> DataFrame:
-    """Add ``repeats`` to documents with a column text: kept (the bytes left), n_removed and n_spans.
-
-    ``spans`` are those to remove, by text_key; without them, repeated passages of ``LENGTH`` bytes are.
-    """
-    spans = find_repeats(documents, max_group) if spans is None else spans
+def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
+    """For documents with a column text and spans by text_key: ``document``, a struct of its columns, and ``repeats``."""
     spans = stage_table(spans, new_run_dir(documents.sparkSession, "repeated-spans"))
     rows = documents.select(F.struct("*").alias("document"), text_key(F.col("text")).alias("text_key")).join(spans, "text_key", "left")
     text = F.col("document")["text"]
@@ -330,7 +329,16 @@ def remove_repeats(documents: DataFrame, max_group: int = MAX_GROUP, spans: Data
     rows = rows.select("document", found.alias("found"))
     kept = F.coalesce(F.col("found.kept"), F.coalesce(text, F.lit("")).cast("binary"))
     repeats = F.struct(kept.alias("kept"), F.col("found.n_removed").alias("n_removed"), F.col("found.n_spans").alias("n_spans"))
-    return rows.select(*(F.col("document")[name].alias(name) for name in documents.columns), repeats.alias("repeats"))
+    return rows.select("document", repeats.alias("repeats"))
+
+
+def remove_repeats(documents: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
+    """Add ``repeats`` to documents with a column text: kept (the bytes left), n_removed and n_spans.
+
+    Repeated passages of ``LENGTH`` bytes are removed.  A column ``repeats`` that is there already is replaced.
+    """
+    rows = remove_spans(documents, find_repeats(documents, max_group))
+    return rows.select(*(F.col("document")[name].alias(name) for name in documents.columns if name != "repeats"), "repeats")
 
 
 def whole_characters(kept: pa.Array) -> pa.Array:
@@ -340,16 +348,30 @@ def whole_characters(kept: pa.Array) -> pa.Array:
 
 def drop_repeats(documents: DataFrame) -> DataFrame:
     """The documents, their texts without repeated passages of ``LENGTH`` bytes or of more than 50 words."""
-    rows = remove_repeats(documents, spans=find_long_repeats(documents))
+    rows = remove_spans(documents, find_long_repeats(documents))
     cut = F.col("repeats.n_spans") > 0
-    text = F.arrow_udf(whole_characters, "string")(F.when(cut, F.col("repeats.kept")))
-    rows = rows.withColumn("repeats", F.when(cut, text).otherwise(F.col("text")))
-    return rows.select(*(F.col("repeats").alias(name) if name == "text" else F.col(name) for name in documents.columns))
+    whole = F.arrow_udf(whole_characters, "string")(F.when(cut, F.col("repeats.kept")))
+    rows = rows.select("document", F.when(cut, whole).otherwise(F.col("document.text")).alias("text"))
+    return rows.select(*("text" if name == "text" else F.col("document")[name].alias(name) for name in documents.columns))
+
+
+def covered(spans: Column) -> Column:
+    """How many bytes lie in any of the spans."""
+    start = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("total"))
+    return F.aggregate(F.sort_array(spans), start, lambda seen, span: F.struct(
+        F.greatest(seen["end"], span["last"]).alias("end"),
+        (seen["total"] + F.greatest(span["last"] - F.greatest(span["first"], seen["end"]), F.lit(0))).alias("total")), lambda seen: seen["total"])
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """What every document loses when repeated passages are removed, and a digest of what is left."""
-    rows = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return rows.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                       F.col("repeats.n_removed").alias("n_removed"), F.col("repeats.n_spans").alias("n_spans"),
-                       F.sha2("repeats.kept", 256).alias("kept_sha256"))
+    """What every document loses when repeated passages are removed, and a digest of what is left.
+
+    ``n_repeated`` counts the bytes in repeated passages of more than 50 words, many of which are too short to be removed here.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
+    rows = remove_repeats(documents).select(
+        "doc_id", "text_key", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.col("repeats.n_removed").alias("n_removed"), F.col("repeats.n_spans").alias("n_spans"), F.sha2("repeats.kept", 256).alias("kept_sha256"))
+    repeated = find_repeated_words(documents).select("text_key", covered(F.col("spans")).alias("n_repeated"))
+    repeated = stage_table(repeated, new_run_dir(spark, "repeated-words"))
+    return rows.join(repeated, "text_key", "left").drop("text_key").withColumn("n_repeated", F.coalesce("n_repeated", F.lit(0)))
