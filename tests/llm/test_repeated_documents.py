@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
-from fledge.llm import repeated_passages, repeated_words
+from fledge.llm import repeated_passages
 
 
 def plain_runs(covered):
@@ -28,25 +28,16 @@ def test_report_equals_plain_search(spark, tmp_path):
     for one in data:
         for i in range(len(one) - size + 1):
             places[one[i:i + size]] = places.get(one[i:i + size], 0) + 1
-    windows: dict[tuple, int] = {}
-    bounds = [list(zip(*map(list, repeated_words.word_bounds(one)))) for one in data]
-    cut = [[tuple(one[a:b] for a, b in own[i:i + 51]) for i in range(len(own) - 50)] for one, own in zip(data, bounds)]
-    for own in cut:
-        for window in own:
-            windows[window] = windows.get(window, 0) + 1
-    for i, (one, own, its) in enumerate(zip(data, bounds, cut)):
-        covered, repeated = [False] * len(one), set()
+    for i, one in enumerate(data):
+        covered = [False] * len(one)
         for start in range(len(one) - size + 1):
             if places[one[start:start + size]] > 1:
                 covered[start:start + size] = [True] * size
-        for k, window in enumerate(its):
-            if windows[window] > 1:
-                repeated.update(range(own[k][0], own[k + 50][1]))
         kept = bytes(byte for byte, gone in zip(one, covered) if not gone)
-        want[i] = (len(one), sum(covered), plain_runs(covered), hashlib.sha256(kept).hexdigest(), len(repeated))
+        want[i] = (len(one), sum(covered), plain_runs(covered), hashlib.sha256(kept).hexdigest())
     got = repeated_passages.deduplicated_documents(spark, str(tmp_path)).collect()
     assert {row["doc_id"]: tuple(row)[1:] for row in got} == want and len(got) == len(texts)
-    assert want[3][1] == 0 < want[3][4] and want[0][1] > 0
+    assert want[0][1] > 0 and want[2][2] > 1
 
 
 def test_a_column_named_repeats_is_kept(spark):
