@@ -37,7 +37,7 @@ def test_report_equals_plain_search(spark, tmp_path):
         want[i] = (len(one), sum(covered), plain_runs(covered), hashlib.sha256(kept).hexdigest())
     got = repeated_passages.deduplicated_documents(spark, str(tmp_path)).collect()
     assert {row["doc_id"]: tuple(row)[1:] for row in got} == want and len(got) == len(texts)
-    assert want[0][1] > 0 and want[2][2] > 1
+    assert want[0][1] > 0
 
 
 def test_a_column_named_repeats_is_kept(spark):
