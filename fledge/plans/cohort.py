@@ -280,15 +280,10 @@ def label_sensitivity(totals: DataFrame, percentiles=SENSITIVITY_PERCENTILES) ->
     return passed.select("CategoryName", "p", "threshold", "n_success")
 
 
-def launch_calendar(sales: DataFrame, news: DataFrame | None = None) -> DataFrame:
-    """New launches per launch week and category (an item counts in each of its categories).
-
-    Categories come from lines with a usable date; ``sales`` may include others.
-    """
-    news = (new_items(sales) if news is None else news).select(ITEM, week_start("ItemMinDate").alias("launch_week"))
-    pairs = (sales.where(F.col(ITEM).isNotNull()).groupBy(ITEM, "CategoryName")
-             .agg(F.max(F.col("Date").isNotNull()).alias("usable"))
-             .where(F.col("usable")).select(ITEM, "CategoryName"))
+def launch_calendar(per_week: DataFrame) -> DataFrame:
+    """New launches per launch week and category (an item counts in each of its categories), from :func:`lines_per_week` sums."""
+    news = new_items(None, per_week=per_week).select(ITEM, week_start("ItemMinDate").alias("launch_week"))
+    pairs = per_week.select(ITEM, "CategoryName").distinct()
     item = Window.partitionBy(ITEM)
     tagged = (pairs.join(news, ITEM)
               .withColumn("has_category", F.max(F.col("CategoryName").isNotNull().cast("int")).over(item)))

@@ -177,8 +177,7 @@ def label_sensitivity_job(spark: SparkSession, root: str) -> DataFrame:
 
 def launch_calendar_job(spark: SparkSession, root: str) -> DataFrame:
     """New launches per launch week and category."""
-    news = cohort.new_items(None, per_week=staged_lines_per_week(spark, root))
-    return cohort.launch_calendar(sales_lines(spark, root), news)
+    return cohort.launch_calendar(staged_lines_per_week(spark, root))
 
 
 def weekly_sales_all_items_job(spark: SparkSession, root: str) -> DataFrame:

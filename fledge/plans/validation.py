@@ -16,6 +16,7 @@ order decides a rejected request's status; a complete, valid request is
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -79,23 +80,31 @@ class Bounds:
         return F.create_map(*pairs)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _json_entries(payload: Column) -> Column:
     """Entries of a body that is exactly one JSON object.
 
     Numbers keep their text, which the parser would change, unless a nested value or a repeated name hides their place.
     """
     objects = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,variant>>", STRICT_JSON)
-    entries = F.map_entries(F.when(F.size(objects) == 1, F.get(objects, 0)))
     texts = F.regexp_extract_all(payload, F.lit(JSON_PAIR), F.lit(1))
-    plain = F.size(texts) == F.size(entries)
-    return F.transform(entries, lambda e, i: F.struct(
-        (i + 1).cast("int").alias("position"),
-        e["key"].alias("name"),
-        F.when(F.schema_of_variant(e["value"]) == "VOID", F.lit(None).cast("string"))
-         .when(plain & F.schema_of_variant(e["value"]).rlike(NUMERIC_VARIANT), F.get(texts, i))
-         .otherwise(e["value"].cast("string")).alias("value"),
-        F.schema_of_variant(e["value"]).rlike(NUMERIC_VARIANT).alias("is_number"),
-    ))
+
+    def entry(plain: Column, texts: Column) -> Callable[[Column, Column], Column]:
+        return lambda e, i: F.struct(
+            (i + 1).cast("int").alias("position"),
+            e["key"].alias("name"),
+            F.when(F.schema_of_variant(e["value"]) == "VOID", F.lit(None).cast("string"))
+             .when(plain & F.schema_of_variant(e["value"]).rlike(NUMERIC_VARIANT), F.get(texts, i))
+             .otherwise(e["value"].cast("string")).alias("value"),
+            F.schema_of_variant(e["value"]).rlike(NUMERIC_VARIANT).alias("is_number"))
+
+    only = _once(objects, lambda o: F.map_entries(F.when(F.size(o) == 1, F.get(o, F.lit(0)))))
+    both = F.struct(only.alias("entries"), texts.alias("texts"))
+    return _once(both, lambda b: F.transform(b["entries"], entry(F.size(b["texts"]) == F.size(b["entries"]), b["texts"])))
 
 
 def _form_entries(payload: Column) -> Column:
@@ -203,6 +212,16 @@ def validate_requests(requests: DataFrame, bounds: Bounds) -> DataFrame:
     return with_status(requests, bounds).select("request_id", "received_at", "channel", "status", "error_column")
 
 
+def with_outcome(validated: DataFrame, accepted: bool) -> DataFrame:
+    """The accepted or the rejected requests.
+
+    They are picked inside an array: Spark would move a plain filter on ``status`` below the columns it is made from, and
+    parse each body again for it.
+    """
+    picked = F.filter(F.array(F.struct("*")), lambda request: (request["status"] == OK) == F.lit(accepted))
+    return validated.select(F.explode(picked).alias("request")).select("request.*")
+
+
 def rejection_report(validated: DataFrame, bounds: Bounds) -> DataFrame:
     """Each rejected request with its error, what was expected, and a message."""
     ranges = bounds.range_map()
@@ -210,7 +229,7 @@ def rejection_report(validated: DataFrame, bounds: Bounds) -> DataFrame:
     ranged = F.col("status").isin(NOT_IN_RANGE, INVALID_VALUE)
     listed = F.col("status").isin(NOT_IN_COLS, MISSING_COLUMNS)
     messages = F.create_map(*[x for k, v in MESSAGES.items() for x in (F.lit(k), F.lit(v))])
-    return (validated.where(F.col("status") != OK)
+    return (with_outcome(validated.select("request_id", "received_at", "status", "error_column"), accepted=False)
             .select("request_id", "received_at", "status", "error_column",
                     F.when(ranged, bound["min"]).alias("expected_min"),
                     F.when(ranged, bound["max"]).alias("expected_max"),
@@ -229,7 +248,8 @@ def request_inputs(validated: DataFrame, bounds: Bounds) -> DataFrame:
 
 def request_inputs_wide(validated: DataFrame, bounds: Bounds) -> DataFrame:
     """Accepted requests as one wide numeric row each."""
-    wide = request_inputs(validated.where(F.col("status") == OK), bounds)
+    accepted = with_outcome(validated.select("request_id", "received_at", "status", "entries"), accepted=True)
+    wide = request_inputs(accepted, bounds)
     return wide.select("request_id", "received_at", *bounds.names)
 
 

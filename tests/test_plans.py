@@ -46,3 +46,8 @@ def test_roll_ups_combine_before_the_shuffle(spark, sf0001):
 def test_first_weeks_are_a_per_item_top_n(spark, sf0001):
     plan = _plan(jobs.first_selling_weeks_job(spark, sf0001))
     assert "WindowGroupLimit [ItemDescription" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.validate_requests_job, jobs.rejection_report_job, jobs.request_inputs_wide_job], ids=lambda j: j.__name__)
+def test_request_bodies_are_parsed_once(spark, sf0001, job):
+    assert _plan(job(spark, sf0001)).count("from_json") == 1
