@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fledge.llm.words import KnownWords, slices
+from fledge.llm.words import KnownWords, release_memory, slices
 from fledge.sources.tables import read_table
 
 # The split pattern published with the rank file.
@@ -272,6 +272,7 @@ def encode(spark: SparkSession, text: Column, rank_path: str | None = None) -> C
     def encode_batch(texts: pa.Array) -> pa.Array:
         own = codec(rank_file.value)
         packed = [ids for run in slices((text.as_py() or "" for text in texts), SLICE_SIZE) for ids in own.encode(run)]
+        release_memory()
         offsets = np.cumsum([0] + [len(ids) // 4 for ids in packed])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fledge.llm.words import hash_ngrams, hash_words
+from fledge.llm.words import hash_ngrams, hash_words, release_memory
 from fledge.session import new_run_dir
 from fledge.sources.tables import read_table, stage_table
 
@@ -264,6 +264,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, max_words: int = M
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row[0] for row in rows], pa.string()), pa.array([row[1] for row in rows], pa.int32()),
                  pa.array([row[2] for row in rows], pa.binary())], ["text_key", "start", "words"])
+            release_memory()
 
     stretches = documents.select(text_key(), "text").mapInArrow(list_stretches, "text_key string, start int, words binary")
     stretches = stage_table(stretches.dropDuplicates(["text_key", "start"]), new_run_dir(spark, "benchmark-stretches"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fledge.llm.words import hash_words, mix, split_words
+from fledge.llm.words import hash_words, mix, release_memory, split_words
 from fledge.sources.tables import read_table
 
 FEATURES = 1 << 18
@@ -136,7 +136,9 @@ def score_quality(spark: SparkSession, text: Column, model: QualityModel) -> Col
     shared = spark.sparkContext.broadcast(model)
 
     def score_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.score(text.as_py()) for text in texts], pa.float64())
+        scores = pa.array([shared.value.score(text.as_py()) for text in texts], pa.float64())
+        release_memory()
+        return scores
 
     return F.arrow_udf(score_batch, "double")(text)
 

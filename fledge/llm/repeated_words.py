@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fledge.llm.words import hash_ngrams, hash_words
+from fledge.llm.words import hash_ngrams, hash_words, release_memory
 from fledge.session import new_run_dir
 from fledge.sources.tables import stage_table
 
@@ -58,6 +58,8 @@ def list_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found, times = np.unique(cores[np.isin(cores, smallest)], return_counts=True)
             rows.append((np.full(len(found), key, np.int64), found.view(np.int64), times))
         yield joined(rows, {"text_key": np.int64, "core": np.int64, "times": np.int64})
+        del rows
+        release_memory()
 
 
 def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

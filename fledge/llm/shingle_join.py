@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fledge.llm.components import connected_components
 from fledge.llm.counters import count_hashed
-from fledge.llm.words import hash_ngrams, hash_words, split_words
+from fledge.llm.words import hash_ngrams, hash_words, release_memory, split_words
 from fledge.session import new_run_dir
 from fledge.sources.tables import read_table, stage_table
 
@@ -89,6 +89,8 @@ def describe_sets(documents: DataFrame, levels: Broadcast) -> DataFrame:
                  pa.array(bitmaps, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(firsts or [np.zeros(0, np.int64)])))],
                 ["row", "doc_id", "row_key", "size", "digest", "bitmap", "first"])
+            del bitmaps, firsts
+            release_memory()
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), row_key(), "text")
     described = rows.mapInArrow(describe, "row long, doc_id long, row_key long, size int, digest long, bitmap binary, first array<long>")
@@ -159,6 +161,8 @@ def link_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataF
                         parts.append(part.tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), pa.array(places, pa.int32()), pa.array(parts, pa.binary())],
                                              ["digest", "fragment", "numbers"])
+            del parts
+            release_memory()
 
     fragments = stage_table(texts_of(needed, documents).mapInArrow(cut, "digest long, fragment int, numbers binary"),
                             new_run_dir(spark, "shingle-fragments"))

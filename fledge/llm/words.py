@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from sys import getsizeof
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_digest
 
 
@@ -47,6 +49,17 @@ def slices(texts: Iterable[str], size: int) -> Iterator[list[str]]:
         yield run
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark's Python workers outlive their tasks, and the allocators keep what a large batch took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
 def split_words(text: str | None) -> list[bytes]:
     """Words between ASCII white space, with A-Z in lower case; null has none."""
     return text.encode("utf-8", "replace").lower().split() if text else []
