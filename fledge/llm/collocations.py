@@ -117,7 +117,8 @@ def extend(relation: DataFrame, frequent: DataFrame) -> DataFrame:
                                                     last_words.take(pa.array(pairs % len(phrases))), b" ")
                 yield block_rows(lang.as_py(), block.as_py(), grown, longer)
 
-    kept = frequent.groupBy("block").agg(F.first("lang").alias("lang"), F.collect_list(F.struct("number", "phrase")).alias("kept"))
+    # Sorted, since longer phrases are numbered by this order and a relation that is computed again must number them alike.
+    kept = frequent.groupBy("block").agg(F.first("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("number", "phrase"))).alias("kept"))
     blocks = relation.where("occurrences is not null").select("block", "occurrences")
     return blocks.join(kept, "block").mapInArrow(join, RELATION)
 

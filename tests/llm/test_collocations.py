@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from fledge.llm import collocations
 
@@ -60,6 +61,15 @@ def test_phrases_equal_plain_version(spark, longest, least, top):
     assert len(want) > 20 and sorted(map(tuple, got)) == sorted(want)
 
 
+def test_longer_phrases_are_numbered_alike_in_any_order_of_rows(spark):
+    documents = spark.createDataFrame([("a b c d a c b d a b " * 5, "en")], "text string, lang string")
+    relation = collocations.word_relation(documents, 1000).cache()
+    frequent = collocations.frequent_phrases(relation, 2)
+    numbered = [[tuple(row) for row in collocations.extend(relation, frequent.coalesce(1).sortWithinPartitions(order)).collect()]
+                for order in ("number", F.desc("number"))]
+    assert len(numbered[0]) > 5 and numbered[0] == numbered[1]
+
+
 def test_large_counts_are_exact(spark):
     n = 3_000_000_000_001  # n * n passes 64 bits
     counts = spark.createDataFrame([("en", "a", n), ("en", "b", n + 1), ("en", "a b", n - 1)], "lang string, phrase string, n long")
