@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import event_date, with_parsed_time, week_start
-from ..sources.tables import stage_table
+from ..sources.tables import open_partitions, stage_table
 
 SALES_COLUMNS = ["ID", "ItemNumber", "ItemDescription", "FamilyName", "CategoryName", "ClassName",
                  "Timestamp", "Date", "WeekDate", "QuantitySold", "OnPromotion", "OrgUnitNumber"]
@@ -81,7 +81,8 @@ def _ingest(raw: DataFrame, text_col: str, columns: list[str], out_dir: str) ->
     usable = F.col("time_usable")
     parsed = with_event_time(raw, text_col).withColumn("time_usable", F.col("Date").isNotNull())
     parsed = parsed.select(*columns, F.when(~usable, F.col("TimeText")).alias("TimeText"), usable)
-    staged = stage_table(parsed, out_dir, ["time_usable"])
+    with open_partitions(raw.sparkSession, 2):
+        staged = stage_table(parsed, out_dir, ["time_usable"])
     typed = staged.where(usable).select(*columns)
     key = columns[0]
     quarantine = staged.where(~usable).select(key, F.col("TimeText").alias(text_col))
