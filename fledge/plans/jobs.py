@@ -234,14 +234,18 @@ def feature_parts(sales_lines: DataFrame | None, waste_lines: DataFrame, percent
                   per_week: DataFrame | None = None) -> FeatureParts:
     """Compose the whole feature plan from typed sales and waste lines.
 
-    With ``stage_dir`` the per-week line aggregate, which several branches
-    read, is written there once and read back, so the line scan runs once.
-    It may also be given as ``per_week``, without the lines.
+    With ``stage_dir`` the per-week line aggregate, the weekly sales and the
+    item totals, which several branches read, are written there once and read
+    back, so the lines are scanned and their sums shuffled by item only once.
+    The aggregate may also be given as ``per_week``, without the lines.
     """
+    def stage(rows: DataFrame, name: str) -> DataFrame:
+        return stage_table(rows, os.path.join(stage_dir, name)) if stage_dir else rows
+
     if stage_dir:
-        per_week = stage_table(cohort.lines_per_week(sales_lines), os.path.join(stage_dir, "lines_per_week"))
-    weekly = cohort.weekly_sales(sales_lines, excluded_weeks, per_week)
-    totals = cohort.item_totals(weekly)
+        per_week = stage(cohort.lines_per_week(sales_lines), "lines_per_week")
+    weekly = stage(cohort.weekly_sales(sales_lines, excluded_weeks, per_week), "weekly_sales")
+    totals = stage(cohort.item_totals(weekly), "item_totals")
     thresholds = cohort.category_threshold(totals, percentile)
     labels = cohort.success_labels(totals, thresholds)
     waste_weekly = features.weekly_waste(waste_lines)

@@ -21,3 +21,10 @@ def test_ingest_keeps_both_folders_open_instead_of_sorting(spark, sf0001, monkey
     typed, quarantine = ingest.ingest_sales(raw, new_run_dir(spark, "ingest-test"))
     assert during == [3] and spark.conf.get(OPEN_FILES) == before  # two folders stay below a limit of three
     assert typed.count() + quarantine.count() == raw.count()
+
+
+def test_labels_and_features_read_staged_weekly_sales(spark, sf0001):
+    parts = jobs.feature_parts(jobs.sales_lines(spark, sf0001), jobs.waste_lines(spark, sf0001),
+                               stage_dir=new_run_dir(spark, "features-test"))
+    for table in (parts.labels, parts.weekly_sales):
+        assert not any("lines_per_week" in file for file in table.inputFiles())
