@@ -62,10 +62,14 @@ def lost_waste(weekly_sales: DataFrame, weekly: DataFrame, new_items: DataFrame)
                     (F.col("WeekDate") <= F.col("ItemMinDate")).alias("before_launch")))
 
 
-def sale_week_ordinal(with_waste: DataFrame) -> DataFrame:
-    """Number each item's selling weeks ``Week1``, ``Week2``, ... skipping gap weeks."""
-    return with_waste.select(ITEM, *HIERARCHY, "WeekDate", "QuantitySold", "OnPromotion", "AdjustmentAmount",
-                             F.row_number().over(item_order()).alias("week_ordinal"))
+def sale_week_ordinal(weekly_sales: DataFrame, weekly_waste: DataFrame) -> DataFrame:
+    """Number each item's selling weeks ``Week1``, ``Week2``, ... skipping gap weeks, with the waste of each.
+
+    Weeks are numbered before they meet the waste, so that a reader of the first weeks joins no others.
+    """
+    numbered = weekly_sales.withColumn("week_ordinal", F.row_number().over(item_order()))
+    return numbered.join(weekly_waste, [ITEM, "WeekDate"], "left").select(
+        ITEM, *HIERARCHY, "WeekDate", "QuantitySold", "OnPromotion", "AdjustmentAmount", "week_ordinal")
 
 
 def first_selling_weeks(ordinals: DataFrame, weeks: int = 4) -> DataFrame:

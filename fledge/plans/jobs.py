@@ -251,7 +251,7 @@ def feature_parts(sales_lines: DataFrame | None, waste_lines: DataFrame, percent
     waste_weekly = features.weekly_waste(waste_lines)
     waste_cum = features.cumulative_waste(waste_weekly)
     with_waste = features.sales_with_waste(weekly, waste_cum)
-    ordinals = features.sale_week_ordinal(with_waste)
+    ordinals = features.sale_week_ordinal(weekly, waste_weekly)
     first = features.first_selling_weeks(ordinals, weeks)
     wide = features.pivot_weeks(first, weeks)
     return FeatureParts(weekly, totals, thresholds, labels, waste_weekly, waste_cum, with_waste, ordinals, first,

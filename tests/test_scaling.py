@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from fledge.plans import ingest, jobs
 from fledge.session import new_run_dir
 from fledge.sources import tables
@@ -26,5 +28,12 @@ def test_ingest_keeps_both_folders_open_instead_of_sorting(spark, sf0001, monkey
 def test_labels_and_features_read_staged_weekly_sales(spark, sf0001):
     parts = jobs.feature_parts(jobs.sales_lines(spark, sf0001), jobs.waste_lines(spark, sf0001),
                                stage_dir=new_run_dir(spark, "features-test"))
-    for table in (parts.labels, parts.weekly_sales):
+    for table in (parts.labels, parts.ordinals):
         assert not any("lines_per_week" in file for file in table.inputFiles())
+
+
+def test_only_first_weeks_meet_the_waste(spark, sf0001):
+    lines = jobs.first_selling_weeks_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    join = next(i for i, line in enumerate(lines) if re.search(r"\w+Join \[", line))
+    limit = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line)
+    assert join < limit
