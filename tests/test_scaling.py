@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 from fledge.plans import ingest, jobs
@@ -37,3 +38,11 @@ def test_only_first_weeks_meet_the_waste(spark, sf0001):
     join = next(i for i, line in enumerate(lines) if re.search(r"\w+Join \[", line))
     limit = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line)
     assert join < limit
+
+
+def test_written_text_files_are_bounded(spark):
+    path = new_run_dir(spark, "bounded-test")
+    rows = spark.range(1000).selectExpr("id", "concat('line\\n', id) as text").coalesce(1)
+    tables.csv_sink(rows, path, rows_per_file=300)
+    assert len([name for name in os.listdir(path.removeprefix("file:")) if name.endswith(".csv")]) == 4
+    assert sorted(tables.read_export(spark, path, rows.schema).collect()) == sorted(rows.collect())
