@@ -31,12 +31,22 @@ from fledge.sources.tables import read_table, stage_table
 SIMILAR = 0.9
 SAMPLE = 20_000
 CELL = 1_000
+FEW_CELLS = 16
 MAX_CELLS = 1_000
-BLOCK = 8_192
-CHUNK = 512
+BLOCK = 32_768
+CHUNK = 256
 
 
-def unit_rows(vectors: list) -> np.ndarray:
+def cell_count(vectors: int) -> int:
+    """How many cells to make.
+
+    Where vectors are not clustered, each visits most cells and is shuffled to all of them.  So cells first grow in number, then in
+    size until they fill a block, and only then in number again.
+    """
+    return min(MAX_CELLS, max(min(FEW_CELLS, 1 + vectors // CELL), vectors // BLOCK))
+
+
+def unit_rows(vectors: list | np.ndarray) -> np.ndarray:
     matrix = np.array(vectors, dtype=np.float64)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
@@ -76,17 +86,21 @@ def join_groups(group: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
             group[:] = group[group]
 
 
-def compare_block(rows: list[dict], similar: float) -> Iterator[tuple[int, int, int]]:
+def matrix_of(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length, as rows."""
+    return np.concatenate([part.flatten().to_numpy(zero_copy_only=False) for part in vectors.chunks]).reshape(len(vectors), -1)
+
+
+def compare_block(rows: pa.Table, similar: float) -> pa.RecordBatch:
     """For every linked vector of one pair of blocks: its number, the vectors linked with it, and one of its group."""
-    cell, first, second = (rows[0][name] for name in ("cell", "first", "second"))
-    units = unit_rows([row["embedding"] for row in rows])
-    home = np.array([row["home"] for row in rows])
-    copies = np.array([row["copies"] for row in rows])
-    block = np.array([row["block"] for row in rows])
-    width = max(len(row["cells"]) for row in rows)
-    visits = np.array([row["cells"] + [-1] * (width - len(row["cells"])) for row in rows])
-    links = np.zeros(len(rows), dtype=np.int64)
-    group = np.arange(len(rows))
+    cell, first, second = (rows[name][0].as_py() for name in ("cell", "first", "second"))
+    units = unit_rows(matrix_of(rows["embedding"]))
+    number, home, copies, block = (rows[name].to_numpy() for name in ("number", "home", "copies", "block"))
+    cells = rows["cells"].to_pylist()
+    width = max(map(len, cells))
+    visits = np.array([own + [-1] * (width - len(own)) for own in cells])
+    links = np.zeros(len(number), dtype=np.int64)
+    group = np.arange(len(number))
     lines, columns = np.flatnonzero(block == first), np.flatnonzero(block == second)
     for some in np.array_split(lines, 1 + len(lines) // CHUNK):
         one, other = np.nonzero(units[some] @ units[columns].T >= similar)
@@ -100,15 +114,16 @@ def compare_block(rows: list[dict], similar: float) -> Iterator[tuple[int, int,
         np.add.at(links, one, copies[other])
         np.add.at(links, other, copies[one])
         join_groups(group, one, other)
-    for i in np.flatnonzero(links):
-        yield rows[i]["number"], int(links[i]), rows[group[i]]["number"]
+    linked = np.flatnonzero(links)
+    return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in (number[linked], links[linked], number[group[linked]])],
+                                      ["number", "links", "other"])
 
 
 def link_distinct(distinct: DataFrame, count: int, similar: float, block_size: int = BLOCK) -> DataFrame:
     """From ``count`` distinct vectors of one length (number, embedding, copies, smallest): embedding, n_links and component_id."""
     spark = distinct.sparkSession
     sample = unit_rows([row[0] for row in distinct.orderBy(F.xxhash64("embedding")).select("embedding").limit(SAMPLE).collect()])
-    centres = spark.sparkContext.broadcast(learn_centres(sample, min(MAX_CELLS, len(sample), 1 + count // CELL)))
+    centres = spark.sparkContext.broadcast(learn_centres(sample, min(len(sample), cell_count(count))))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +132,7 @@ def link_distinct(distinct: DataFrame, count: int, similar: float, block_size: i
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home, pa.int32()), pa.array(
                     [np.flatnonzero(own).tolist() for own in near], pa.list_(pa.int32()))], ["number", "embedding", "copies", "home", "cells"])
 
-    schema = "number long, embedding array<double>, copies long, home int, cells array<int>"
+    schema = f"number long, embedding {distinct.schema['embedding'].dataType.simpleString()}, copies long, home int, cells array<int>"
     placed = stage_table(distinct.select("number", "embedding", "copies").mapInArrow(place, schema), new_run_dir(spark, "placed-vectors"))
     placed = placed.withColumn("cell", F.explode("cells"))
     # Guests of a cell need not meet each other there, so every task takes one block of the cell's own vectors and any other one.
@@ -131,22 +146,26 @@ def link_distinct(distinct: DataFrame, count: int, similar: float, block_size: i
     placed = placed.withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[dict] = []
+        rows: list[pa.RecordBatch] = []
+        last = None
         for batch in batches:
-            for row in batch.to_pylist():
-                if rows and any(row[name] != rows[-1][name] for name in ("cell", "first", "second")):
-                    yield found(rows)
+            if not batch.num_rows:
+                continue
+            keys = np.column_stack([batch.column(name).to_numpy() for name in task])
+            starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), batch.num_rows]
+            for start, end in zip(starts, starts[1:]):
+                if rows and tuple(keys[start]) != last:
+                    yield compare_block(pa.Table.from_batches(rows), similar)
                     rows = []
-                rows.append(row)
+                rows.append(batch.slice(start, end - start))
+                last = tuple(keys[start])
         if rows:
-            yield found(rows)
-
-    def found(rows: list[dict]) -> pa.RecordBatch:
-        columns = list(zip(*compare_block(rows, similar))) or [[]] * 3
-        return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], ["number", "links", "other"])
+            yield compare_block(pa.Table.from_batches(rows), similar)
 
     task = ["cell", "first", "second"]
-    links = placed.select(*task, "number", "embedding", "copies", "home", "cells", "block").repartition(*task).sortWithinPartitions(*task)
+    # Most rows are guests; whether a pair meets again is read from the cells of its own vector, so guests leave theirs behind.
+    cells = F.when(own, F.col("cells")).otherwise(F.array().cast("array<int>")).alias("cells")
+    links = placed.select(*task, "number", "embedding", "copies", "home", cells, "block").repartition(*task).sortWithinPartitions(*task)
     links = stage_table(links.mapInArrow(compare, "number long, links long, other long"), new_run_dir(spark, "vector-links"))
     groups = connected_components(links.select(F.col("number").alias("a"), F.col("other").alias("b"))).withColumnRenamed("node", "number")
     known = distinct.join(links.groupBy("number").agg(F.sum("links").alias("links")), "number", "left").join(groups, "number", "left")
@@ -162,7 +181,9 @@ def link_embeddings(embeddings: DataFrame, similar: float = SIMILAR, block_size:
     Repeated rows count as vectors of their own.  Of each group, the vectors with the smallest vec_id are kept.
     """
     spark = embeddings.sparkSession
-    numbers = F.col("embedding").cast("array<double>")
+    # Single-precision vectors are stored and shuffled as they are; cosines are computed in double precision.
+    single = embeddings.schema["embedding"].dataType.simpleString() == "array<float>"
+    numbers = F.col("embedding") if single else F.col("embedding").cast("array<double>")
     sound = (F.size("embedding") > 0) & F.forall(numbers, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists(numbers, lambda x: x != 0)
     rows = embeddings.select("vec_id", F.when(sound, numbers).alias("embedding"))
     distinct = rows.where("embedding is not null").groupBy("embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("smallest"))

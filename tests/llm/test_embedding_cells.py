@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from fledge.llm import embedding_groups
+from fledge.sources.tables import stage_table
 
 
 def test_several_cells_and_blocks_equal_all_pairs(spark):
@@ -24,3 +25,18 @@ def test_several_cells_and_blocks_equal_all_pairs(spark):
     got = embedding_groups.link_embeddings(rows, block_size=150).orderBy("vec_id").collect()
     assert len(units) > 2 * embedding_groups.CELL
     assert [tuple(row) for row in got] == [(i, int(n) - 1, int(first), i == first) for i, (n, first) in enumerate(zip(close.sum(axis=1), label))]
+
+
+def test_single_precision_vectors_are_not_widened(spark, monkeypatch):
+    stored = []
+
+    def stage(rows, path):
+        stored.append(rows.schema)
+        return stage_table(rows, path)
+
+    monkeypatch.setattr(embedding_groups, "stage_table", stage)
+    rows = [(1, [1.0, 0.1]), (2, [1.0, 0.2]), (3, [-1.0, 0.5]), (4, [0.0, 0.0]), (5, None)]
+    got = embedding_groups.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).orderBy("vec_id").collect()
+    assert [tuple(row) for row in got] == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True), (5, 0, 5, True)]
+    types = [schema["embedding"].dataType.simpleString() for schema in stored if "embedding" in schema.names]
+    assert types == ["array<float>"] * 2
