@@ -14,15 +14,16 @@ Null texts count as empty; every document ends with the end id.  Documents with
 from __future__ import annotations
 
 import functools
-import itertools
 import json
 import os
 import re
 import struct
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import zstandard
 from pyarrow import fs
@@ -31,19 +32,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from fledge.llm.words import KnownWords, slices
+from fledge.llm.words import grouped_lists, packed_lists, slices
 from fledge.session import new_run_dir
 from fledge.sources.tables import read_table, stage_table
 
 END_ID = 2
 FRAME_TOKENS = 1 << 18
 FILE_TOKENS = 1 << 27
-MEMO_SIZE = 80_000_000
-SLICE_SIZE = 4_000_000
+SLICE_SIZE = 32_000_000
 # How the tokenizer cuts words into pieces, and words whose letters it changes in no way but to lower case.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-FIND_PIECES = regex.compile(PIECES).findall
-PLAIN_WORD = re.compile("[!-~À-ÿ]+").fullmatch
+FIND_PIECES = regex.compile(PIECES + r"|\n").findall
+PLAIN_WORD = "^[!-~À-ÿ]+$"
 # Magic numbers of Zstandard's skippable frames and seek table.
 SKIPPABLE = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1
@@ -54,8 +54,8 @@ MANIFEST = "part int, file_number int, path string, n_tokens long, n_documents l
 class WordEncoder:
     """Encodes words with a tokenizer that drops white space, so that a text's ids are those of its words.
 
-    Words of plain Latin letters, digits and signs are cut into the tokenizer's own pieces first.  Many different pieces are
-    then encoded as one text, since every piece ends with a token that ends a word.  Others are encoded one by one.
+    Words of plain Latin letters, digits and signs are cut into the tokenizer's own pieces first, and each different piece is
+    given to the tokenizer's model once.  Others are encoded one by one.
     """
 
     def __init__(self, tokenizer: str):
@@ -65,48 +65,50 @@ class WordEncoder:
         self.encoder = Tokenizer.from_str(tokenizer)
         self.encoder.encode_special_tokens = True
         definition = json.loads(tokenizer)
-        ending = definition["model"].get("end_of_word_suffix")
-        self.joins_pieces = bool(ending) and json.dumps(PIECES) in json.dumps(definition["pre_tokenizer"])
-        self.pieces = KnownWords(self.encode_pieces, MEMO_SIZE // 2)
-        self.ends_word = np.zeros(self.encoder.get_vocab_size(), dtype=bool)
+        self.joins_pieces = bool(definition["model"].get("end_of_word_suffix")) and json.dumps(PIECES) in json.dumps(definition["pre_tokenizer"])
+        if self.joins_pieces:  # the model knows letters beyond ASCII by other signs
+            self.signs = {ord(letter): self.encoder.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in map(chr, range(ord("À"), ord("ÿ") + 1))}
+
+    def __call__(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        plain = np.full(len(words), self.joins_pieces)
         if self.joins_pieces:
-            self.ends_word[[i for token, i in self.encoder.get_vocab().items() if token.endswith(ending)]] = True
-
-    def __call__(self, words: list[str]) -> list[bytes]:
-        plain = [word for word in words if PLAIN_WORD(word)] if self.joins_pieces else []
-        cut = [FIND_PIECES(word.lower()) for word in plain]
-        self.pieces.learn(set(itertools.chain.from_iterable(cut)))
-        ids = self.pieces.__getitem__
-        found = {word: ids(pieces[0]) if len(pieces) == 1 else b"".join(map(ids, pieces)) for word, pieces in zip(plain, cut)}
-        others = [word for word in words if word not in found]
+            plain &= pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        others = words.filter(pa.array(~plain)).to_pylist()
+        ids = [self.encode_plain(words.filter(pa.array(plain)).to_pylist())]
         for start in range(0, len(others), 10_000):
-            some = others[start:start + 10_000]
-            encoded = self.encoder.encode_batch_fast(some, add_special_tokens=False)
-            found.update((word, np.array(one.ids, dtype="<u4").tobytes()) for word, one in zip(some, encoded))
-        return list(map(found.__getitem__, words))
-
-    def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(pieces), 2_000):
-            ids = np.array(self.encoder.encode(" ".join(pieces[start:start + 2_000]), add_special_tokens=False).ids, dtype="<u4")
-            ends = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
-            packed = ids.tobytes()
-            yield from (packed[i:j] for i, j in zip(ends, ends[1:]))
+            encoded = self.encoder.encode_batch_fast(others[start:start + 10_000], add_special_tokens=False)
+            ids.append(pa.array([one.ids for one in encoded], pa.list_(pa.uint32())))
+        return pa.concat_arrays(ids).take(pa.array(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1))
+
+    def encode_plain(self, words: list[str]) -> pa.ListArray:
+        """The ids of plain words; a line end stands after each while they are cut."""
+        pieces = pa.array(FIND_PIECES("\n".join([*words, ""]).lower()), pa.string())
+        bounds = np.concatenate([[0], np.flatnonzero(pc.equal(pieces, "\n")) + 1])
+        pieces = pieces.dictionary_encode()
+        tokens = self.encoder.model.tokenize
+        ids, ends = array("I"), [0]
+        for piece in "\0".join(pieces.dictionary.to_pylist()).translate(self.signs).split("\0"):
+            if piece != "\n":
+                ids.extend([token.id for token in tokens(piece)])
+            ends.append(len(ids))
+        lists = pa.ListArray.from_arrays(pa.array(ends[:len(pieces.dictionary) + 1], pa.int32()), pa.array(ids, pa.uint32()))
+        return grouped_lists(lists.take(pieces.indices), bounds)
 
 
 @functools.lru_cache(maxsize=2)
-def known_words(tokenizer: str) -> KnownWords:
-    """Packed ids of words, encoded when first seen."""
-    return KnownWords(WordEncoder(tokenizer), MEMO_SIZE)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    return WordEncoder(tokenizer)
 
 
-def encode_texts(tokenizer: str, texts: list[str]) -> Iterator[bytes]:
-    """Packed ids of every text, the end id last."""
-    words = known_words(tokenizer)
+def encode_texts(tokenizer: str, texts: Iterable[str]) -> Iterator[bytes]:
+    """Packed ids of every text, the end id last.  Each different word of a slice is encoded once."""
     end = struct.pack("<I", END_ID)
     for run in slices(texts, SLICE_SIZE):
-        words.learn({word for text in run for word in set(text.split(" "))})
-        for text in run:
-            yield b"".join(map(words.__getitem__, text.split(" "))) + end
+        cut = pc.ascii_split_whitespace(pa.array(run, pa.string()))
+        words = cut.values.dictionary_encode()
+        ids = word_encoder(tokenizer)(words.dictionary).take(words.indices)
+        yield from (own + end for own in packed_lists(grouped_lists(ids, cut.offsets.to_numpy())))
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:

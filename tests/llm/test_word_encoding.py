@@ -40,3 +40,14 @@ def test_a_full_memo_keeps_the_words_at_hand():
         known.learn(words)
         assert all(known[word] == word.encode() for word in words) and len(known) < 60
     assert asked.count("often") == 1 and len(asked) == 301
+
+
+def test_words_are_encoded_once_whatever_white_space_parts_them(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    asked = []
+    encode = token_files.WordEncoder.__call__
+    monkeypatch.setattr(token_files.WordEncoder, "__call__", lambda self, words: asked.extend(list(map(str, words))) or encode(self, words))
+    texts = ["one\ntwo three", "two\tone\r\nthree", "three\none"]
+    assert len(set(token_files.encode_texts(definition, texts))) == 3
+    assert sorted(asked) == ["one", "three", "two"]
