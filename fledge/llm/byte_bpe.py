@@ -15,8 +15,6 @@ from __future__ import annotations
 import base64
 import functools
 import os
-import re
-from array import array
 from heapq import heappop, heappush
 
 import numpy as np
@@ -26,19 +24,16 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fledge.llm.words import KnownWords, release_memory, slices
+from fledge.llm.words import grouped_lists, packed_lists, release_memory, slices
 from fledge.sources.tables import read_table
 
 # The split pattern published with the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A single space between two other characters always starts a new piece.
-WORD_START = re.compile(r"(?<=\S)(?= \S)")
 STALE = -1
 BLOCK_BITS = 8
 BLOCK_MASK = 255
 SHORT_PIECE = 64
-MEMO_SIZE = 100_000_000
-SLICE_SIZE = 8_000_000
+SLICE_SIZE = 16_000_000
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -108,150 +103,120 @@ class Merges:
     """Finds the rank of adjacent tokens, by the ids of both, for whole arrays of pairs."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.outside = max(ranks.values()) + 1  # stands between pieces and merges with nothing
-        pairs = sorted((ranks[token[:i]] * (self.outside + 1) + ranks[token[i:]], rank)
+        self.base = max(ranks.values()) + 1
+        pairs = sorted((ranks[token[:i]] * self.base + ranks[token[i:]], rank)
                        for token, rank in ranks.items() for i in range(1, len(token))
                        if token[:i] in ranks and token[i:] in ranks)
         self.pairs = np.array([pair for pair, _ in pairs] + [np.iinfo(np.int64).max])
         self.ranks = np.array([rank for _, rank in pairs] + [STALE], dtype=np.int32)
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], dtype=np.int32)
+        self.byte_pairs = self(self.byte_ids[:, None], self.byte_ids)
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left.astype(np.int64) * (self.outside + 1) + right
+        pairs = left.astype(np.int64) * self.base + right
         found = np.searchsorted(self.pairs, pairs)
         return np.where(self.pairs[found] == pairs, self.ranks[found], STALE)
 
 
-def merge_pieces(pieces: list[bytes], byte_ids: np.ndarray, merges: Merges) -> list[bytes]:
-    """The packed token ids of many short pieces, merged with one queue.
+def merge_pieces(pieces: list[bytes], merges: Merges) -> pa.ListArray:
+    """The token ids of many short pieces, none of them empty.
 
-    It works as ``merge_piece`` does, but takes the leftmost position of every piece from a bucket at once.
+    In every round each piece merges its lowest-ranked pair, the leftmost among equals; pieces without one are done.
     """
-    text = np.frombuffer(b"\0" + b"\0".join(pieces) + b"\0", dtype=np.uint8)
-    stops = np.cumsum([0] + [len(piece) + 1 for piece in pieces])
-    token = byte_ids[text]
-    token[stops] = merges.outside
-    piece_of = np.zeros(len(text), dtype=np.int32)
-    piece_of[stops] = 1
-    piece_of = np.cumsum(piece_of, dtype=np.int32)
-    after = np.arange(1, len(text) + 1, dtype=np.int32)
-    before = np.arange(-1, len(text) - 1, dtype=np.int32)
-    pair_rank = np.append(merges(token[:-1], token[1:]), STALE)
-    buckets: dict[int, list[np.ndarray]] = {}
-    ranks_used: dict[int, int] = {}
-    blocks_used = 0
-    changed = np.flatnonzero(pair_rank != STALE)
-    while True:
-        if len(changed):
-            ranks = pair_rank[changed]
-            order = np.argsort(ranks, kind="stable")
-            ranks, changed = ranks[order], changed[order]
-            starts = np.flatnonzero(np.concatenate([[True], ranks[1:] != ranks[:-1]])).tolist()
-            for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], len(ranks)]):
-                if rank in buckets:
-                    buckets[rank].append(changed[start:end])
-                else:
-                    buckets[rank] = [changed[start:end]]
-                    block = rank >> BLOCK_BITS
-                    ranks_used[block] = ranks_used.get(block, 0) | 1 << (rank & BLOCK_MASK)
-                    blocks_used |= 1 << block
-        if not blocks_used:
-            break
-        block = (blocks_used & -blocks_used).bit_length() - 1
-        used = ranks_used[block]
-        rank = (block << BLOCK_BITS) + (used & -used).bit_length() - 1
-        bucket = buckets.pop(rank)
-        ranks_used[block] = used = used & (used - 1)
-        if not used:
-            blocks_used &= blocks_used - 1
-        left = np.concatenate(bucket) if len(bucket) > 1 else bucket[0]
-        left = left[pair_rank[left] == rank]
-        changed = left[:0]
-        if len(left) > 1:
-            left = np.unique(left) if len(bucket) > 1 else left
-            owner = piece_of[left]
-            first = np.concatenate([[True], owner[1:] != owner[:-1]])
-            left, changed = left[first], left[~first]
-        if not len(left):
-            continue
-        right = after[left]
-        end = after[right]
-        previous = before[left]
-        after[left] = end
-        before[end] = left
-        token[left] = rank
-        pair_rank[right] = STALE
-        pair_rank[left] = merges(token[left], token[end])
-        pair_rank[previous] = merges(token[previous], token[left])
-        changed = np.concatenate([changed, left, previous])
-        changed = changed[pair_rank[changed] != STALE]
-    alive = np.zeros(len(text), dtype=bool)
-    position = stops[:-1] + 1
-    stop = stops[1:]
-    while len(position):
-        inside = position < stop
-        position, stop = position[inside], stop[inside]
-        alive[position] = True
-        position = after[position]
-    ids = token[alive].astype(np.int32).tobytes()
-    ends = np.cumsum(alive)[stops] * 4
-    return [ids[start:end] for start, end in zip(ends[:-1].tolist(), ends[1:].tolist())]
+    sizes = np.array([len(piece) for piece in pieces], dtype=np.int64)
+    data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+    token = merges.byte_ids[data]
+    merged, alive = np.zeros_like(token), np.zeros(len(token), dtype=bool)
+    bounds = np.cumsum([0, *sizes])
+    place = np.arange(len(token), dtype=np.int32)
+    rank = np.append(merges.byte_pairs[data[:-1], data[1:]], np.int32(STALE))[:len(token)]
+    rank[bounds[1:] - 1] = STALE
+    while len(sizes):
+        starts = np.cumsum(sizes) - sizes
+        # As unsigned numbers, pairs that do not merge come last.
+        lowest = np.minimum.reduceat(rank.view(np.uint32).astype(np.uint64) << np.uint64(32) | np.arange(len(rank), dtype=np.uint64), starts)
+        merging = lowest >> np.uint64(32) != np.uint64(0xFFFFFFFF)
+        stays = np.repeat(merging, sizes)
+        done = place[~stays]
+        merged[done], alive[done] = token[~stays], True
+        left = (lowest[merging] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        token[left] = rank[left]
+        stays[left + 1] = False
+        left = left - starts[merging]
+        token, place, rank, sizes = token[stays], place[stays], rank[stays], sizes[merging] - 1
+        ends = np.cumsum(sizes)
+        left += ends - sizes
+        rank[left] = STALE
+        for pair in (left[left + 1 < ends], left[left > ends - sizes] - 1):
+            rank[pair] = merges(token[pair], token[pair + 1])
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(alive)])[bounds], pa.int32()), pa.array(merged[alive], pa.int32()))
 
 
 class Codec:
-    """Encodes texts to packed 32-bit ids and decodes ids to bytes."""
+    """Encodes texts to packed 32-bit ids and decodes ids to bytes.
+
+    Texts are cut into words at spaces, and only the distinct words of a batch are cut into pieces; of those, only the
+    distinct ones are merged.
+    """
 
     def __init__(self, rank_file: bytes):
         pairs = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.byte_ids = np.array([self.ranks[bytes([byte])] for byte in range(256)], dtype=np.int32)
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = pa.array([tokens.get(rank, b"") for rank in range(max(tokens) + 2)], pa.binary())  # the last is that of unknown ids
         self.merges = Merges(self.ranks)
-        self.known = KnownWords(self.encode_words, MEMO_SIZE)
-
-    def encode_spans(self, spans: list[str]) -> list[bytes]:
-        """Packed ids of texts that each start at the start of a piece."""
-        find_pieces = regex.compile(SPLIT_PATTERN).findall
-        cut = [find_pieces(span) for span in spans]
-        ids: dict[str, bytes] = {}
-        short = {}
-        for piece in {piece for pieces in cut for piece in pieces}:
-            data = piece.encode("utf-8", "replace")
-            if data in self.ranks or len(data) > SHORT_PIECE:
-                ids[piece] = array("i", merge_piece(data, self.ranks)).tobytes()
-            else:
-                short[piece] = data
-        ids.update(zip(short, merge_pieces(list(short.values()), self.byte_ids, self.merges)))
-        return [b"".join([ids[piece] for piece in pieces]) for pieces in cut]
-
-    def encode_words(self, words: list[str]) -> list[bytes | None]:
-        """Packed ids of words that follow a space; None where the space may belong to a longer gap."""
-        sure = [word for word in words if word and not word[0].isspace() and not word[-1].isspace()]
-        ids = dict(zip(sure, self.encode_spans([" " + word for word in sure])))
-        return [ids.get(word) for word in words]
+        self.find_pieces = regex.compile(SPLIT_PATTERN).findall
+
+    def encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """Ids of each piece."""
+        pieces = pieces.dictionary_encode()
+        data = pieces.dictionary.cast(pa.binary())
+        short = pc.and_(pc.is_null(pc.index_in(data, self.tokens)), pc.less_equal(pc.binary_length(data), SHORT_PIECE))
+        merged = merge_pieces(data.filter(short).to_pylist(), self.merges)
+        others = pa.array([merge_piece(piece, self.ranks) for piece in data.filter(pc.invert(short)).to_pylist()], pa.list_(pa.int32()))
+        short = short.to_numpy(zero_copy_only=False)
+        place = np.where(short, np.cumsum(short), len(merged) + np.cumsum(~short)) - 1
+        return pa.concat_arrays([merged, others]).take(pa.array(place[pieces.indices.to_numpy()]))
+
+    def encode_spans(self, spans: list[str]) -> pa.ListArray:
+        """Ids of texts that each start at the start of a piece."""
+        cut = [self.find_pieces(span) for span in spans]
+        pieces = pa.array([piece for pieces in cut for piece in pieces], pa.string())
+        return grouped_lists(self.encode_pieces(pieces), np.cumsum([0, *map(len, cut)]))
+
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Ids of words that each follow a space and end before one; none may be empty or have white space at either end."""
+        pieces = pa.array(self.find_pieces(" ".join(["", *words.to_pylist()])), pa.string())
+        starts = np.flatnonzero(pc.starts_with(pieces, " "))  # a single space always starts a piece
+        return grouped_lists(self.encode_pieces(pieces), np.append(starts, len(pieces)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
-        self.known.learn({word for text in texts for word in set(text.split(" ")[1:])})
-        starts = [text.split(" ", 1)[0] for text in texts]
-        encoded: list[bytes] = []
-        gaps = {}
-        for i, (text, start, ids) in enumerate(zip(texts, starts, self.encode_spans(starts))):
-            words = [] if start[-1:].isspace() else list(map(self.known.__getitem__, text.split(" ")[1:]))
-            if start == text or words and None not in words:
-                encoded.append(ids + b"".join(words))
-            else:
-                gaps[i] = WORD_START.split(text)
-                encoded.append(b"")
-        if gaps:
-            spans = list({span for cut in gaps.values() for span in cut})
-            ids = dict(zip(spans, self.encode_spans(spans)))
-            for i, cut in gaps.items():
-                encoded[i] = b"".join([ids[span] for span in cut])
+        cut = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        bounds = cut.offsets.to_numpy()
+        starts = cut.values.take(pa.array(bounds[:-1]))
+        words = cut.values.dictionary_encode()
+        # Where spaces meet other white space, where a piece starts depends on what stands around it.
+        sure = pc.and_(pc.equal(words.dictionary, pc.utf8_trim_whitespace(words.dictionary)), pc.not_equal(words.dictionary, ""))
+        ids = pa.concat_arrays([self.encode_words(words.dictionary.filter(sure)), self.encode_spans(starts.to_pylist())])
+        sure = sure.to_numpy(zero_copy_only=False)
+        place = np.where(sure, np.cumsum(sure) - 1, -1)[words.indices.to_numpy()]
+        place[bounds[:-1]] = np.where(pc.equal(starts, pc.utf8_rtrim_whitespace(starts)), len(ids) - len(texts) + np.arange(len(texts)), -1)
+        gaps = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(place < 0)])[bounds]))
+        ids = grouped_lists(ids.take(pa.array(np.maximum(place, 0))), bounds)
+        encoded = packed_lists(ids)
+        for i, own in zip(gaps.tolist(), packed_lists(self.encode_spans([texts[i] for i in gaps]))):
+            encoded[i] = own
         return encoded
 
-    def decode(self, ids: list[int]) -> bytes:
-        token = self.tokens.get
-        return b"".join([token(i, b"") for i in ids])
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        unknown = len(self.tokens) - 1
+        flat = pc.fill_null(ids.flatten(), unknown).to_numpy()
+        data = self.tokens.take(pa.array(np.where((flat < 0) | (flat > unknown), unknown, flat)))
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())
+        bounds = np.frombuffer(data.buffers()[1], np.int32)[np.concatenate([[0], ends])]
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(bounds), data.buffers()[2]])
 
 
 @functools.lru_cache(maxsize=2)
@@ -284,10 +249,7 @@ def decode(spark: SparkSession, ids: Column, rank_path: str | None = None) -> Co
     rank_file = spark.sparkContext.broadcast(read_rank_file(rank_path))
 
     def decode_batch(ids: pa.Array) -> pa.Array:
-        own = codec(rank_file.value)
-        flat = pc.fill_null(ids.flatten(), -1).to_numpy()
-        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())
-        return pa.array([own.decode(flat[start:end].tolist()) for start, end in zip([0, *ends], ends)], pa.binary())
+        return codec(rank_file.value).decode(ids)
 
     return F.arrow_udf(decode_batch, "binary")(ids)
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import pickle
 import random
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
-from fledge.llm import token_files
+from fledge.llm import byte_bpe, token_files
 from fledge.llm.words import KnownWords
 
 
@@ -51,3 +53,21 @@ def test_words_are_encoded_once_whatever_white_space_parts_them(monkeypatch):
     texts = ["one\ntwo three", "two\tone\r\nthree", "three\none"]
     assert len(set(token_files.encode_texts(definition, texts))) == 3
     assert sorted(asked) == ["one", "three", "two"]
+
+
+def test_a_codec_keeps_nothing_of_what_it_has_encoded():
+    codec = byte_bpe.Codec(byte_bpe.read_rank_file(None))
+    size = len(pickle.dumps(vars(codec) | {"find_pieces": None}))
+    rng = random.Random(3)
+    codec.encode([" ".join("".join(rng.choices("abcdefgh", k=9)) for _ in range(5000))])
+    assert len(pickle.dumps(vars(codec) | {"find_pieces": None})) == size
+
+
+def test_pieces_of_every_length_equal_the_library():
+    codec = byte_bpe.Codec(byte_bpe.read_rank_file(None))
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("aenst漢é-", k=rng.randint(1, 90))) for _ in range(20)) for _ in range(200)]
+    texts += [" a", "a ", "a  b", " ", "", "\x1c b", "a\u2003 b", "a\n b\n", "a \n"]
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in codec.encode(texts)] == list(map(library.encode_ordinary, texts))
+    assert codec.encode([]) == [] and codec.encode([""]) == [b""]
