@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from fledge.llm import repeated_passages
 
@@ -45,3 +49,17 @@ def test_a_column_named_repeats_is_kept(spark):
     documents = spark.createDataFrame([(1, text, "x"), (2, f"{text} more", "y"), (3, "short", None)], "doc_id long, text string, repeats string")
     kept = repeated_passages.drop_repeats(documents)
     assert sorted(map(tuple, kept.collect())) == [(1, "", "x"), (2, " more", "y"), (3, "short", None)]
+
+
+def test_listing_anchors_takes_little_memory():
+    rng = np.random.default_rng(5)
+    texts = [rng.integers(97, 123, 20_000, dtype=np.uint8).tobytes().decode() for _ in range(400)]
+    batch = pa.RecordBatch.from_pydict({"text_key": pa.array(range(len(texts))), "text": pa.array(texts)})
+    tracemalloc.start()
+    try:
+        found = next(repeated_passages.find_anchors(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    tables = 16 * (repeated_passages.CHUNK + repeated_passages.LENGTH)
+    assert found.num_rows > 40_000 and peak - tables < 250 * found.num_rows
