@@ -6,8 +6,8 @@ share one by chance.  For the pairs that are left all shingles, ordered by numbe
 counted within each fragment and summed per pair.
 
 Large groups of copies do not give all their pairs.  Texts that share a shingle are first compared with one or two
-neighbours; then only texts that are still in different groups are compared with each other, which loses no link between
-groups.
+neighbours.  Then only texts that are still in different groups, and share enough shingles with others to be linked at
+all, are compared with each other, which loses no link between groups.
 
 A text of fewer than five words is one shingle.  Null and empty texts have none and are linked with nothing.  Rows that
 share a key stay separate texts.
@@ -214,6 +214,58 @@ def find_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield found(waiting, np.zeros(1, dtype=bool))
 
 
+def merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The component of every row after new links between rows; only groups that a link touches can change."""
+    for side in ("a", "b"):
+        links = links.join(groups.toDF(side, "group"), side).drop(side).withColumnRenamed("group", side)
+    joined = connected_components(links).toDF("component", "joined")
+    return stage_table(groups.join(joined, "component", "left").select("row", F.coalesce("joined", "component").alias("component")),
+                       new_run_dir(groups.sparkSession, "shingle-groups"))
+
+
+def least_shared(one: Column, other: Column) -> Column:
+    """How many of their first shingles similar sets of these sizes share: all but those that the sizes allow them to differ in.
+
+    Most for equal sizes; with their distance it falls, but for steps of 1 that rounding adds.
+    """
+    return F.ceil(SHARE * (one + other) / (100 + SHARE)) - F.ceil(SHARE * F.greatest(one, other) / 100) + 1
+
+
+def mixed_shingles(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """Shingles that rows of different groups share, with the rows that can still be linked with another group.
+
+    ``held`` is the number of such shingles that a row has.  A row with fewer than any other size of the list asks for is
+    left out, so texts that only resemble a large group are not compared with all of it.
+    """
+    spark = lists.sparkSession
+    grouped = lists.select("shingle", "row", "size").join(groups, "row")
+    several = grouped.groupBy("shingle").agg(F.min("component").alias("first"), F.max("component").alias("last"),
+                                             F.min("size").alias("shortest"), F.max("size").alias("longest"))
+    # Stored first, so that the join does not take over the shuffle by shingle and a common shingle can be split.
+    several = stage_table(several.where("first < last").drop("first", "last"), new_run_dir(spark, "several-groups"))
+    mixed = stage_table(grouped.join(several, "shingle"), new_run_dir(spark, "mixed-shingles"))
+    held = mixed.groupBy("row").agg(F.count("*").alias("held"))
+    size = F.col("size")
+    return stage_table(mixed.join(held, "row").where(
+        F.col("held") >= F.least(least_shared(size, F.col("shortest")), least_shared(size, F.col("longest"))) - 1).drop("shortest", "longest"),
+        new_run_dir(spark, "open-shingles"))
+
+
+def pairs_across(mixed: DataFrame) -> DataFrame:
+    """All pairs of rows in different groups that share enough of their first shingles."""
+    counted = mixed.groupBy("shingle", "component").agg(F.count("*").alias("rows"))
+    largest = counted.groupBy("shingle").agg(F.max_by("component", F.struct("rows", "component")).alias("largest"), F.count("*").alias("groups"))
+    mixed = mixed.join(stage_table(largest.where("groups > 1").drop("groups"), new_run_dir(mixed.sparkSession, "largest-groups")), "shingle")
+    others = mixed.where("component <> largest").select("shingle", *(F.col(name).alias(f"other_{name}") for name in ("row", "size", "component", "held")))
+    least = least_shared(F.col("size"), F.col("other_size"))
+    across = mixed.join(others, "shingle").where(
+        (F.col("component") != F.col("other_component")) & close_in_size("size", "other_size") & (F.least("held", "other_held") >= least)
+        & ((F.col("component") == F.col("largest")) | (F.col("row") < F.col("other_row"))))
+    across = across.groupBy(F.least("row", "other_row").alias("a"), F.greatest("row", "other_row").alias("b")).agg(
+        F.count("*").alias("shared"), F.first("size").alias("size"), F.first("other_size").alias("other_size"))
+    return across.where(F.col("shared") >= least).select("a", "b")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """For every document (columns doc_id and text): doc_id, row_key, n_shingles, component_id, and whether it is kept.
 
@@ -229,41 +281,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     near = [lists.where(F.col("before").isNotNull() & close_in_size("size", f"{side}_size")).select(
         F.least("row", side).alias("a"), F.greatest("row", side).alias("b")) for side in ("before", "start")]
-    links = link_pairs(near[0].union(near[1]).where("a <> b").distinct(), sets, documents)
-    groups = connected_components(links)
+    groups = merge_groups(sets.select("row", F.col("row").alias("component")),
+                          link_pairs(near[0].union(near[1]).where("a <> b").distinct(), sets, documents))
 
-    grouped = lists.select("shingle", "row", "size").join(groups.withColumnRenamed("node", "row"), "row", "left").withColumn(
-        "component", F.coalesce("component", "row"))
-    counted = grouped.groupBy("shingle", "component").agg(F.count("*").alias("rows"))
-    largest = counted.groupBy("shingle").agg(F.max_by("component", F.struct("rows", "component")).alias("largest"), F.count("*").alias("groups"))
-    # Stored first, so that the join does not take over the shuffle by shingle and a common shingle can be split.
-    largest = stage_table(largest.where("groups > 1"), new_run_dir(spark, "largest-groups"))
-    mixed = stage_table(grouped.join(largest, "shingle"), new_run_dir(spark, "mixed-shingles"))
-    others = mixed.where("component <> largest").select("shingle", F.col("row").alias("other"), F.col("size").alias("other_size"),
-                                                        F.col("component").alias("other_component"))
-    across = mixed.join(others, "shingle").where(
-        (F.col("component") != F.col("other_component")) & close_in_size("size", "other_size")
-        & ((F.col("component") == F.col("largest")) | (F.col("row") < F.col("other"))))
-    # Similar sets share more than one of their first shingles: all but those that the sizes allow them to differ in.
-    across = across.groupBy(F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b")).agg(
-        F.count("*").alias("shared"), F.first("size").alias("size"), F.first("other_size").alias("other_size"))
-    common = F.ceil(SHARE * (F.col("size") + F.col("other_size")) / (100 + SHARE))
-    least = F.least(*(common - F.ceil(SHARE * F.col(size) / 100) + 1 for size in ("size", "other_size")))
-    across = across.where(F.col("shared") >= least).select("a", "b")
-    # Only groups that a new link touches can change, so the new links are followed between groups, not between rows.
-    links = link_pairs(across, sets, documents)
-    for side in ("a", "b"):
-        links = links.join(groups.toDF(side, "group"), side, "left").withColumn(side, F.coalesce("group", side)).drop("group")
-    joined = connected_components(links).toDF("group", "joined")
-
-    members = sets.select("row", "doc_id", "row_key", F.col("size").cast("long").alias("n_shingles")).join(
-        groups.withColumnRenamed("node", "row"), "row", "left").withColumn("group", F.coalesce("component", "row"))
-    members = members.join(joined, "group", "left").withColumn("component", F.coalesce("joined", "component"))
-    smallest = members.where("component is not null").groupBy("component").agg(
-        F.min("doc_id").alias("smallest"), F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("kept_row"))
-    return members.join(smallest, "component", "left").select(
-        "doc_id", "row_key", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"),
-        (F.col("component").isNull() | (F.col("row") == F.col("kept_row"))).alias("kept"))
+    groups = merge_groups(groups, link_pairs(pairs_across(mixed_shingles(lists, groups)), sets, documents))
+
+    members = sets.select("row", "doc_id", "row_key", F.col("size").cast("long").alias("n_shingles")).join(groups, "row")
+    smallest = members.groupBy("component").agg(
+        F.min("doc_id").alias("component_id"), F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("kept_row"))
+    return members.join(smallest, "component").select("doc_id", "row_key", "n_shingles", "component_id", (F.col("row") == F.col("kept_row")).alias("kept"))
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
